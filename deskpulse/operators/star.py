@@ -207,6 +207,16 @@ class Star:
     def fact_shift(self) -> DataFrame:
         return fact_shift_ids(self.shift_rows).select(*FACT_SHIFT_COLUMNS)
 
+    def with_tables(self, **frames: DataFrame) -> Star:
+        """A copy whose named tables are replaced, e.g. by tables read back from storage."""
+        out = Star(self.raw)
+        out.__dict__.update(frames)
+        if "dim_agent" in frames and "dim_agent_base" not in frames:
+            out.__dict__["dim_agent_base"] = frames["dim_agent"].select("agent_key", "agent_name")
+        if "fact_shift" in frames and "shift_rows" not in frames:
+            out.__dict__["shift_rows"] = frames["fact_shift"].drop("shift_id")
+        return out
+
     def tables(self) -> dict[str, DataFrame]:
         """The six star tables under their published names."""
         return {
