@@ -1,16 +1,251 @@
 """Reference SQL for the jobs, in DuckDB's dialect, used to test them.
 
-Each ``.sql`` file in the ``sql`` folder beside this module states what one job
-returns, over the raw tables registered as views under their own names.
+Each constant states what one job returns, over the raw tables registered as
+views under their own names (``contact_log``, ``contact_reasons``,
+``survey_responses``, ``shift_log``, ``team_roster``). The shared common table
+expressions restate the typed layer and the star in plain SQL so that every
+measure is checked from the raw text up, independently of the Spark code.
 """
 
 from __future__ import annotations
 
-from importlib import resources
+
+def _seconds(col: str) -> str:
+    """``H[H]:MM[:SS]`` text to seconds since midnight."""
+    return (
+        f"(CAST(split_part({col}, ':', 1) AS BIGINT) * 3600"
+        f" + CAST(split_part({col}, ':', 2) AS BIGINT) * 60"
+        f" + COALESCE(CAST(NULLIF(split_part({col}, ':', 3), '') AS BIGINT), 0))"
+    )
+
+
+def _day(col: str) -> str:
+    """``d/M/yyyy`` text to a date."""
+    return (
+        f"make_date(CAST(split_part({col}, '/', 3) AS INTEGER),"
+        f" CAST(split_part({col}, '/', 2) AS INTEGER),"
+        f" CAST(split_part({col}, '/', 1) AS INTEGER))"
+    )
+
+
+def _hms(col: str) -> str:
+    """Whole seconds as ``[-]HH:MM:SS`` text, hours at least two digits."""
+    a = f"abs({col})"
+    return (
+        f"CASE WHEN {col} IS NULL THEN NULL ELSE"
+        f" (CASE WHEN {col} < 0 THEN '-' ELSE '' END)"
+        f" || (CASE WHEN {a} // 3600 < 10 THEN '0' ELSE '' END) || CAST({a} // 3600 AS VARCHAR)"
+        f" || ':' || lpad(CAST(({a} % 3600) // 60 AS VARCHAR), 2, '0')"
+        f" || ':' || lpad(CAST({a} % 60 AS VARCHAR), 2, '0') END"
+    )
+
+
+# Typed layer and star schema over the raw tables.
+STAR_CTES = f"""
+stg_contacts AS (
+  SELECT contact_id, customer_id,
+         {_day('contact_date')} AS contact_date,
+         {_seconds('queued_at')} AS queued_at_s,
+         {_seconds('started_at')} AS started_at_s,
+         {_seconds('ended_at')} AS ended_at_s,
+         channel, agent_name
+  FROM contact_log
+),
+stg_contacts_d AS (
+  SELECT *, started_at_s - queued_at_s AS wait_s, ended_at_s - started_at_s AS handle_s
+  FROM stg_contacts
+),
+stg_surveys AS (
+  SELECT contact_id, CAST(round(CAST(csat AS DECIMAL(18, 6)), 1) AS DECIMAL(3, 1)) AS csat
+  FROM survey_responses
+),
+dim_agent AS (
+  SELECT CAST(row_number() OVER (ORDER BY agent_name) AS BIGINT) AS agent_key, agent_name
+  FROM (SELECT agent_name FROM contact_log WHERE agent_name IS NOT NULL
+        UNION SELECT agent_name FROM shift_log WHERE agent_name IS NOT NULL)
+),
+dim_reason AS (
+  SELECT CAST(row_number() OVER (ORDER BY service NULLS LAST, reason NULLS LAST) AS BIGINT) AS reason_key,
+         service, reason
+  FROM (SELECT DISTINCT service, reason FROM contact_reasons)
+),
+fact_contact AS (
+  SELECT c.contact_id, c.customer_id, c.contact_date, c.queued_at_s, c.started_at_s, c.ended_at_s,
+         c.channel, a.agent_key, r.reason_key, s.csat, c.wait_s, c.handle_s
+  FROM stg_contacts_d c
+  LEFT JOIN stg_surveys s ON s.contact_id = c.contact_id
+  LEFT JOIN contact_reasons cr ON cr.contact_id = c.contact_id
+  LEFT JOIN dim_agent a ON a.agent_name = c.agent_name
+  LEFT JOIN dim_reason r ON r.service = cr.service AND r.reason = cr.reason
+)
+"""
+
+
+def _with_star(body: str) -> str:
+    return f"WITH {STAR_CTES.strip()}\n{body.strip()}\n"
+
+
+TABLE_ROW_COUNTS_SQL = """
+SELECT 'contact_log' AS table_name, count(*) AS n FROM contact_log
+UNION ALL SELECT 'contact_reasons', count(*) FROM contact_reasons
+UNION ALL SELECT 'survey_responses', count(*) FROM survey_responses
+UNION ALL SELECT 'shift_log', count(*) FROM shift_log
+"""
+
+CHANNEL_FREQUENCY_SQL = """
+SELECT channel, count(*) AS n FROM contact_log GROUP BY channel ORDER BY n DESC
+"""
+
+CSAT_DISTRIBUTION_SQL = """
+SELECT csat, count(*) AS n FROM survey_responses GROUP BY csat ORDER BY csat NULLS LAST
+"""
+
+REASON_FREQUENCY_SQL = """
+SELECT reason, count(*) AS n FROM contact_reasons GROUP BY reason ORDER BY n DESC
+"""
+
+QUEUE_TIME_LENGTH_PROFILE_SQL = """
+SELECT CAST(length(queued_at) AS INTEGER) AS text_length, count(*) AS n, min(queued_at) AS example
+FROM contact_log GROUP BY length(queued_at) ORDER BY text_length
+"""
+
+MALFORMED_CLOCK_VALUES_SQL = """
+SELECT clock_in, count(*) AS n FROM shift_log
+WHERE clock_in IS NOT NULL AND strpos(clock_in, ':') = 0
+GROUP BY clock_in
+"""
+
+CSAT_RESPONSE_PROFILE_SQL = """
+SELECT count(*) AS n,
+       CASE WHEN count(*) = 0 THEN NULL
+            ELSE CAST(count(*) FILTER (WHERE csat IS NULL) AS DOUBLE) / count(*) END AS non_response_rate,
+       CAST(min(CAST(csat AS DECIMAL(18, 6))) AS DOUBLE) AS min_score,
+       CAST(max(CAST(csat AS DECIMAL(18, 6))) AS DOUBLE) AS max_score,
+       count(*) FILTER (WHERE CAST(csat AS DECIMAL(18, 6)) < 1.0 OR CAST(csat AS DECIMAL(18, 6)) > 5.0)
+         AS n_out_of_range
+FROM survey_responses
+"""
+
+DIM_CUSTOMER_SQL = """
+SELECT DISTINCT customer_id FROM contact_log WHERE customer_id IS NOT NULL
+"""
+
+STAGE_CONTACTS_SQL = _with_star("""
+SELECT contact_id, customer_id, contact_date, queued_at_s, started_at_s, ended_at_s,
+       channel, agent_name, wait_s, handle_s
+FROM stg_contacts_d
+""")
+
+STAGE_SURVEYS_SQL = _with_star("SELECT contact_id, csat FROM stg_surveys")
+
+STAGE_REASONS_SQL = "SELECT contact_id, service, reason FROM contact_reasons"
+
+DIM_AGENT_SQL = _with_star("SELECT agent_key, agent_name FROM dim_agent")
+
+DIM_REASON_SQL = _with_star("SELECT reason_key, service, reason FROM dim_reason")
+
+REASON_KEY_LOOKUP_SQL = _with_star("SELECT service, reason, reason_key FROM dim_reason")
+
+DIM_CALENDAR_SQL = _with_star("""
+SELECT cal_date,
+       CAST(year(cal_date) AS INTEGER) AS year,
+       CAST(month(cal_date) AS INTEGER) AS month,
+       ['Janeiro', 'Fevereiro', 'Março', 'Abril', 'Maio', 'Junho',
+        'Julho', 'Agosto', 'Setembro', 'Outubro', 'Novembro', 'Dezembro'][month(cal_date)] AS month_name,
+       CAST(quarter(cal_date) AS INTEGER) AS quarter,
+       CAST(dayofweek(cal_date) AS INTEGER) AS dow
+FROM (SELECT DISTINCT contact_date AS cal_date FROM stg_contacts WHERE contact_date IS NOT NULL)
+""")
+
+FACT_CONTACT_SQL = _with_star("SELECT * FROM fact_contact")
+
+FACT_FILL_CHECK_SQL = _with_star("""
+SELECT count(*) AS n, count(agent_key) AS n_agent, count(reason_key) AS n_reason, count(csat) AS n_csat
+FROM fact_contact
+""")
+
+FACT_CARDINALITY_CHECK_SQL = _with_star("""
+SELECT (SELECT count(*) FROM contact_log) AS source_rows, (SELECT count(*) FROM fact_contact) AS fact_rows
+""")
+
+INCOMING_CONTACTS_SQL = _with_star("SELECT channel, count(*) AS value FROM fact_contact GROUP BY channel")
+
+FINISHED_CONTACTS_SQL = _with_star(
+    "SELECT channel, count(DISTINCT contact_id) AS value FROM fact_contact GROUP BY channel"
+)
+
+TEAM_CSAT_SQL = _with_star(
+    "SELECT channel, CAST(sum(csat) AS DOUBLE) / count(csat) AS value FROM fact_contact GROUP BY channel"
+)
+
+AVG_HANDLE_TIME_SQL = _with_star(f"""
+SELECT channel, {_hms('m')} AS value
+FROM (SELECT channel, CAST(floor(avg(handle_s)) AS BIGINT) AS m FROM fact_contact GROUP BY channel)
+""")
+
+AVG_WAIT_TIME_SQL = _with_star(f"""
+SELECT channel, {_hms('m')} AS value
+FROM (SELECT channel, CAST(floor(avg(wait_s)) AS BIGINT) AS m FROM fact_contact GROUP BY channel)
+""")
+
+AGENT_SHARE_LABEL_SQL = _with_star("""
+SELECT agent_name,
+       CAST(n AS VARCHAR) || ' (' || CAST(t // 10 AS VARCHAR) || '.' || CAST(t % 10 AS VARCHAR) || '%)' AS label
+FROM (
+  SELECT a.agent_name, g.n, (2000 * g.n + tot.total) // (2 * tot.total) AS t
+  FROM (SELECT agent_key, count(*) AS n FROM fact_contact GROUP BY agent_key) g
+  CROSS JOIN (SELECT count(*) AS total FROM fact_contact) tot
+  LEFT JOIN dim_agent a ON a.agent_key = g.agent_key
+)
+""")
+
+AGENT_DAILY_CONTACTS_SQL = _with_star("""
+SELECT a.agent_name, avg(d.k) AS value
+FROM (SELECT agent_key, contact_date, count(DISTINCT contact_id) AS k
+      FROM fact_contact GROUP BY agent_key, contact_date) d
+LEFT JOIN dim_agent a ON a.agent_key = d.agent_key
+GROUP BY a.agent_name
+""")
+
+TOP_AGENT_REASONS_SQL = _with_star("""
+SELECT a.agent_name, r.service, r.reason, count(*) AS contacts,
+       round(avg(f.handle_s) / 60.0, 2) AS avg_handle_min
+FROM fact_contact f
+JOIN dim_agent a ON a.agent_key = f.agent_key
+JOIN dim_reason r ON r.reason_key = f.reason_key
+GROUP BY a.agent_name, r.service, r.reason
+ORDER BY contacts DESC, a.agent_name, r.service, r.reason
+LIMIT 10
+""")
 
 
 def reference_sql() -> dict[str, str]:
-    folder = resources.files("deskpulse.plans") / "sql"
-    if not folder.is_dir():
-        return {}
-    return {f.name[:-4]: f.read_text(encoding="utf-8") for f in folder.iterdir() if f.name.endswith(".sql")}
+    """Job name to the SQL that states its result."""
+    return {
+        "table_row_counts": TABLE_ROW_COUNTS_SQL,
+        "channel_frequency": CHANNEL_FREQUENCY_SQL,
+        "csat_distribution": CSAT_DISTRIBUTION_SQL,
+        "reason_frequency": REASON_FREQUENCY_SQL,
+        "queue_time_length_profile": QUEUE_TIME_LENGTH_PROFILE_SQL,
+        "malformed_clock_values": MALFORMED_CLOCK_VALUES_SQL,
+        "csat_response_profile": CSAT_RESPONSE_PROFILE_SQL,
+        "dim_customer": DIM_CUSTOMER_SQL,
+        "stage_contacts": STAGE_CONTACTS_SQL,
+        "stage_surveys": STAGE_SURVEYS_SQL,
+        "stage_reasons": STAGE_REASONS_SQL,
+        "dim_agent": DIM_AGENT_SQL,
+        "dim_reason": DIM_REASON_SQL,
+        "reason_key_lookup": REASON_KEY_LOOKUP_SQL,
+        "dim_calendar": DIM_CALENDAR_SQL,
+        "fact_contact": FACT_CONTACT_SQL,
+        "fact_fill_check": FACT_FILL_CHECK_SQL,
+        "fact_cardinality_check": FACT_CARDINALITY_CHECK_SQL,
+        "incoming_contacts": INCOMING_CONTACTS_SQL,
+        "finished_contacts": FINISHED_CONTACTS_SQL,
+        "team_csat": TEAM_CSAT_SQL,
+        "avg_handle_time": AVG_HANDLE_TIME_SQL,
+        "avg_wait_time": AVG_WAIT_TIME_SQL,
+        "agent_share_label": AGENT_SHARE_LABEL_SQL,
+        "agent_daily_contacts": AGENT_DAILY_CONTACTS_SQL,
+        "top_agent_reasons": TOP_AGENT_REASONS_SQL,
+    }
