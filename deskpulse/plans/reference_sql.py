@@ -219,6 +219,92 @@ LIMIT 10
 """)
 
 
+def _shift_seconds(col: str) -> str:
+    """A shift log time text as seconds; the time clock's hyphen is missing."""
+    return f"CASE WHEN {col} = '-' THEN NULL ELSE {_seconds(col)} END"
+
+
+# Shift side of the star: typed shift log, roster-enriched agents, shift fact
+# and a per-row flag for breaking any adherence rule.
+SHIFT_CTES = f"""
+stg_shift_log AS (
+  SELECT agent_name, {_day('log_date')} AS shift_date,
+         {_shift_seconds('clock_in')} AS clock_in_s, {_shift_seconds('clock_out')} AS clock_out_s,
+         {_shift_seconds('break_10')} AS break_10_s, {_shift_seconds('break_20')} AS break_20_s,
+         {_shift_seconds('personal')} AS personal_s, {_shift_seconds('meeting')} AS meeting_s,
+         {_shift_seconds('tech_failure')} AS tech_failure_s
+  FROM shift_log
+),
+dim_agent_roster AS (
+  SELECT a.agent_key, a.agent_name, t.agent_channel, {_seconds('t.scheduled_in')} AS scheduled_in_s
+  FROM dim_agent a LEFT JOIN team_roster t ON t.agent_name = a.agent_name
+),
+fact_shift AS (
+  SELECT a.agent_key, s.* EXCLUDE (agent_name)
+  FROM stg_shift_log s JOIN dim_agent a ON a.agent_name = s.agent_name
+),
+shift_flags AS (
+  SELECT f.*, r.agent_name, r.agent_channel,
+         COALESCE(f.clock_out_s, 0) - COALESCE(f.clock_in_s, 0) AS worked_s,
+         (COALESCE(f.clock_in_s > r.scheduled_in_s + 300, FALSE)
+          OR COALESCE(f.personal_s > 0, FALSE) OR COALESCE(f.tech_failure_s > 0, FALSE)
+          OR COALESCE(f.meeting_s > 900, FALSE)
+          OR COALESCE(f.break_10_s > 1200, FALSE) OR COALESCE(f.break_20_s > 1200, FALSE)) AS broken
+  FROM fact_shift f JOIN dim_agent_roster r ON r.agent_key = f.agent_key
+)
+"""
+
+
+def _with_shifts(body: str) -> str:
+    return f"WITH {STAR_CTES.strip()},\n{SHIFT_CTES.strip()}\n{body.strip()}\n"
+
+
+def _hours(col: str) -> str:
+    return f"SELECT agent_name, sum({col}) / 3600.0 AS value FROM shift_flags GROUP BY agent_name"
+
+
+def _share(col: str) -> str:
+    return (
+        f"SELECT agent_name, CASE WHEN count({col}) = 0 THEN NULL"
+        f" WHEN COALESCE(sum(worked_s), 0) = 0 THEN 0.0"
+        f" ELSE CAST(sum({col}) AS DOUBLE) / sum(worked_s) END AS value"
+        f" FROM shift_flags GROUP BY agent_name"
+    )
+
+
+def _channel_adherence(channel: str) -> str:
+    return (
+        "SELECT CASE WHEN count(*) = 0 THEN NULL"
+        " ELSE CAST(count(*) - count(*) FILTER (WHERE broken) AS DOUBLE) / count(*) END AS value"
+        f" FROM shift_flags WHERE lower(agent_channel) = '{channel}'"
+    )
+
+
+STAGE_SHIFT_LOG_SQL = _with_shifts("SELECT * FROM stg_shift_log")
+
+DIM_AGENT_ROSTER_SQL = _with_shifts("SELECT * FROM dim_agent_roster")
+
+NON_ADHERENT_SHIFTS_SQL = _with_shifts(
+    "SELECT agent_name, count(*) FILTER (WHERE broken) AS value FROM shift_flags GROUP BY agent_name"
+)
+
+ADHERENCE_RATE_SQL = _with_shifts(
+    "SELECT agent_name, CAST(count(*) - count(*) FILTER (WHERE broken) AS DOUBLE) / count(*) AS value"
+    " FROM shift_flags GROUP BY agent_name"
+)
+
+TECH_FAILURE_HOURS_SQL = _with_shifts(_hours("tech_failure_s"))
+PERSONAL_HOURS_SQL = _with_shifts(_hours("personal_s"))
+MEETING_HOURS_SQL = _with_shifts(_hours("meeting_s"))
+SHIFT_HOURS_SQL = _with_shifts(_hours("worked_s"))
+TECH_FAILURE_SHARE_SQL = _with_shifts(_share("tech_failure_s"))
+PERSONAL_TIME_SHARE_SQL = _with_shifts(_share("personal_s"))
+MEETING_SHARE_SQL = _with_shifts(_share("meeting_s"))
+CHAT_ADHERENCE_SQL = _with_shifts(_channel_adherence("chat"))
+EMAIL_ADHERENCE_SQL = _with_shifts(_channel_adherence("email"))
+WHATSAPP_ADHERENCE_SQL = _with_shifts(_channel_adherence("whatsapp"))
+
+
 def reference_sql() -> dict[str, str]:
     """Job name to the SQL that states its result."""
     return {
@@ -248,4 +334,18 @@ def reference_sql() -> dict[str, str]:
         "agent_share_label": AGENT_SHARE_LABEL_SQL,
         "agent_daily_contacts": AGENT_DAILY_CONTACTS_SQL,
         "top_agent_reasons": TOP_AGENT_REASONS_SQL,
+        "stage_shift_log": STAGE_SHIFT_LOG_SQL,
+        "dim_agent_roster": DIM_AGENT_ROSTER_SQL,
+        "non_adherent_shifts": NON_ADHERENT_SHIFTS_SQL,
+        "adherence_rate": ADHERENCE_RATE_SQL,
+        "tech_failure_hours": TECH_FAILURE_HOURS_SQL,
+        "personal_hours": PERSONAL_HOURS_SQL,
+        "meeting_hours": MEETING_HOURS_SQL,
+        "shift_hours": SHIFT_HOURS_SQL,
+        "tech_failure_share": TECH_FAILURE_SHARE_SQL,
+        "personal_time_share": PERSONAL_TIME_SHARE_SQL,
+        "meeting_share": MEETING_SHARE_SQL,
+        "chat_adherence": CHAT_ADHERENCE_SQL,
+        "email_adherence": EMAIL_ADHERENCE_SQL,
+        "whatsapp_adherence": WHATSAPP_ADHERENCE_SQL,
     }
