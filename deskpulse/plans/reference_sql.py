@@ -305,6 +305,93 @@ EMAIL_ADHERENCE_SQL = _with_shifts(_channel_adherence("email"))
 WHATSAPP_ADHERENCE_SQL = _with_shifts(_channel_adherence("whatsapp"))
 
 
+REPEAT_CONTACT_RATE_SQL = _with_star("""
+SELECT channel, count(*) AS contacts, count(*) FILTER (WHERE rep) AS repeats,
+       CAST(count(*) FILTER (WHERE rep) AS DOUBLE) / count(*) AS rate
+FROM (
+  SELECT c.channel, EXISTS (
+           SELECT 1 FROM one_per_id o
+           WHERE o.customer_id = c.customer_id AND o.contact_id <> c.contact_id
+             AND ((o.contact_date < c.contact_date AND o.contact_date >= c.contact_date - 7)
+                  OR (o.contact_date = c.contact_date AND o.contact_id < c.contact_id))) AS rep
+  FROM one_per_id c
+)
+GROUP BY channel
+""").replace("WITH ", """WITH one_per_id AS (
+  SELECT contact_id, min(customer_id) AS customer_id, min(contact_date) AS contact_date, min(channel) AS channel
+  FROM (SELECT contact_id, customer_id, {day} AS contact_date, channel FROM contact_log
+        WHERE customer_id IS NOT NULL AND contact_date IS NOT NULL)
+  GROUP BY contact_id
+), """.format(day=_day("contact_date")), 1)
+
+AGENT_PEAK_CONCURRENCY_SQL = f"""
+WITH kept AS (
+  SELECT agent_name, {_day('contact_date')} AS work_date, {_seconds('started_at')} AS s,
+         max({_seconds('ended_at')}) AS e
+  FROM contact_log
+  WHERE agent_name IS NOT NULL AND contact_date IS NOT NULL AND started_at IS NOT NULL
+    AND ended_at IS NOT NULL AND {_seconds('ended_at')} >= {_seconds('started_at')}
+  GROUP BY contact_id, agent_name, {_day('contact_date')}, {_seconds('started_at')}
+),
+open_at AS (
+  SELECT a.agent_name, a.work_date, a.t,
+         count(*) FILTER (WHERE (b.s <= a.t AND a.t < b.e) OR (b.s = b.e AND b.s = a.t)) AS n_open
+  FROM (SELECT DISTINCT agent_name, work_date, s AS t FROM kept) a
+  JOIN kept b ON b.agent_name = a.agent_name AND b.work_date = a.work_date
+  GROUP BY a.agent_name, a.work_date, a.t
+)
+SELECT k.agent_name, k.work_date, k.contacts, p.peak
+FROM (SELECT agent_name, work_date, count(*) AS contacts FROM kept GROUP BY ALL) k
+JOIN (SELECT agent_name, work_date, max(n_open) AS peak FROM open_at GROUP BY ALL) p
+  USING (agent_name, work_date)
+"""
+
+CUSTOMER_CONTACT_PROFILE_SQL = f"""
+WITH per_day AS (
+  SELECT customer_id, {_day('contact_date')} AS d, count(*) AS n
+  FROM contact_log WHERE customer_id IS NOT NULL GROUP BY ALL
+)
+SELECT customer_id, sum(n) AS contacts, count(d) AS days, min(d) AS first_day, max(d) AS last_day,
+       COALESCE(max(n) FILTER (WHERE d IS NOT NULL), 0) AS peak_day_contacts
+FROM per_day GROUP BY customer_id
+"""
+
+HOURLY_ARRIVAL_PROFILE_SQL = f"""
+SELECT CAST(dayofweek({_day('contact_date')}) AS INTEGER) AS weekday,
+       CAST({_seconds('queued_at')} // 3600 AS INTEGER) AS hour,
+       channel, count(*) AS arrivals,
+       avg({_seconds('started_at')} - {_seconds('queued_at')}) AS avg_wait_s
+FROM contact_log
+WHERE contact_date IS NOT NULL AND queued_at IS NOT NULL
+GROUP BY ALL
+"""
+
+AGENT_CHANNEL_RANK_SQL = f"""
+SELECT month, channel, agent_name, contacts,
+       CAST(dense_rank() OVER (PARTITION BY month, channel ORDER BY contacts DESC) AS INTEGER) AS rank,
+       CAST(contacts AS DOUBLE) / sum(contacts) OVER (PARTITION BY month, channel) AS share
+FROM (
+  SELECT CAST(date_trunc('month', {_day('contact_date')}) AS DATE) AS month, channel, agent_name, count(*) AS contacts
+  FROM contact_log WHERE agent_name IS NOT NULL AND contact_date IS NOT NULL
+  GROUP BY ALL
+)
+"""
+
+MONTHLY_KPI_ROLLUP_SQL = f"""
+WITH c AS (
+  SELECT CAST(date_trunc('month', {_day('contact_date')}) AS DATE) AS month, channel,
+         {_seconds('ended_at')} - {_seconds('started_at')} AS handle_s
+  FROM contact_log WHERE contact_date IS NOT NULL
+)
+SELECT 'channel' AS level, month, channel, count(*) AS contacts, avg(handle_s) AS avg_handle_s
+FROM c GROUP BY month, channel
+UNION ALL
+SELECT 'month', month, NULL, count(*), avg(handle_s) FROM c GROUP BY month
+UNION ALL
+SELECT 'all', NULL, NULL, count(*), avg(handle_s) FROM c
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Job name to the SQL that states its result."""
     return {
@@ -348,4 +435,10 @@ def reference_sql() -> dict[str, str]:
         "chat_adherence": CHAT_ADHERENCE_SQL,
         "email_adherence": EMAIL_ADHERENCE_SQL,
         "whatsapp_adherence": WHATSAPP_ADHERENCE_SQL,
+        "repeat_contact_rate": REPEAT_CONTACT_RATE_SQL,
+        "agent_peak_concurrency": AGENT_PEAK_CONCURRENCY_SQL,
+        "customer_contact_profile": CUSTOMER_CONTACT_PROFILE_SQL,
+        "hourly_arrival_profile": HOURLY_ARRIVAL_PROFILE_SQL,
+        "agent_channel_rank": AGENT_CHANNEL_RANK_SQL,
+        "monthly_kpi_rollup": MONTHLY_KPI_ROLLUP_SQL,
     }
