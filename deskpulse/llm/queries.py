@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskpulse.llm import bpe, language, packing, quality, secrets, urls
+from deskpulse.llm import bpe, language, packing, quality, secrets, similarity, urls
 
 URL_RULES = {
     "com/": "allow",
@@ -60,3 +60,8 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of their decoding."""
     coded = bpe.encode_documents(read_documents(spark, folder), bpe.vocabulary_path())
     return coded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that link through 80 % of shared five-word shingles."""
+    return similarity.similar_components(read_documents(spark, folder))
