@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 TRAINING_DOCUMENTS = 500  # per language, chosen by a hash of their id
@@ -107,30 +107,30 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
     return ContextTrees(counts.toPandas())
 
 
-def identify_language(docs: DataFrame, trees: ContextTrees, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Predict the language of every whole text: id_col, lang_pred, score.
+def identify_language(docs: DataFrame, trees: ContextTrees, text_col: str = "text") -> DataFrame:
+    """Add the predicted language of every whole text: ``lang_pred`` and ``score``.
 
     ``score`` is the language's share of probability if all are equally likely
     beforehand. Texts that are null or have no letter, and all texts if nothing
     was learned, give ``und`` with score 0. Texts under three bytes, which have no
-    context, share the score evenly and take the first language.
+    context, share the score evenly and take the first language. All rows and
+    columns are kept; existing columns of these two names are replaced.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            langs, scores = [], []
-            for text, judged in zip(batch["text"], batch["judged"]):
-                if not judged or not trees.languages:
-                    langs.append(UNDETERMINED)
-                    scores.append(0.0)
-                    continue
-                bits = trees.code_lengths(text)
-                best = int(bits.argmin())
-                langs.append(trees.languages[best])
-                scores.append(1 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum())
-            yield pd.DataFrame({"id": batch["id"], "lang_pred": langs, "score": scores})
-
-    kind = docs.schema[id_col].dataType.simpleString()
-    judged: Column = F.coalesce(docs[text_col].rlike(HAS_LETTER), F.lit(False))
-    rows = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"), judged.alias("judged"))
-    return rows.mapInPandas(run, f"id {kind}, lang_pred string, score double").withColumnRenamed("id", id_col)
+    def judge(texts: pd.Series) -> pd.DataFrame:
+        langs, scores = [], []
+        for text in texts:
+            if text is None or not trees.languages:
+                langs.append(UNDETERMINED)
+                scores.append(0.0)
+                continue
+            bits = trees.code_lengths(text)
+            best = int(bits.argmin())
+            langs.append(trees.languages[best])
+            scores.append(1 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum())
+        return pd.DataFrame({"lang_pred": langs, "score": scores})
+
+    lettered = F.when(F.col(text_col).rlike(HAS_LETTER), F.col(text_col))
+    judged = F.pandas_udf(judge, "lang_pred string, score double")(lettered)
+    found = docs.withColumn("score", judged)
+    return found.withColumn("lang_pred", F.col("score.lang_pred")).withColumn("score", F.col("score.score"))

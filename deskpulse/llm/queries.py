@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskpulse.llm import bpe, language, packing, quality, secrets, similarity, urls
+from deskpulse.llm import bpe, language, lines, packing, quality, secrets, similarity, urls
 
 URL_RULES = {
     "com/": "allow",
@@ -48,7 +48,7 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_documents(spark, folder)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     trees = language.train(docs.where(~held_out))
-    return language.identify_language(docs, trees).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    return language.identify_language(docs.select("doc_id", "text"), trees).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,3 +65,10 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that link through 80 % of shared five-word shingles."""
     return similarity.similar_components(read_documents(spark, folder))
+
+
+def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without lines that nearly repeat an earlier one."""
+    docs = read_documents(spark, folder).select("doc_id", "text")
+    return lines.remove_repeated_lines(docs).select(
+        "doc_id", "n_removed_lines", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))

@@ -70,3 +70,19 @@ def shingle_set(text: str | None, size: int = 5) -> np.ndarray:
     data = LOWER[np.frombuffer((text or "").encode(), np.uint8)]
     hashes = word_hashes(data, *word_bounds(data))
     return np.unique(windows(hashes, min(size, len(hashes)))) if len(hashes) else hashes
+
+
+def sequence_hashes(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Hash of each run of words from ``first`` up to ``last``, wherever it stands."""
+    total = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * _power(_BASE, len(hashes)), out=total[1:])
+    runs = (total[last] - total[first]) * _power(_INVERSE, len(hashes) + 1)[first]
+    return mix(runs + (last - first).astype(np.uint64))
+
+
+def deletion_hashes(hashes: np.ndarray) -> np.ndarray:
+    """``sequence_hashes`` of the words left when each one in turn is deleted."""
+    total = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * _power(_BASE, len(hashes)), out=total[1:])
+    rest = total[:-1] + (total[-1] - total[1:]) * np.uint64(_INVERSE)
+    return mix(rest + np.uint64(len(hashes) - 1))
