@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
-CACHED_WORDS = 400_000  # entries a worker keeps of each lookup; only speed depends on it
+REMEMBERED = 500_000  # results a worker keeps of each kind and generation; only speed depends on it
 VOCABULARY = "word_bpe_49k.json"
 
 
@@ -61,6 +61,29 @@ def merge_symbols(symbols: list[int], merges: dict[tuple[int, int], tuple[int, i
     return [s for s in symbols if s >= 0]
 
 
+class Remembered(dict):
+    """``make(key)`` of the keys seen last: a full generation ages, and the one before it goes."""
+
+    def __init__(self, make: Callable, most: int):
+        super().__init__()
+        self.make, self.most, self.older = make, most, {}
+
+    def __missing__(self, key):
+        value = self.older.get(key)
+        if value is None:
+            value = self.make(key)
+        if len(self) >= self.most:
+            self.older = dict(self)
+            self.clear()
+        self[key] = value
+        return value
+
+
+def words_of(run: str) -> list[str]:
+    """The words, digits and symbol runs in a run of non-space characters."""
+    return [run] if run.isalpha() or run[:1] == " " else PIECES.findall(run)
+
+
 class Encoder:
     """Encodes texts to ids and ids to text, as the vocabulary's own library does."""
 
@@ -74,68 +97,61 @@ class Encoder:
         self.inner = [vocab[c] for c in byte_letters()]
         self.final = [vocab[c + "</w>"] for c in byte_letters()]
         self.cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.words: dict[str, list[int]] = {}
-
-    def word(self, word: str) -> list[int]:
-        ids = self.words.get(word)
-        if ids is None:
-            data = word.encode()
-            ids = merge_symbols([*(self.inner[b] for b in data[:-1]), self.final[data[-1]]], self.merges)
-            if len(self.words) >= CACHED_WORDS:
-                self.words.clear()
-            self.words[word] = ids
-        return ids
 
-    def encode(self, text: str) -> list[int]:
-        parts = self.cut.split(text) if self.cut and "<" in text else [text]
-        ids: list[int] = []
-        for part in parts:
+    def encode_word(self, word: str) -> list[int]:
+        """Ids of a special token, which follows a space, or of a lower-cased word."""
+        if word[0] == " ":
+            return [self.special[word[1:]]]
+        data = word.encode()
+        return merge_symbols([*(self.inner[b] for b in data[:-1]), self.final[data[-1]]], self.merges)
+
+    def runs(self, text: str) -> list[str]:
+        """The composed, lower-cased text cut at white space; special tokens follow a space."""
+        runs: list[str] = []
+        for part in self.cut.split(text) if self.cut and "<" in text else [text]:
             if part in self.special:
-                ids.append(self.special[part])
+                runs.append(" " + part)
                 continue
             part = unicodedata.normalize("NFC", part)
             # one character at a time where the lower case of a letter depends on its neighbours
             part = "".join(map(str.lower, part)) if "Σ" in part else part.lower()
-            for word in PIECES.findall(part):
-                ids += self.word(word)
-        return ids
+            runs += part.replace("\n", " ").split(" ")
+        return runs
+
+    def encode(self, text: str) -> list[int]:
+        return [i for run in self.runs(text) for word in words_of(run) for i in self.encode_word(word)]
 
     def decode(self, ids: list[int]) -> str:
         """Vocabulary strings in order, one space between them."""
         return " ".join(map(self.tokens.__getitem__, ids))
 
 
-class Rendered(dict):
-    """Spells out each run of non-space characters once: run -> ``render(ids)``."""
-
-    def __init__(self, encoder: Encoder, render: Callable):
-        super().__init__()
-        self.encoder, self.render = encoder, render
-
-    def __missing__(self, run: str):
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        value = self[run] = self.render(self.encoder.encode(run))
-        return value
-
-    def runs(self, text: str) -> map:
-        """Rendered runs of the text. Words never span white space, so runs are independent."""
-        return map(self.__getitem__, text.replace("\n", " ").split(" "))
+class Renderings(Remembered):
+    """Each run of non-space characters as ``join`` of its words' ``render(ids)``."""
 
+    def __init__(self, encoder: Encoder, render: Callable, join: Callable, most: int = REMEMBERED):
+        words = Remembered(lambda word: render(encoder.encode_word(word)), most)
+        super().__init__(lambda run: join([words[word] for word in words_of(run)]), most)
+        self.runs = encoder.runs
 
-@lru_cache(maxsize=2)
-def encoder(path: str) -> Encoder:
-    return Encoder(path)
+    def of(self, text: str) -> map:
+        """The renderings of the text's runs, in order. Words never span white space."""
+        return map(self.__getitem__, self.runs(text))
 
 
 def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
+def _joined(spellings: list[tuple[str, str]]) -> tuple[str, str]:
+    return " ".join([ids for ids, _ in spellings]), " ".join([tokens for _, tokens in spellings])
+
+
 @lru_cache(maxsize=2)
-def _spellings(path: str) -> Rendered:
-    e = encoder(path)
-    return Rendered(e, lambda ids: (" ".join(map(str, ids)), e.decode(ids)))
+def _spellings(path: str) -> Renderings:
+    """Decimal ids and decoded tokens of each run."""
+    e = Encoder(path)
+    return Renderings(e, lambda ids: (" ".join(map(str, ids)), e.decode(ids)), _joined)
 
 
 def encode_documents(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -153,9 +169,9 @@ def encode_documents(docs: DataFrame, path: str, id_col: str = "doc_id", text_co
                 part = batch.iloc[at : at + 256]
                 ids, decoded = [], []
                 for text in part["text"]:
-                    runs = [run for run in spellings.runs(text or "") if run[0]]
-                    ids.append(" ".join([numbers for numbers, _ in runs]))
-                    decoded.append(" ".join([strings for _, strings in runs]))
+                    numbers, tokens = _joined([run for run in spellings.of(text or "") if run[0]])
+                    ids.append(numbers)
+                    decoded.append(tokens)
                 yield pd.DataFrame({
                     "id": part["id"],
                     "n_tokens": [i.count(" ") + 1 if i else 0 for i in ids],

@@ -18,8 +18,9 @@ from functools import lru_cache
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from deskpulse.llm.bpe import Rendered, encoder
+from deskpulse.llm.bpe import Encoder, Renderings, byte_letters
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
@@ -70,9 +71,24 @@ def cut_lengths(tokens: int, capacity: int, filler: bool) -> list[int]:
     return [capacity] * full + tail
 
 
+class LibraryEncoder(Encoder):
+    """The same ids with the words merged by the vocabulary's own library."""
+
+    def __init__(self, path: str):
+        super().__init__(path)
+        self.model = Tokenizer.from_file(path).model
+        self.letters = dict(enumerate(byte_letters()))
+
+    def encode_word(self, word: str) -> list[int]:
+        if word[0] == " ":
+            return super().encode_word(word)
+        letters = word if word.isascii() and word.isprintable() else word.encode().decode("latin-1").translate(self.letters)
+        return [token.id for token in self.model.tokenize(letters)]
+
+
 @lru_cache(maxsize=2)
-def _id_bytes(path: str) -> Rendered:
-    return Rendered(encoder(path), lambda ids: array("I", ids).tobytes())
+def _id_bytes(path: str) -> Renderings:
+    return Renderings(LibraryEncoder(path), lambda ids: array("I", ids).tobytes(), b"".join, most=700_000)
 
 
 def tokenised_pieces(docs: DataFrame, path: str, capacity: int = SEQUENCE_TOKENS,
@@ -88,7 +104,7 @@ def tokenised_pieces(docs: DataFrame, path: str, capacity: int = SEQUENCE_TOKENS
         for batch in batches:
             rows = []
             for doc, text, filler in zip(batch["id"], batch["text"], batch["filler"]):
-                data = memoryview(b"".join(ids_of.runs(text or "")) + end)
+                data = memoryview(b"".join(ids_of.of(text or "")) + end)
                 start = 0
                 for length in cut_lengths(len(data) // 4, capacity, filler):
                     rows.append((doc, start, length, zlib.crc32(data[4 * start : 4 * (start + length)]), len(data) // 4))
