@@ -29,9 +29,11 @@ from deskpulse.llm.words import mix, shingle_set
 from deskpulse.operators.graph import component_roots
 
 SHINGLE_WORDS = 5
-GROUPS = 64
+GROUPS = 512
 FAN_OUT = 16
 LEAF_ROWS = 20_000  # a larger leaf is searched in pairs of blocks of about this size
+BUNDLE_ROWS = 5_000  # small leaves are searched together, about so many rows at a time
+BROADCAST_PAIRS = 500_000  # ids of at most so many pairs are sent to all tasks, of more they are joined
 # Shares 4/5 of the union: 100 * common >= 80 * (a + b - common), so 9 * common >= 4 * (a + b)
 _COMMON, _SIZES = 9, 4
 
@@ -60,6 +62,19 @@ def common_shingles(docs: DataFrame, text_col: str) -> np.ndarray:
     return often.sort_values(["n", "shingle"])["shingle"].to_numpy(np.int64).view(np.uint64)
 
 
+def pack_counts(counts: np.ndarray) -> bytes:
+    """One byte a group where that is enough, else four."""
+    return counts.astype(np.uint8 if counts.max(initial=0) < 256 else "<u4").tobytes()
+
+
+def unpack_counts(points: pd.Series) -> np.ndarray:
+    """A row of group counts for each packed point."""
+    wide = {len(p) for p in points} - {GROUPS}
+    if not wide:
+        return np.frombuffer(b"".join(points), np.uint8).reshape(-1, GROUPS)
+    return np.stack([np.frombuffer(p, np.uint8 if len(p) == GROUPS else "<u4").astype(np.uint32) for p in points])
+
+
 def search_prefix(shingles: np.ndarray, common: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     """The first shingles of a set, enough to meet every partner over the threshold.
 
@@ -83,8 +98,8 @@ def count_points(docs: DataFrame, common: np.ndarray, id_col: str, text_col: str
             rows = []
             for row, text in zip(batch["id"], batch["text"]):
                 shingles = shingle_set(text, SHINGLE_WORDS)
-                point = np.bincount((shingles >> np.uint64(58)).astype(np.int64), minlength=GROUPS).astype("<u4")
-                rows.append((row, len(shingles), int(mix(shingles).sum().view(np.int64)), point.tobytes(),
+                point = np.bincount((shingles % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS)
+                rows.append((row, len(shingles), int(mix(shingles).sum().view(np.int64)), pack_counts(point),
                              search_prefix(shingles, common, ranks).view(np.int64) if len(shingles) else []))
             yield pd.DataFrame(rows, columns=["id", "n_shingles", "set_id", "point", "prefix"])
 
@@ -97,7 +112,7 @@ class CountTree:
     """Packed tree over points of group counts; every box keeps its largest counts and least size."""
 
     def __init__(self, points: np.ndarray, sizes: np.ndarray):
-        self.order = np.lexsort((points.argmax(axis=1), sizes))
+        self.order = np.argsort(sizes, kind="stable")
         self.levels = [(points[self.order], sizes[self.order])]
         while len(self.levels[-1][1]) > FAN_OUT:
             points, sizes = self.levels[-1]
@@ -110,31 +125,38 @@ class CountTree:
         for depth in reversed(range(len(self.levels))):
             points, sizes = self.levels[depth]
             at = at[at < len(sizes)]
-            at = at[linked(np.minimum(points[at], point).sum(axis=1), sizes[at] + size)]
+            at = at[linked(np.minimum(points[at], point).sum(axis=1, dtype=np.int64), sizes[at] + size)]
             if depth:
                 at = (at[:, None] * FAN_OUT + np.arange(FAN_OUT)).ravel()
         return self.order[at]
 
 
-def _leaf_pairs(leaf: pd.DataFrame) -> pd.DataFrame:
-    """Possible links between the components of a leaf, or between two of its blocks."""
-    points = np.frombuffer(b"".join(leaf["point"]), "<u4").reshape(-1, GROUPS).astype(np.int64)
-    sizes, own = leaf["n_shingles"].to_numpy(), leaf["component"].to_numpy()
-    names, block = leaf["node"].to_numpy(), leaf["block"].to_numpy()
-    first, last = leaf["first"].iloc[0], leaf["last"].iloc[0]
-    inside = np.flatnonzero(block == last)
-    tree = CountTree(points[inside], sizes[inside])
+def _leaf_pairs(bundle: pd.DataFrame) -> pd.DataFrame:
+    """Possible links between different components in each leaf, or between two of its blocks."""
+    bundle = bundle.sort_values(["key", "first", "last"], ignore_index=True)
+    points, sizes = unpack_counts(bundle["point"]), bundle["n_shingles"].to_numpy()
+    own, names, block = (bundle[c].to_numpy() for c in ("component", "node", "block"))
+    leaf = bundle[["key", "first", "last"]].to_numpy()
+    cuts = np.flatnonzero(np.append(True, (leaf[1:] != leaf[:-1]).any(axis=1)))
     found = []
-    for i in np.flatnonzero(block == first):
-        near = inside[tree.search(points[i], sizes[i])]
-        near = near[(own[near] != own[i]) & ((names[near] > names[i]) | (first != last))]
-        found += [(min(names[i], names[j]), max(names[i], names[j])) for j in near]
-    return pd.DataFrame(found, columns=["a", "b"])
+    for start, end in zip(cuts, np.append(cuts[1:], len(bundle))):
+        first, last = leaf[start, 1:]
+        rows = np.arange(start, end)
+        inside = rows[block[start:end] == last]
+        tree = CountTree(points[inside], sizes[inside])
+        for i in rows[block[start:end] == first]:
+            near = inside[tree.search(points[i], sizes[i])]
+            near = near[(own[near] != own[i]) & ((names[near] > names[i]) | (first != last))]
+            found += [(min(names[i], names[j]), max(names[i], names[j])) for j in near]
+    return pd.DataFrame(found, columns=["a", "b"]).drop_duplicates()
 
 
 def verified(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """The (a, b) pairs of ids whose whole texts reach the threshold."""
-    texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
+    """The (a, b) pairs of ids whose whole texts reach the threshold. ``pairs`` is a written table."""
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    if pairs.count() <= BROADCAST_PAIRS:
+        ids = F.broadcast(ids)
+    texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).join(ids, "id", "left_semi")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingles = lru_cache(maxsize=64)(shingle_set)  # rows arrive sorted by b
@@ -182,7 +204,7 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     stars = (members.join(centre, "key").where(F.col("node") != F.col("centre"))
              .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct())
     sides = [nodes.select(F.col("node").alias(s), F.col("n_shingles").alias(f"n_{s}"), F.col("point").alias(f"point_{s}")) for s in "ab"]
-    stars = _bounded(stars.join(sides[0], "a").join(sides[1], "b"))
+    stars = scratch.save(_bounded(stars.join(sides[0], "a").join(sides[1], "b")), "stars")
     links = scratch.save(verified(stars, docs, id_col, text_col), "star_links")
 
     # ... then what the tree leaves possible between different components.
@@ -190,13 +212,15 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     labelled = members.join(roots, "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
     blocks = F.ceil(F.col("rows") / LEAF_ROWS).cast("int")
-    open_leaves = (labelled.join(split.select("key"), "key").join(nodes.drop("set_id"), "node")
+    open_leaves = scratch.save(labelled.join(split.select("key"), "key").join(nodes.drop("set_id"), "node")
                    .withColumn("block", F.pmod(F.xxhash64("node"), blocks).cast("int"))
                    .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-                   .withColumn("first", F.least("block", "other")).withColumn("last", F.greatest("block", "other")))
+                   .withColumn("first", F.least("block", "other")).withColumn("last", F.greatest("block", "other")), "open_leaves")
     kind = docs.schema[id_col].dataType.simpleString()
-    rest = open_leaves.groupBy("key", "first", "last").applyInPandas(_leaf_pairs, f"a {kind}, b {kind}").distinct()
-    rest = scratch.save(verified(rest, docs, id_col, text_col), "tree_links")
+    bundles = max(1, open_leaves.select("key").count() // BUNDLE_ROWS)
+    bundle = F.pmod(F.xxhash64("key", "first", "last"), F.lit(bundles))
+    rest = open_leaves.groupBy(bundle.alias("bundle")).applyInPandas(_leaf_pairs, f"a {kind}, b {kind}").distinct()
+    rest = scratch.save(verified(scratch.save(rest, "near"), docs, id_col, text_col), "tree_links")
 
     links = links.unionByName(rest)
     roots = component_roots(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
@@ -206,7 +230,7 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "node", "id").alias("component_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"))
     out = scratch.save(out, "components")
-    scratch.drop("points", "nodes", "members", "leaf_members", "star_links", "tree_links")
+    scratch.drop(*[name for name in scratch.names if name != "components"])
     return out
 
 
@@ -216,8 +240,8 @@ def _bounded(pairs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                p, q = (np.frombuffer(b"".join(batch[c]), "<u4").reshape(-1, GROUPS).astype(np.int64) for c in ("point_a", "point_b"))
-                keep = linked(np.minimum(p, q).sum(axis=1), (batch["n_a"] + batch["n_b"]).to_numpy())
+                p, q = (unpack_counts(batch[c]) for c in ("point_a", "point_b"))
+                keep = linked(np.minimum(p, q).sum(axis=1, dtype=np.int64), (batch["n_a"] + batch["n_b"]).to_numpy())
                 yield batch.loc[keep, ["a", "b"]]
 
     kind = pairs.schema["a"].dataType.simpleString()
