@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.llm.scratch import Scratch
-from deskpulse.llm.words import LOWER, deletion_hashes, sequence_hashes, word_bounds, word_hashes
+from deskpulse.llm.words import LOWER, deletion_hashes, sequence_hashes, word_bounds, stretch_hashes
 
 LEAST_WORDS = 5  # shorter lines, such as headings and list marks, may repeat
 
@@ -31,7 +31,7 @@ def _hashed(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     data = LOWER[np.frombuffer(text.encode(), np.uint8)]
     starts, ends = word_bounds(data)
     breaks = np.searchsorted(starts, np.flatnonzero(data == 10))
-    return word_hashes(data, starts, ends), np.append(0, breaks), np.append(breaks, len(starts))
+    return stretch_hashes(data, starts, ends), np.append(0, breaks), np.append(breaks, len(starts))
 
 
 def line_keys(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskpulse.llm.words import SPACE, windows, word_bounds, word_hashes
+from deskpulse.llm.words import SPACE, windows, word_bounds, stretch_hashes
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
             "n_lines", "n_letters", "n_capitals", "n_marks")
@@ -39,7 +39,7 @@ def measure(text: str | None) -> tuple[int, ...]:
     n = len(starts)
     if not n:
         return (0,) * len(MEASURES)
-    hashes = word_hashes(data, starts, ends)
+    hashes = stretch_hashes(data, starts, ends)
     triples = windows(hashes, 3)
     repeated = 0
     if len(triples):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskpulse.llm import bpe, language, lines, packing, quality, secrets, similarity, urls
+from deskpulse.llm import bpe, language, lines, packing, passages, quality, secrets, similarity, urls
 
 URL_RULES = {
     "com/": "allow",
@@ -72,3 +72,8 @@ def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_documents(spark, folder).select("doc_id", "text")
     return lines.remove_repeated_lines(docs).select(
         "doc_id", "n_removed_lines", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def unrepeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without 200-byte passages that stand elsewhere too."""
+    return passages.remove_repeated_passages(read_documents(spark, folder)).drop("kept")

@@ -43,8 +43,8 @@ def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash of each word from running sums of byte codes times powers of an odd base."""
+def stretch_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each stretch of bytes from running sums of byte codes times powers of an odd base."""
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_CODE[data] * _power(_BASE, len(data)), out=total[1:])
     return mix((total[ends] - total[starts]) * _power(_INVERSE, len(data) + 1)[starts])
@@ -68,7 +68,7 @@ def shingle_set(text: str | None, size: int = 5) -> np.ndarray:
     without words has none.
     """
     data = LOWER[np.frombuffer((text or "").encode(), np.uint8)]
-    hashes = word_hashes(data, *word_bounds(data))
+    hashes = stretch_hashes(data, *word_bounds(data))
     return np.unique(windows(hashes, min(size, len(hashes)))) if len(hashes) else hashes
 
 
