@@ -13,36 +13,35 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 N_GRAMS = (3, 4, 5)
-FEATURES = 1 << 14
+FEATURES = 1 << 18
 ALLOW, BLOCK = "allow", "block"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
-#: Invented hosts for training, by verdict; each is paired with the paths below.
-UNWANTED_HOSTS = """
-casino-bonus.test free-slots.test online-poker-win.test bet-jackpot.test lucky-roulette.test
-cheap-meds.test buy-pills-now.test discount-pharmacy.test diet-pills-offer.test viagra-sale.test
-adult-cams.test hot-xxx-videos.test porn-tube.test sexy-dating.test escort-list.test
-cracked-software.test warez-download.test free-torrents.test serial-keygen.test pirate-streams.test
-link-farm.test seo-spam.test backlinks-cheap.test spam-pages.test content-farm.test
-ad-tracker.test popup-ads.test click-ads-server.test tracking-pixel.test ads-network.test
-payday-loans-fast.test easy-money-online.test crypto-doubler.test win-free-phone.test replica-watches.test
+#: Words of the hosts in the training table, by verdict.
+UNWANTED_WORDS = """
+casino slots poker bet jackpot roulette bonus win pills meds pharmacy viagra diet cheap discount
+adult xxx porn sexy escort cams cracked warez torrents keygen pirate spam seo backlinks farm
+loans money crypto replica ads tracker popup click free lottery
 """.split()
-ORDINARY_HOSTS = """
-library.test city-museum.test daily-news.test weather-report.test university.test school-board.test
-science-journal.test garden-club.test recipes.test bakery.test history-forum.test open-docs.test
-travel-notes.test train-times.test public-health.test hospital.test county-court.test parliament.test
-photo-archive.test music-review.test book-shop.test chess-league.test football-results.test maps.test
-language-course.test dictionary.test encyclopedia.test film-society.test theatre.test radio-station.test
-software-manual.test code-notes.test data-portal.test statistics-office.test job-board.test bicycle-repair.test
+ORDINARY_WORDS = """
+library museum news weather university school science garden recipes bakery history docs travel train
+health hospital court parliament photo music book chess football maps language dictionary film theatre
+radio software code data statistics job bicycle city town daily public open research art journal house
 """.split()
+ENDINGS = ("test", "example", "org.test", "net.test", "com.test")
 PATHS = ("/", "/en/12.html", "/de/345/", "/fr/67", "/es/890.html", "/2024/05/article")
 PREFIXES = ("", "www.", "blog.", "m.")
 
 
 def default_labels(spark: SparkSession) -> DataFrame:
-    """(url, label): the training hosts with prefixes and paths in turn; label 1 is unwanted."""
-    rows = [(f"https://{PREFIXES[(i + k) % 4]}{host}{PATHS[(i + k) % 6]}", label)
-            for label, hosts in ((1.0, UNWANTED_HOSTS), (0.0, ORDINARY_HOSTS)) for i, host in enumerate(hosts) for k in range(3)]
+    """(url, label): each word alone and with four others of its kind; label 1 is unwanted."""
+    rows = []
+    for label, words in ((1.0, UNWANTED_WORDS), (0.0, ORDINARY_WORDS)):
+        for i, word in enumerate(words):
+            for k in range(5):
+                host = f"{word}-{words[(i + 7 * k) % len(words)]}" if k else word
+                n = 5 * i + k
+                rows.append((f"https://{PREFIXES[n % 4]}{host}.{ENDINGS[n // 3 % 5]}{PATHS[n % 6]}", label))
     return spark.createDataFrame(rows, "url string, label double")
 
 
@@ -89,7 +88,7 @@ def train(labelled: DataFrame) -> PipelineModel:
     return Pipeline(stages=[
         HashingTF(inputCol="_grams", outputCol="_features", numFeatures=FEATURES, binary=True),
         LogisticRegression(featuresCol="_features", labelCol="label", predictionCol="_unwanted",
-                           probabilityCol="_probability", rawPredictionCol="_raw", regParam=0.01, maxIter=50),
+                           probabilityCol="_probability", rawPredictionCol="_raw", regParam=0.01, maxIter=50, threshold=0.6),
     ]).fit(with_grams(rows.coalesce(1)))
 
 
