@@ -24,6 +24,7 @@ from deskpulse.llm.scratch import Scratch
 from deskpulse.llm.words import LOWER, deletion_hashes, sequence_hashes, word_bounds, stretch_hashes
 
 LEAST_WORDS = 5  # shorter lines, such as headings and list marks, may repeat
+BROADCAST_LINES = 1_000_000  # at most 20 MB of line numbers; longer lists are joined, which moves the texts
 
 
 def _hashed(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -41,26 +42,34 @@ def line_keys(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     lines of n and n + 1 words can meet.
     """
 
+    def keys(text: str) -> tuple[np.ndarray, ...]:
+        hashes, first, last = _hashed(text)
+        line = np.flatnonzero(last - first >= LEAST_WORDS)
+        first, last = first[line], last[line]
+        found = [line, sequence_hashes(hashes, first, last)]
+        for half in ((last - first) // 2, (last - first + 1) // 2):
+            found += [sequence_hashes(hashes, first, first + half), ~sequence_hashes(hashes, last - half, last)]
+        return tuple(x.view(np.int64) for x in found)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            parts = []
-            for row, text in zip(batch["id"], batch["text"]):
-                hashes, first, last = _hashed(text)
-                line = np.flatnonzero(last - first >= LEAST_WORDS)
-                if not len(line):
-                    continue
-                first, last = first[line], last[line]
-                halves = []
-                for half in ((last - first) // 2, (last - first + 1) // 2):
-                    halves += [sequence_hashes(hashes, first, first + half), ~sequence_hashes(hashes, last - half, last)]
-                parts.append(pd.DataFrame({"id": row, "line": line, "whole": sequence_hashes(hashes, first, last).view(np.int64),
-                                           "halves": list(np.stack(halves, axis=1).view(np.int64))}))
-            if parts:
-                yield pd.concat(parts)
+            for at in range(0, len(batch), 500):
+                rows = batch.iloc[at : at + 500]
+                found = [keys(text) for text in rows["text"]]
+                line, whole, *halves = (np.concatenate(x) for x in zip(*found))
+                yield pd.DataFrame({"id": np.repeat(rows["id"].to_numpy(), [len(x[0]) for x in found]), "line": line,
+                                    "whole": whole, **{f"half_{k}": x for k, x in enumerate(halves)}})
 
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).dropna()
-    return rows.mapInPandas(run, f"id {kind}, line int, whole long, halves array<long>")
+    halves = [f"half_{k}" for k in range(4)]
+    found = rows.mapInPandas(run, f"id {kind}, line int, whole long, " + ", ".join(f"{h} long" for h in halves))
+    return found.select("id", "line", "whole", F.array(*halves).alias("halves"))
+
+
+def _sent_if_small(lists: DataFrame, lines: int) -> DataFrame:
+    """Lists of lines by document, sent to all tasks if they hold few enough lines."""
+    return F.broadcast(lists) if lines <= BROADCAST_LINES else lists
 
 
 def line_variants(docs: DataFrame, chosen: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -79,7 +88,7 @@ def line_variants(docs: DataFrame, chosen: DataFrame, id_col: str, text_col: str
                     rows.append((row, line, texts[line], np.append(whole, deletion_hashes(words)).view(np.int64)))
             yield pd.DataFrame(rows, columns=["id", "line", "text", "variants"])
 
-    lines = chosen.groupBy("id").agg(F.collect_set("line").alias("lines"))
+    lines = _sent_if_small(chosen.groupBy("id").agg(F.collect_set("line").alias("lines")), chosen.count())
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).dropna().join(lines, "id")
     return rows.select("id", "text", "lines").mapInPandas(run, f"id {kind}, line int, text string, variants array<long>")
@@ -128,7 +137,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     halves = distinct.select("whole", F.explode(F.array_distinct("halves")).alias("half"))
     shared = halves.groupBy("half").agg(F.min("whole").alias("low"), F.max("whole").alias("high")).where("low <> high")
     chosen = halves.join(shared.select("half"), "half", "left_semi").select("whole").distinct()
-    chosen = distinct.join(chosen, "whole").select("first.*")
+    chosen = scratch.save(distinct.join(chosen, "whole").select("first.*"), "chosen")
     variants = scratch.save(line_variants(docs, chosen, id_col, text_col), "variants")
 
     each = variants.select(place.alias("place"), F.posexplode("variants").alias("slot", "variant"))
@@ -147,8 +156,8 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     repeats = lines.join(distinct.select("whole", "first"), "whole").where(place != F.col("first")).select("id", "line")
     gone = scratch.save(repeats.unionByName(near).groupBy("id").agg(F.collect_set("line").alias("_gone")), "gone")
-    scratch.drop("lines", "distinct", "variants")
-    gone = gone.withColumnRenamed("id", "_gone_id")
+    scratch.drop("lines", "distinct", "chosen", "variants")
+    gone = _sent_if_small(gone.withColumnRenamed("id", "_gone_id"), gone.agg(F.sum(F.size("_gone"))).first()[0] or 0)
     return (docs.join(gone, docs[id_col] == gone["_gone_id"], "left")
             .withColumn(text_col, without_lines(F.col(text_col), F.col("_gone")))
             .withColumn(removed_col, F.coalesce(F.array_size("_gone"), F.lit(0)).cast("long"))

@@ -5,7 +5,7 @@ Comparing all windows would move one row per byte, so windows are grouped first:
 each takes as its anchor the stretch of ANCHOR bytes inside it with the smallest
 hash, leftmost among equals. Equal windows have equal anchors at the same distance,
 and neighbouring windows mostly share theirs, which leaves one row for a run of
-about seventy windows.
+about fifty windows.
 
 A run whose anchor occurs once holds no repeated window. A run that occurs again as
 a whole holds nothing else. Only for the rest, at the edges of repeated passages,
@@ -26,7 +26,7 @@ from deskpulse.llm.scratch import Scratch
 from deskpulse.llm.words import stretch_hashes
 
 WINDOW = 200
-ANCHOR = 64
+ANCHOR = 96
 
 
 def _smallest_within(values: np.ndarray, width: int) -> np.ndarray:

@@ -77,7 +77,7 @@ def rules() -> dict[str, Column]:
         "duplicate_lines": 2 * c("n_dup_lines") > c("n_lines"),
         "shouting": 2 * c("n_capitals") > c("n_letters"),
         "exclaiming": 10 * c("n_marks") > c("n_words"),
-        "word_length": ~(c("word_chars") / c("n_words")).between(2, 15),
+        "word_length": ~c("word_chars").between(2 * c("n_words"), 15 * c("n_words")),
         "few_letters": 2 * c("n_letters") < c("word_chars"),
     }
 
@@ -115,8 +115,7 @@ def rule_ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                 .mapInPandas(run, f"id {kind}, " + ", ".join(f"{m} long" for m in MEASURES)))
     bits = F.lit(0).cast("long")
     for place, failed in enumerate(rules().values()):
-        # a ratio without words is null, which is no failure
-        bits = bits.bitwiseOR(F.when(F.coalesce(failed, F.lit(False)), F.lit(1 << place)).otherwise(0).cast("long"))
+        bits = bits.bitwiseOR(F.when(failed, F.lit(1 << place)).otherwise(0).cast("long"))
     return measured.withColumn("fail_bits", bits).withColumnRenamed("id", id_col)
 
 
