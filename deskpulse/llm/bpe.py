@@ -127,11 +127,14 @@ class Encoder:
 
 
 class Renderings(Remembered):
-    """Each run of non-space characters as ``join`` of its words' ``render(ids)``."""
+    """``render(ids)`` of each word, and ``join`` of its words for a longer run of non-space characters."""
 
     def __init__(self, encoder: Encoder, render: Callable, join: Callable, most: int = REMEMBERED):
-        words = Remembered(lambda word: render(encoder.encode_word(word)), most)
-        super().__init__(lambda run: join([words[word] for word in words_of(run)]), most)
+        def spell(run: str):
+            words = words_of(run)
+            return render(encoder.encode_word(run)) if words == [run] else join([self[word] for word in words])
+
+        super().__init__(spell, most)
         self.runs = encoder.runs
 
     def of(self, text: str) -> map:

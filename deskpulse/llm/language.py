@@ -27,7 +27,8 @@ def training_sample(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
     ids = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(id_col, lang_col)
     order = Window.partitionBy(lang_col).orderBy(F.xxhash64(id_col), id_col)
     chosen = ids.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= per_language)
-    return (labelled.join(chosen.select(id_col).distinct(), id_col, "left_semi")
+    # broadcast: at most per_language ids for each language
+    return (labelled.join(F.broadcast(chosen.select(id_col).distinct()), id_col, "left_semi")
             .where(F.col(lang_col).isNotNull()).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")))
 
 

@@ -88,7 +88,7 @@ class LibraryEncoder(Encoder):
 
 @lru_cache(maxsize=2)
 def _id_bytes(path: str) -> Renderings:
-    return Renderings(LibraryEncoder(path), lambda ids: array("I", ids).tobytes(), b"".join, most=700_000)
+    return Renderings(LibraryEncoder(path), lambda ids: array("I", ids).tobytes(), b"".join)
 
 
 def tokenised_pieces(docs: DataFrame, path: str, capacity: int = SEQUENCE_TOKENS,
