@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 DATE_PATTERN = "d/M/yyyy"
 
-# H[H]:MM[:SS] with hours 0-23, or exactly midnight at the end of a day.
-CLOCK_REGEX = r"^([0-9]|[01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?$|^24:00(:00)?$"
+# H[H]:MM[:SS] with hours 0-23, or midnight at the end of a day, written in full.
+CLOCK_REGEX = r"^([0-9]|[01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?\z|^24:00:00\z"
 
 # d/M/yyyy shape; whether the day exists in that month is checked by parsing.
-DATE_REGEX = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+DATE_REGEX = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 
 # Month names used by the calendar dimension, January to December (Portuguese).
 MONTH_NAMES_PT = [

@@ -12,8 +12,8 @@ of all contacts) are computed as a coarser aggregate and joined back on the
 remaining ``by`` columns; a window over the filtered rows would be wrong,
 because the rows the measure still needs are already filtered out.
 
-Every measure of one selection is computed in one ``agg``, so each fact is
-scanned once per report.
+All measures of one selection are columns of one ``agg``; only daily averages,
+which count per day first, need a second one.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.functions.formats import floor_mean, share_label, signed_hms
 from deskpulse.functions.rules import DEFAULT_POLICY, AdherencePolicy, non_adherent, shift_seconds
-from deskpulse.operators.star import Star
+from deskpulse.operators.star import Star, calendar_parts
 
 AGENT_COLUMNS = {"agent_name", "agent_channel", "scheduled_in_s"}
 REASON_COLUMNS = {"service", "reason"}
@@ -34,14 +34,14 @@ CALENDAR_COLUMNS = {"cal_date", "year", "month", "month_name", "quarter", "dow"}
 Filters = Mapping[str, Iterable]
 
 
-def _where(df: DataFrame, filters: Filters | None) -> DataFrame:
+def selected(filters: Filters | None) -> Column:
+    """Whether a row is in the selection; NULL can be one of the selected values."""
+    cond = F.lit(True)
     for col, values in (filters or {}).items():
         values = list(values)
-        cond = F.col(col).isin([v for v in values if v is not None])
-        if any(v is None for v in values):
-            cond = cond | F.col(col).isNull()
-        df = df.where(cond)
-    return df
+        known = F.coalesce(F.col(col).isin([v for v in values if v is not None]), F.lit(False))
+        cond = cond & (known | F.col(col).isNull() if None in values else known)
+    return cond
 
 
 def _needs(cols: set[str], by: list[str], filters: Filters | None) -> bool:
@@ -77,12 +77,12 @@ def shift_frame(
     kept only on dates the calendar holds, i.e. dates with contacts.
     """
     by = list(by)
-    df = star.shift_rows.join(star.dim_agent, "agent_key", "left")
+    df = star.named_shifts()
     if through_calendar or _needs(CALENDAR_COLUMNS, by, filters):
         cal = star.dim_calendar
         df = df.join(cal, df["shift_date"] == cal["cal_date"], "inner")
     df = df.withColumns({"_bad": non_adherent(policy), "_shift_s": shift_seconds()})
-    return _where(df, filters)
+    return df.where(selected(filters))
 
 
 def _shift_aggs() -> list[Column]:
@@ -156,27 +156,19 @@ def team_adherence(star: Star, by: list[str] = (), filters: Filters | None = Non
     return join_on_groups(groups, team, kept_by)
 
 
-def agent_is_selected(by: list[str], filters: Filters | None) -> bool:
-    """True when the selection names agents (grouping or filtering by agent name).
-    Selecting only an agent channel does not count."""
-    return "agent_name" in by or "agent_name" in (filters or {})
-
-
 # ------------------------------------------------------------------------- contacts
 
 
-def contact_frame(star: Star, by: list[str] = (), filters: Filters | None = None) -> DataFrame:
-    """Contact fact rows with the dimension attributes the selection needs."""
-    by = list(by)
-    df = star.fact_contact
-    if _needs(AGENT_COLUMNS, by, filters):
-        df = df.join(star.dim_agent, "agent_key", "left")
-    if _needs(REASON_COLUMNS, by, filters):
-        df = df.join(star.dim_reason, "reason_key", "left")
-    if _needs(CALENDAR_COLUMNS, by, filters):
-        cal = star.dim_calendar
-        df = df.join(cal, df["contact_date"] == cal["cal_date"], "left")
-    return _where(df, filters)
+def contact_frame(star: Star, by: list[str] = (), filters: Filters | None = None, rated: bool = True) -> DataFrame:
+    """Contact fact rows with the dimension attributes the selection needs.
+
+    Every contact date is in the calendar, so its attributes follow from the date. For
+    ``rated`` see :meth:`Star.named_contacts`.
+    """
+    df = star.named_contacts({*by, *(filters or {})}, rated)
+    if _needs(CALENDAR_COLUMNS, list(by), filters):
+        df = df.withColumns({"cal_date": F.col("contact_date"), **calendar_parts("contact_date")})
+    return df.where(selected(filters))
 
 
 def _contact_aggs() -> list[Column]:
@@ -220,13 +212,14 @@ def daily_contacts(frame: DataFrame, by: list[str] = ()) -> DataFrame:
     return out
 
 
-def share_labels(frame: DataFrame, by: list[str], within: list[str] = (),
-                 total_frame: DataFrame | None = None) -> DataFrame:
-    """Label ``n (p.p%)`` per ``by`` group, p being its share of the rows of its
-    ``within`` group in ``total_frame`` (by default the same rows)."""
-    within = list(within)
-    counts = frame.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
-    base = total_frame if total_frame is not None else frame
-    totals = (base.groupBy(*within) if within else base.groupBy()).agg(F.count(F.lit(1)).alias("_total"))
-    joined = join_on_groups(counts, totals, within)
-    return joined.select(*by, share_label("_n", "_total").alias("share_label"))
+def beyond(filters: Filters | None, by: list[str]) -> dict[str, Iterable]:
+    """The filters that a share's total keeps: those on the dimension it is a share over are lifted."""
+    lifted = set().union(*[d for d in (AGENT_COLUMNS, REASON_COLUMNS) if d & set(by)])
+    return {k: v for k, v in (filters or {}).items() if k not in lifted}
+
+
+def share_labels(counts: DataFrame, totals: DataFrame, within: list[str] = ()) -> DataFrame:
+    """Add ``share_label``, ``n (p.p%)``: p is the share of ``incoming_contacts`` in the
+    ``total`` of the row's ``within`` group."""
+    joined = join_on_groups(counts, totals, list(within))
+    return joined.withColumn("share_label", share_label("incoming_contacts", "total")).drop("total")

@@ -15,10 +15,11 @@ a sort-merge join (with skew splitting) when it is not.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.functions.clock import month_name, weekday_sunday0
@@ -78,14 +79,18 @@ def dim_calendar(stg_contacts: DataFrame, month_names: list[str] | None = None)
     days = stg_contacts.select(F.col("contact_date").alias("cal_date")).where(
         F.col("cal_date").isNotNull()
     ).distinct()
-    return days.select(
-        "cal_date",
-        F.year("cal_date").alias("year"),
-        F.month("cal_date").alias("month"),
-        month_name(F.month("cal_date"), month_names).alias("month_name"),
-        F.quarter("cal_date").alias("quarter"),
-        weekday_sunday0("cal_date").alias("dow"),
-    )
+    return days.withColumns(calendar_parts("cal_date", month_names))
+
+
+def calendar_parts(day: str, month_names: list[str] | None = None) -> dict[str, Column]:
+    """The calendar's attributes of a date column."""
+    return {
+        "year": F.year(day),
+        "month": F.month(day),
+        "month_name": month_name(F.month(day), month_names),
+        "quarter": F.quarter(day),
+        "dow": weekday_sunday0(day),
+    }
 
 
 def reason_key_lookup(reasons: DataFrame) -> DataFrame:
@@ -93,34 +98,24 @@ def reason_key_lookup(reasons: DataFrame) -> DataFrame:
     return reasons.groupBy("service", "reason").agg(F.min("reason_key").alias("reason_key"))
 
 
-def fact_contact(
-    stg_contacts: DataFrame,
-    stg_surveys: DataFrame,
-    stg_reasons: DataFrame,
-    agents: DataFrame,
-    reason_lookup: DataFrame,
-) -> DataFrame:
-    """Staged contacts with score, agent key and reason key attached by left joins.
+def rated_contacts(stg_contacts: DataFrame, stg_surveys: DataFrame, stg_reasons: DataFrame) -> DataFrame:
+    """Staged contacts with score, service and reason attached by left joins.
 
-    A pair with a NULL part never equals anything, so it gets no reason key.
+    A pair with a NULL part names no reason, so both parts are NULL then.
     """
-    c = stg_contacts.alias("c")
-    joined = (
-        c.join(stg_surveys.alias("s"), F.col("c.contact_id") == F.col("s.contact_id"), "left")
-        .join(stg_reasons.alias("r"), F.col("c.contact_id") == F.col("r.contact_id"), "left")
-        .join(agents.select("agent_key", "agent_name").alias("a"),
-              F.col("c.agent_name") == F.col("a.agent_name"), "left")
-        .join(
-            reason_lookup.alias("k"),
-            (F.col("r.service") == F.col("k.service")) & (F.col("r.reason") == F.col("k.reason")),
-            "left",
-        )
+    known = F.col("service").isNotNull() & F.col("reason").isNotNull()
+    reasons = stg_reasons.select(
+        "contact_id", F.when(known, F.col("service")).alias("service"), F.when(known, F.col("reason")).alias("reason")
     )
-    return joined.select(
-        *[F.col(f"c.{x}") for x in ("contact_id", "customer_id", "contact_date", "queued_at_s",
-                                    "started_at_s", "ended_at_s", "channel")],
-        F.col("a.agent_key"), F.col("k.reason_key"), F.col("s.csat"),
-        F.col("c.wait_s"), F.col("c.handle_s"),
+    return stg_contacts.join(stg_surveys, "contact_id", "left").join(reasons, "contact_id", "left")
+
+
+def fact_contact(contacts: DataFrame, agents: DataFrame, reason_lookup: DataFrame) -> DataFrame:
+    """Rated contacts with the keys of their agent and reason in place of the names."""
+    return (
+        contacts.join(agents.select("agent_key", "agent_name"), "agent_name", "left")
+        .join(reason_lookup, ["service", "reason"], "left")
+        .select(*FACT_CONTACT_COLUMNS)
     )
 
 
@@ -142,10 +137,13 @@ class Star:
     """The staged tables and the star built from one set of raw tables.
 
     Every table is a lazy DataFrame, computed on first use; building the keyed
-    dimensions runs their numbering jobs once per ``Star``.
+    dimensions runs their numbering jobs once per ``Star``. Measures need names, not
+    keys: :meth:`named_contacts` and :meth:`named_shifts` take them from the staged
+    tables, and look keys up only where the facts were read from storage.
     """
 
     raw: RawTables
+    stored: bool = False
 
     @cached_property
     def stg_contacts(self) -> DataFrame:
@@ -193,10 +191,11 @@ class Star:
 
     @cached_property
     def fact_contact(self) -> DataFrame:
-        return fact_contact(
-            self.stg_contacts, self.stg_surveys, self.stg_reasons, self.dim_agent_base,
-            self.reason_lookup,
-        )
+        return fact_contact(self.rated_contacts, self.dim_agent_base, self.reason_lookup)
+
+    @cached_property
+    def rated_contacts(self) -> DataFrame:
+        return rated_contacts(self.stg_contacts, self.stg_surveys, self.stg_reasons)
 
     @cached_property
     def shift_rows(self) -> DataFrame:
@@ -207,9 +206,31 @@ class Star:
     def fact_shift(self) -> DataFrame:
         return fact_shift_ids(self.shift_rows).select(*FACT_SHIFT_COLUMNS)
 
+    def named_contacts(self, columns: Collection[str] = (), rated: bool = True) -> DataFrame:
+        """Contact fact rows with those of ``columns`` that describe the agent or the reason.
+
+        With ``rated`` false, rows need not repeat for further surveys and reasons, which
+        saves both joins where only distinct contacts are counted.
+        """
+        roster = {"agent_channel", "scheduled_in_s"} & set(columns)
+        about_reason = {"service", "reason"} & set(columns)
+        if self.stored:
+            rows = self.fact_contact
+            if roster or "agent_name" in columns:
+                rows = rows.join(self.dim_agent, "agent_key", "left")
+            return rows.join(self.dim_reason, "reason_key", "left") if about_reason else rows
+        rows = self.rated_contacts if rated or about_reason else self.stg_contacts
+        return rows.join(self.stg_roster, "agent_name", "left") if roster else rows
+
+    def named_shifts(self) -> DataFrame:
+        """Shift fact rows with the agent's name, assigned channel and scheduled start."""
+        if self.stored:
+            return self.shift_rows.join(self.dim_agent, "agent_key", "left")
+        return self.stg_shift_log.where(F.col("agent_name").isNotNull()).join(self.stg_roster, "agent_name", "left")
+
     def with_tables(self, **frames: DataFrame) -> Star:
-        """A copy whose named tables are replaced, e.g. by tables read back from storage."""
-        out = Star(self.raw)
+        """A copy that reads its tables from storage: those given replace the computed ones."""
+        out = Star(self.raw, stored=True)
         out.__dict__.update(frames)
         if "dim_agent" in frames and "dim_agent_base" not in frames:
             out.__dict__["dim_agent_base"] = frames["dim_agent"].select("agent_key", "agent_name")

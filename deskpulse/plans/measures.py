@@ -31,9 +31,18 @@ def _channel_contacts(spark: SparkSession, folder: str, column: str) -> DataFram
     )
 
 
-def _blank_card(frame: DataFrame) -> DataFrame:
+def _blank_card(spark: SparkSession) -> DataFrame:
     """The card with no agent selected: one row, agent NULL, value NULL."""
-    return frame.agg(F.lit(None).cast("string").alias("agent_name"), F.lit(None).cast("double").alias("value"))
+    return spark.range(1).select(F.lit(None).cast("string").alias("agent_name"), F.lit(None).cast("double").alias("value"))
+
+
+def _labels(spark: SparkSession, folder: str, by: list[str]) -> DataFrame:
+    """Contact count of each group and its share of all contacts, e.g. ``3 (50.0%)``."""
+    star = load_star(spark, folder)
+    count = F.count(F.lit(1))
+    counts = m.contact_frame(star, by).groupBy(*by).agg(count.alias("incoming_contacts"))
+    labels = m.share_labels(counts, m.contact_frame(star).agg(count.alias("total")))
+    return labels.select(*by, F.col("share_label").alias("label"))
 
 
 # ---------------------------------------------------------------- shift side
@@ -80,7 +89,7 @@ def agent_adherence_card(spark: SparkSession, folder: str) -> DataFrame:
     star = load_star(spark, folder)
     frame = m.shift_frame(star, AGENT).where(F.col("agent_name").isNotNull())
     selected = m.shift_measures(frame, AGENT).select("agent_name", F.col("adherence_rate").alias("value"))
-    return selected.unionByName(_blank_card(frame))
+    return selected.unionByName(_blank_card(spark))
 
 
 def team_adherence(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,14 +141,14 @@ def avg_wait_time(spark: SparkSession, folder: str) -> DataFrame:
 
 def team_daily_contacts(spark: SparkSession, folder: str) -> DataFrame:
     star = load_star(spark, folder)
-    return m.daily_contacts(m.contact_frame(star, CHANNEL), CHANNEL).select(
+    return m.daily_contacts(m.contact_frame(star, CHANNEL, rated=False), CHANNEL).select(
         "channel", F.col("daily_contacts").alias("value")
     )
 
 
 def agent_daily_contacts(spark: SparkSession, folder: str) -> DataFrame:
     star = load_star(spark, folder)
-    return m.daily_contacts(m.contact_frame(star, AGENT), AGENT).select(
+    return m.daily_contacts(m.contact_frame(star, AGENT, rated=False), AGENT).select(
         "agent_name", F.col("daily_contacts").alias("value")
     )
 
@@ -147,23 +156,16 @@ def agent_daily_contacts(spark: SparkSession, folder: str) -> DataFrame:
 def agent_csat_card(spark: SparkSession, folder: str) -> DataFrame:
     """Each agent's mean score with that agent selected, and the blank card."""
     star = load_star(spark, folder)
-    frame = m.contact_frame(star, AGENT).where(F.col("agent_key").isNotNull())
+    frame = m.contact_frame(star, AGENT).where(F.col("agent_name").isNotNull())
     selected = m.contact_measures(frame, AGENT).select("agent_name", F.col("team_csat").alias("value"))
-    return selected.unionByName(_blank_card(frame))
+    return selected.unionByName(_blank_card(spark))
 
 
 def agent_share_label(spark: SparkSession, folder: str) -> DataFrame:
-    """Per agent: contact count and its share of all contacts, e.g. ``3 (50.0%)``."""
-    star = load_star(spark, folder)
-    return m.share_labels(m.contact_frame(star, AGENT), AGENT).select(
-        "agent_name", F.col("share_label").alias("label")
-    )
+    """Per agent: contact count and its share of all contacts."""
+    return _labels(spark, folder, AGENT)
 
 
 def reason_share_label(spark: SparkSession, folder: str) -> DataFrame:
     """Per service and reason: contact count and its share of all contacts."""
-    star = load_star(spark, folder)
-    by = ["service", "reason"]
-    return m.share_labels(m.contact_frame(star, by), by).select(
-        "service", "reason", F.col("share_label").alias("label")
-    )
+    return _labels(spark, folder, ["service", "reason"])

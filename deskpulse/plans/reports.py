@@ -1,8 +1,10 @@
 """Report tables behind the dashboard tabs (overview, channel tabs, adherence).
 
-Each report is a handful of aggregates over one fact, joined on the report's
-grouping columns; the aggregates are small (groups of agents, reasons,
-channels), so the joins between them are cheap whatever the fact size.
+A report reads its fact once, and once more for daily averages. Totals are sums
+over the report's own groups, which are written first. Every report takes
+``filters``, a column and its selected values each, for dates (``cal_date``,
+``year``, ``month``), agents, services and reasons; measures that ignore a part of
+the selection lift that part only.
 """
 
 from __future__ import annotations
@@ -10,78 +12,84 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskpulse.functions.rules import non_adherent, shift_seconds
 from deskpulse.operators import measures as m
 from deskpulse.operators.star import Star
 from deskpulse.plans.warehouse import build_star, default_target, load_star, read_published_star, row_counts
+from deskpulse.session import computed_once
 from deskpulse.sources.tablestore import TableStore
 
 CONTACT_KPIS = ["incoming_contacts", "finished_contacts", "avg_handle_time", "avg_wait_time", "team_csat"]
 
 
-def overview_of(star: Star, by: list[str], share_within: list[str] = (),
-                with_daily: bool = False) -> DataFrame:
-    frame = m.contact_frame(star, by)
-    out = m.contact_measures(frame, by)
-    if with_daily:
-        out = m.join_on_groups(out, m.daily_contacts(frame, by), by)
+def overview_of(star: Star, by: list[str], share_within: list[str] = (), with_daily: bool = False,
+                filters: m.Filters | None = None) -> DataFrame:
+    out = m.contact_measures(m.contact_frame(star, by, filters), by)
     if by:
-        out = m.join_on_groups(out, m.share_labels(frame, by, share_within), by)
+        kept = m.beyond(filters, by)
+        if kept == dict(filters or {}):
+            out = computed_once(out)
+            totals = out.groupBy(*share_within).agg(F.sum("incoming_contacts").alias("total"))
+        else:
+            rows = m.contact_frame(star, share_within, kept)
+            totals = rows.groupBy(*share_within).agg(F.count(F.lit(1)).alias("total"))
+        out = m.share_labels(out, totals, share_within)
+    if with_daily:
+        out = m.join_on_groups(out, m.daily_contacts(m.contact_frame(star, by, filters, rated=False), by), by)
     return out
 
 
 # ----------------------------------------------------------------- overview
 
 
-def overview_report_of(star: Star) -> DataFrame:
-    return overview_of(star, []).select(*CONTACT_KPIS)
+def overview_report_of(star: Star, filters: m.Filters | None = None) -> DataFrame:
+    return overview_of(star, [], filters=filters).select(*CONTACT_KPIS)
 
 
-def overview_by_reason_of(star: Star) -> DataFrame:
-    return overview_of(star, ["reason"]).select("reason", *CONTACT_KPIS, "share_label")
+def overview_by_reason_of(star: Star, filters: m.Filters | None = None) -> DataFrame:
+    return overview_of(star, ["reason"], filters=filters).select("reason", *CONTACT_KPIS, "share_label")
 
 
-def overview_by_agent_of(star: Star) -> DataFrame:
-    return overview_of(star, ["agent_name"], with_daily=True).select(
+def overview_by_agent_of(star: Star, filters: m.Filters | None = None) -> DataFrame:
+    return overview_of(star, ["agent_name"], with_daily=True, filters=filters).select(
         "agent_name", *CONTACT_KPIS, "daily_contacts", "share_label"
     )
 
 
-def channel_report_by_reason_of(star: Star) -> DataFrame:
-    return overview_of(star, ["channel", "reason"], ["channel"]).select(
+def channel_report_by_reason_of(star: Star, filters: m.Filters | None = None) -> DataFrame:
+    return overview_of(star, ["channel", "reason"], ["channel"], filters=filters).select(
         "channel", "reason", *CONTACT_KPIS, "share_label"
     )
 
 
-def channel_report_by_agent_of(star: Star) -> DataFrame:
-    return overview_of(star, ["channel", "agent_name"], ["channel"], True).select(
+def channel_report_by_agent_of(star: Star, filters: m.Filters | None = None) -> DataFrame:
+    return overview_of(star, ["channel", "agent_name"], ["channel"], True, filters).select(
         "channel", "agent_name", *CONTACT_KPIS, "daily_contacts", "share_label"
     )
 
 
-def overview_report(spark: SparkSession, folder: str) -> DataFrame:
+def overview_report(spark: SparkSession, folder: str, filters: m.Filters | None = None) -> DataFrame:
     """Headline: volume, handle time, wait time and satisfaction over all contacts."""
-    return overview_report_of(load_star(spark, folder))
+    return overview_report_of(load_star(spark, folder), filters)
 
 
-def overview_by_reason(spark: SparkSession, folder: str) -> DataFrame:
+def overview_by_reason(spark: SparkSession, folder: str, filters: m.Filters | None = None) -> DataFrame:
     """Headline measures and share label per reason text (across services)."""
-    return overview_by_reason_of(load_star(spark, folder))
+    return overview_by_reason_of(load_star(spark, folder), filters)
 
 
-def overview_by_agent(spark: SparkSession, folder: str) -> DataFrame:
+def overview_by_agent(spark: SparkSession, folder: str, filters: m.Filters | None = None) -> DataFrame:
     """Headline measures, daily average and share label per agent."""
-    return overview_by_agent_of(load_star(spark, folder))
+    return overview_by_agent_of(load_star(spark, folder), filters)
 
 
-def channel_report_by_reason(spark: SparkSession, folder: str) -> DataFrame:
+def channel_report_by_reason(spark: SparkSession, folder: str, filters: m.Filters | None = None) -> DataFrame:
     """Overview by reason within each arrival channel; shares within the channel."""
-    return channel_report_by_reason_of(load_star(spark, folder))
+    return channel_report_by_reason_of(load_star(spark, folder), filters)
 
 
-def channel_report_by_agent(spark: SparkSession, folder: str) -> DataFrame:
+def channel_report_by_agent(spark: SparkSession, folder: str, filters: m.Filters | None = None) -> DataFrame:
     """Overview by agent within each arrival channel; shares within the channel."""
-    return channel_report_by_agent_of(load_star(spark, folder))
+    return channel_report_by_agent_of(load_star(spark, folder), filters)
 
 
 # ---------------------------------------------------------------- adherence
@@ -92,31 +100,34 @@ ADHERENCE_COLUMNS = [
 ]
 
 
-def adherence_by_agent_of(star: Star) -> DataFrame:
-    frame = m.shift_frame(star, ["agent_name"]).where(F.col("agent_name").isNotNull())
-    own = m.shift_measures(frame, ["agent_name"])
-    team = m.shift_measures(m.shift_frame(star)).select(F.col("adherence_rate").alias("team_adherence"))
+def adherence_by_agent_of(star: Star, filters: m.Filters | None = None) -> DataFrame:
+    own = m.shift_measures(m.shift_frame(star, ["agent_name"], filters), ["agent_name"])
+    kept = m.beyond(filters, ["agent_name"])
+    if kept == dict(filters or {}):
+        team = own = computed_once(own)
+    else:
+        team = m.shift_measures(m.shift_frame(star, [], kept))
+    good, shifts = F.sum(F.col("shifts") - F.col("non_adherent_shifts")), F.sum("shifts")
+    team = team.agg(F.try_divide(good.cast("double"), shifts.cast("double")).alias("team_adherence"))
     return m.join_on_groups(own, team, []).select("agent_name", *ADHERENCE_COLUMNS)
 
 
-def adherence_by_agent(spark: SparkSession, folder: str) -> DataFrame:
+def adherence_by_agent(spark: SparkSession, folder: str, filters: m.Filters | None = None) -> DataFrame:
     """Per agent: own and team rate, failed shifts, deviation hours and their shares."""
-    return adherence_by_agent_of(load_star(spark, folder))
+    return adherence_by_agent_of(load_star(spark, folder), filters)
 
 
-def adherence_summary_of(star: Star) -> DataFrame:
-    frame = m.shift_frame(star)
+def adherence_summary_of(star: Star, filters: m.Filters | None = None) -> DataFrame:
+    """The team's rate ignores all selected agents, a channel's rate only their channel."""
+    agents = {k: v for k, v in (filters or {}).items() if k in m.AGENT_COLUMNS}
+    frame = m.shift_frame(star, [], m.beyond(filters, ["agent_name"]))
+    own, of_name = m.selected(agents), m.selected({k: v for k, v in agents.items() if k != "agent_channel"})
     ch = F.lower(F.col("agent_channel"))
-    aggs = [
-        F.count(F.lit(1)).alias("shifts"),
-        F.count_if(F.col("_bad")).alias("non_adherent_shifts"),
-        F.sum("_shift_s").alias("_shift_s"),
-        F.sum("tech_failure_s").alias("_tech_s"),
-        F.sum("personal_s").alias("_personal_s"),
-        F.sum("meeting_s").alias("_meeting_s"),
-    ]
+    aggs = [F.count(F.lit(1)).alias("shifts"), F.count_if(F.col("_bad")).alias("non_adherent_shifts")]
+    for part, name in (("_shift_s", "_shift_s"), ("tech_failure_s", "_tech_s"), ("personal_s", "_personal_s"), ("meeting_s", "_meeting_s")):
+        aggs.append(F.sum(F.when(own, F.col(part))).alias(name))
     for c in ("chat", "email", "whatsapp"):
-        aggs += [F.count_if(ch == c).alias(f"_{c}_n"), F.count_if((ch == c) & F.col("_bad")).alias(f"_{c}_bad")]
+        aggs += [F.count_if(of_name & (ch == c)).alias(f"_{c}_n"), F.count_if(of_name & (ch == c) & F.col("_bad")).alias(f"_{c}_bad")]
 
     def rate(n: str, bad: str):
         return F.try_divide((F.col(n) - F.col(bad)).cast("double"), F.col(n).cast("double"))
@@ -132,9 +143,9 @@ def adherence_summary_of(star: Star) -> DataFrame:
     )
 
 
-def adherence_summary(spark: SparkSession, folder: str) -> DataFrame:
+def adherence_summary(spark: SparkSession, folder: str, filters: m.Filters | None = None) -> DataFrame:
     """Team rate, the three channel rates and deviation shares over all shifts."""
-    return adherence_summary_of(load_star(spark, folder))
+    return adherence_summary_of(load_star(spark, folder), filters)
 
 
 # ------------------------------------------------------------ cross filters
@@ -148,13 +159,10 @@ def calendar_filtered_report(spark: SparkSession, folder: str,
     contact drop out, as they do on the dashboard.
     """
     star = load_star(spark, folder)
-    in_range = (F.col("cal_date") >= F.to_date(F.lit(first_day))) & (F.col("cal_date") <= F.to_date(F.lit(last_day)))
-    cal = star.dim_calendar.where(in_range).select("cal_date")
-    contacts = star.fact_contact.join(cal, star.fact_contact["contact_date"] == cal["cal_date"], "left_semi")
+    in_range = lambda day: F.col(day).between(F.to_date(F.lit(first_day)), F.to_date(F.lit(last_day)))
+    contacts = m.contact_frame(star).where(in_range("contact_date"))
     c = m.contact_measures(contacts).select("incoming_contacts", "finished_contacts", "avg_handle_time", "team_csat")
-    shifts = star.shift_rows.join(star.dim_agent, "agent_key", "left").join(
-        cal, F.col("shift_date") == cal["cal_date"], "left_semi"
-    ).withColumns({"_bad": non_adherent(), "_shift_s": shift_seconds()})
+    shifts = m.shift_frame(star, through_calendar=True).where(in_range("cal_date"))
     s = m.shift_measures(shifts).select("adherence_rate", "non_adherent_shifts", "shift_hours")
     return m.join_on_groups(c, s, [])
 
@@ -168,7 +176,8 @@ def cross_filtered_report(spark: SparkSession, folder: str, service: str = "Plum
     per_agent = frame.groupBy("agent_name").agg(
         F.count_if(picked).alias("selected_contacts"), F.count_if(~picked).alias("other_contacts")
     )
-    total = frame.agg(F.count_if(picked).alias("_selected_total"))
+    per_agent = computed_once(per_agent)
+    total = per_agent.agg(F.sum("selected_contacts").alias("_selected_total"))
     return m.join_on_groups(per_agent, total, []).select(
         "agent_name", "selected_contacts", "other_contacts",
         F.try_divide(F.col("selected_contacts").cast("double"), F.col("_selected_total").cast("double"))

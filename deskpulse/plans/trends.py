@@ -10,8 +10,10 @@ from deskpulse.functions.clock import month_start, parse_day, week_start, weekda
 from deskpulse.functions.rules import non_adherent
 from deskpulse.operators import activity
 from deskpulse.operators.graph import connected_components
+from deskpulse.operators.measures import join_on_groups
 from deskpulse.operators.staging import stage_contacts, stage_shift_log
 from deskpulse.plans.warehouse import load_star
+from deskpulse.session import computed_once
 from deskpulse.sources.tables import read_raw_table
 
 
@@ -30,16 +32,13 @@ def _staged_contacts(spark: SparkSession, folder: str) -> DataFrame:
 def agent_month_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Per agent and month: contacts, mean handle seconds, satisfaction, shifts and adherence."""
     star = load_star(spark, folder)
-    agents = star.dim_agent
     contacts = (
-        star.fact_contact.where(F.col("contact_date").isNotNull())
-        .join(agents.select("agent_key", "agent_name"), "agent_key")
+        star.named_contacts(["agent_name"]).where(F.col("contact_date").isNotNull() & F.col("agent_name").isNotNull())
         .groupBy("agent_name", month_start("contact_date").alias("month"))
         .agg(F.count(F.lit(1)).alias("contacts"), _mean("handle_s").alias("avg_handle_s"), _mean("csat").alias("csat"))
     )
     shifts = (
-        star.shift_rows.where(F.col("shift_date").isNotNull())
-        .join(agents, "agent_key")
+        star.named_shifts().where(F.col("shift_date").isNotNull())
         .withColumn("_bad", non_adherent())
         .groupBy("agent_name", month_start("shift_date").alias("month"))
         .agg(F.count(F.lit(1)).alias("shifts"), F.count_if(F.col("_bad")).alias("_bad"))
@@ -57,7 +56,7 @@ def agent_month_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 
 def channel_month_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Per arrival channel and month: volume, handle and wait times, satisfaction, response rate."""
-    fact = load_star(spark, folder).fact_contact.where(F.col("contact_date").isNotNull())
+    fact = load_star(spark, folder).named_contacts().where(F.col("contact_date").isNotNull())
     return fact.groupBy("channel", month_start("contact_date").alias("month")).agg(
         F.count(F.lit(1)).alias("incoming"),
         F.count_distinct("contact_id").alias("finished"),
@@ -81,11 +80,7 @@ def monthly_kpi_rollup(spark: SparkSession, folder: str) -> DataFrame:
 def weekly_adherence_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Week-by-week share of adherent shifts per assigned agent channel."""
     star = load_star(spark, folder)
-    rows = (
-        star.shift_rows.where(F.col("shift_date").isNotNull())
-        .join(star.dim_agent, "agent_key", "left")
-        .withColumn("_bad", non_adherent())
-    )
+    rows = star.named_shifts().where(F.col("shift_date").isNotNull()).withColumn("_bad", non_adherent())
     agg = rows.groupBy(week_start("shift_date").alias("week"), "agent_channel").agg(
         F.count(F.lit(1)).alias("shifts"), F.count_if(F.col("_bad")).alias("failed")
     )
@@ -98,13 +93,13 @@ def agent_channel_rank(spark: SparkSession, folder: str) -> DataFrame:
     counts = c.groupBy(month_start("contact_date").alias("month"), "channel", "agent_name").agg(
         F.count(F.lit(1)).alias("contacts")
     )
-    # The window runs over the per-agent counts, one row per agent in a month and channel.
-    grp = Window.partitionBy("month", "channel")
-    return counts.select(
-        "month", "channel", "agent_name", "contacts",
-        F.dense_rank().over(grp.orderBy(F.desc("contacts"))).cast("int").alias("rank"),
-        (F.col("contacts") / F.sum("contacts").over(grp)).alias("share"),
-    )
+    counts, group = computed_once(counts), ["month", "channel"]
+    # Agents with equal counts share a rank, so only the distinct counts of a group are ranked.
+    ranks = counts.select(*group, "contacts").distinct().withColumn(
+        "rank", F.dense_rank().over(Window.partitionBy(*group).orderBy(F.desc("contacts"))).cast("int"))
+    totals = counts.groupBy(*group).agg(F.sum("contacts").alias("_total"))
+    ranked = join_on_groups(join_on_groups(counts, ranks, [*group, "contacts"]), totals, group)
+    return ranked.select(*group, "agent_name", "contacts", "rank", (F.col("contacts") / F.col("_total")).alias("share"))
 
 
 def hourly_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -189,7 +184,10 @@ def agent_peak_concurrency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def contacts_outside_shift(spark: SparkSession, folder: str) -> DataFrame:
-    """Per agent and day with time-clock rows: contacts, and those started outside every span."""
+    """Per agent and day with contacts and time-clock rows: started contacts, and those outside every span.
+
+    Days without a started contact have nothing to judge and give no row.
+    """
     c = _staged_contacts(spark, folder).where(
         F.col("agent_name").isNotNull() & F.col("contact_date").isNotNull() & F.col("started_at_s").isNotNull()
     ).select("agent_name", F.col("contact_date").alias("work_date"), "started_at_s")
@@ -210,7 +208,7 @@ def transfer_components(spark: SparkSession, folder: str) -> DataFrame:
         log.where(F.col("agent_name").startswith(TRANSFER_PREFIX)).select("agent_name").distinct()
         .select(F.transform(
             F.split(F.substring(F.col("agent_name"), len(TRANSFER_PREFIX) + 1, 1 << 30), TRANSFER_SEPARATOR, -1),
-            lambda x: F.trim(x),
+            lambda x: F.regexp_replace(x, r"(?U)^\s+|\s+$", ""),
         ).alias("names"))
     )
     nodes = chains.select(F.explode("names").alias("node")).distinct()

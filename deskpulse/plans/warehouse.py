@@ -11,17 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.operators import analytic_checks, audits
+from deskpulse.operators import star as dims
 from deskpulse.operators.star import FACT_CONTACT_COLUMNS, FACT_SHIFT_ID_COLUMNS, Star
 from deskpulse.session import shared_dir
 from deskpulse.sources.tablestore import TableStore
-from deskpulse.sources.tables import read_raw
+from deskpulse.sources.tables import read_raw, read_raw_csv
 
 STAR_TABLES = ("dim_agent", "dim_reason", "dim_customer", "dim_calendar", "fact_contact", "fact_shift")
 
 
-def load_star(spark: SparkSession, folder: str) -> Star:
-    """The star over the raw tables in ``folder`` (lazy; nothing runs yet)."""
-    return Star(read_raw(spark, folder))
+def load_star(spark: SparkSession, folder: str, csv: bool = False) -> Star:
+    """The star over the raw tables in ``folder``, Parquet or ``csv`` exports; each of its
+    tables is computed when asked for."""
+    return Star(read_raw_csv(spark, folder) if csv else read_raw(spark, folder))
 
 
 def default_target(spark: SparkSession, name: str) -> str:
@@ -52,6 +54,16 @@ def preview_staged_contacts(spark: SparkSession, folder: str) -> DataFrame:
     return analytic_checks.preview_table(load_star(spark, folder).stg_contacts, 5)
 
 
+def preview_staged_surveys(spark: SparkSession, folder: str) -> DataFrame:
+    """The first five staged surveys in ticket order."""
+    return analytic_checks.preview_table(load_star(spark, folder).stg_surveys, 5)
+
+
+def preview_staged_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """The first five staged reasons in ticket order."""
+    return analytic_checks.preview_table(load_star(spark, folder).stg_reasons, 5)
+
+
 # ----------------------------------------------------------------- the star
 
 
@@ -108,7 +120,7 @@ def primary_key_audit_of(star: Star) -> DataFrame:
 def foreign_key_audit_of(star: Star) -> DataFrame:
     log = star.raw.contact_log
     return audits.foreign_key_audit({
-        "fact_shift.agent_key": (star.fact_shift, "agent_key", star.dim_agent, "agent_key"),
+        "fact_shift.agent_key": (star.shift_rows, "agent_key", star.dim_agent, "agent_key"),
         "contact_reasons.contact_id": (star.raw.contact_reasons, "contact_id", log, "contact_id"),
         "survey_responses.contact_id": (star.raw.survey_responses, "contact_id", log, "contact_id"),
     })
@@ -128,17 +140,16 @@ def column_contract_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_cardinality_check(spark: SparkSession, folder: str) -> DataFrame:
     star = load_star(spark, folder)
-    return analytic_checks.fact_cardinality_check(star.stg_contacts, star.fact_contact)
+    return analytic_checks.fact_cardinality_check(star.stg_contacts, star.named_contacts())
 
 
 def fact_fill_check(spark: SparkSession, folder: str) -> DataFrame:
-    return analytic_checks.fact_fill_check(load_star(spark, folder).fact_contact)
+    return analytic_checks.fact_fill_check(load_star(spark, folder).named_contacts(["agent_name", "service"]))
 
 
 def top_agent_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """The ten agent, service and reason combinations with most contacts."""
-    star = load_star(spark, folder)
-    return analytic_checks.top_agent_reasons(star.fact_contact, star.dim_agent_base, star.dim_reason)
+    return analytic_checks.top_agent_reasons(load_star(spark, folder).named_contacts(["agent_name", "service", "reason"]))
 
 
 # ------------------------------------------------------------------ builds
@@ -158,7 +169,7 @@ def row_counts(store: TableStore, build_id: str, names: list[str], label: str) -
     return out
 
 
-def build_star(spark: SparkSession, folder: str, target: str) -> tuple[TableStore, str]:
+def build_star(spark: SparkSession, folder: str, target: str, csv: bool = False) -> tuple[TableStore, str]:
     """Write the six star tables and their audits as one build, then publish it.
 
     Every table goes into a fresh folder of this build, so a rerun never appends
@@ -166,9 +177,14 @@ def build_star(spark: SparkSession, folder: str, target: str) -> tuple[TableStor
     """
     store = TableStore(spark, target)
     build_id = store.new_build_id()
-    star = load_star(spark, folder)
-    for name, df in star.tables().items():
-        store.write_table(build_id, name, df)
+    star = load_star(spark, folder, csv)
+    store.write_table(build_id, "fact_contact", star.fact_contact)
+    # The fact keeps every contact, so customers and calendar come from it, not from the raw log.
+    fact = spark.read.parquet(store.table_path("fact_contact", build_id))
+    tables = star.tables() | {"dim_customer": dims.dim_customer(fact), "dim_calendar": dims.dim_calendar(fact)}
+    for name in STAR_TABLES:
+        if name != "fact_contact":
+            store.write_table(build_id, name, tables[name])
     # Audit what was written, reading it back rather than recomputing the joins.
     written = star.with_tables(
         **{n: spark.read.parquet(store.table_path(n, build_id)) for n in STAR_TABLES}
@@ -184,9 +200,9 @@ def build_star(spark: SparkSession, folder: str, target: str) -> tuple[TableStor
     return store, build_id
 
 
-def warehouse_build(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def warehouse_build(spark: SparkSession, folder: str, target: str | None = None, csv: bool = False) -> DataFrame:
     """Full rebuild of the star; returns each written table's row count."""
-    store, build_id = build_star(spark, folder, target or default_target(spark, "warehouse"))
+    store, build_id = build_star(spark, folder, target or default_target(spark, "warehouse"), csv)
     return row_counts(store, build_id, list(STAR_TABLES), "table_name")
 
 

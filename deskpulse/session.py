@@ -1,30 +1,11 @@
-"""Session settings for running the jobs at scale, and the shared work folder."""
+"""The shared work folder of a session."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
-
-# Settings the jobs are designed around: adaptive execution re-plans joins
-# (runtime broadcast of small sides, skew splitting) and coalesces partitions.
-SCALE_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.localShuffleReader.enabled": "true",
-    "spark.sql.parquet.filterPushdown": "true",
-    "spark.sql.sources.partitionOverwriteMode": "static",
-}
-
-
-def apply_scale_conf(spark: SparkSession) -> SparkSession:
-    for k, v in SCALE_CONF.items():
-        spark.conf.set(k, v)
-    return spark
-
+from pyspark.sql import DataFrame, SparkSession
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared work folder, named by ``spark.checkpoint.dir``.
@@ -36,7 +17,7 @@ def shared_dir(spark: SparkSession) -> str:
     if d:
         return d.rstrip("/")
     master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
+    if master != "local" and not master.startswith("local["):
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     d = tempfile.mkdtemp(prefix="deskpulse-")
     spark.sparkContext.setCheckpointDir(d)
@@ -56,10 +37,7 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def local_fs_path(path: str) -> str | None:
-    """The local path for a ``file:`` or plain path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" not in path and os.path.isabs(path):
-        return path
-    return None
+def computed_once(groups: DataFrame) -> DataFrame:
+    """Write a small result to the shared folder, so that its several uses compute it once."""
+    ensure_checkpoint_dir(groups.sparkSession)
+    return groups.checkpoint()

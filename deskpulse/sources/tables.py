@@ -51,7 +51,8 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """One raw table from CSV files under its declared schema.
 
     Quoted fields may hold commas, doubled quotes and line breaks. A line with
-    the wrong number of fields fails the read (FAILFAST). Spaces, accents and
+    the wrong number of fields fails the read (FAILFAST). One task reads a file, since a
+    line break may be quoted: have large exports delivered as many part files. Spaces, accents and
     Unicode form are kept exactly.
     """
     return spark.read.csv(

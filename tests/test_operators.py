@@ -17,8 +17,8 @@ def test_clock_texts(spark):
     df = spark.createDataFrame(rows, "t string")
     got = df.select(clock_seconds("t", hyphen_is_missing=True).alias("s")).collect()
     assert [r.s for r in got] == [32700, 32707, 86399, 0, None, None]
-    bad = spark.createDataFrame([("9h05",), ("25:00",), ("12:5",), ("",)], "t string")
-    assert [r.s for r in bad.select(try_clock_seconds("t").alias("s")).collect()] == [None] * 4
+    bad = spark.createDataFrame([("9h05",), ("25:00",), ("12:5",), ("",), ("24:00",), ("9:05\n",)], "t string")
+    assert [r.s for r in bad.select(try_clock_seconds("t").alias("s")).collect()] == [None] * 6
 
 
 def test_day_texts(spark):
