@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskpulse.llm.scratch import Scratch
+from deskpulse.llm.scratch import Scratch, then_trimmed
 from deskpulse.llm.words import LOWER, deletion_hashes, sequence_hashes, word_bounds, stretch_hashes
 
 LEAST_WORDS = 5  # shorter lines, such as headings and list marks, may repeat
@@ -52,7 +52,7 @@ def line_keys(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         return tuple(x.view(np.int64) for x in found)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in then_trimmed(batches):
             for at in range(0, len(batch), 500):
                 rows = batch.iloc[at : at + 500]
                 found = [keys(text) for text in rows["text"]]
@@ -77,7 +77,7 @@ def line_variants(docs: DataFrame, chosen: DataFrame, id_col: str, text_col: str
     then of the line without its first, second, ... word."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in then_trimmed(batches):
             rows = []
             for row, text, lines in zip(batch["id"], batch["text"], batch["lines"]):
                 hashes, first, last = _hashed(text)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from deskpulse.llm.bpe import Encoder, Renderings, byte_letters
+from deskpulse.llm.scratch import then_trimmed
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
@@ -101,7 +102,7 @@ def tokenised_pieces(docs: DataFrame, path: str, capacity: int = SEQUENCE_TOKENS
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids_of, end = _id_bytes(path), array("I", [END_ID]).tobytes()
-        for batch in batches:
+        for batch in then_trimmed(batches):
             rows = []
             for doc, text, filler in zip(batch["id"], batch["text"], batch["filler"]):
                 data = memoryview(b"".join(ids_of.of(text or "")) + end)

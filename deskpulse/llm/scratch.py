@@ -1,12 +1,28 @@
-"""Intermediate tables in the shared work folder, so that no stage is computed twice."""
+"""Intermediate tables in the shared work folder, and the memory of Python workers between stages."""
 
 from __future__ import annotations
 
+import ctypes
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from deskpulse.session import new_work_dir
 
 
+def then_trimmed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Pass the batches of a task on, then give freed memory back to the system.
+
+    Workers outlive their tasks, and what they keep counts against the executor.
+    """
+    yield from batches
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only some C libraries have it
+        trim(0)
+
+
 class Scratch:
     """A fresh folder for one run of a job; written tables cut the lineage of what follows."""
 

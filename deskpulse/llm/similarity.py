@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskpulse.llm.scratch import Scratch
+from deskpulse.llm.scratch import Scratch, then_trimmed
 from deskpulse.llm.words import mix, shingle_set
 from deskpulse.operators.graph import component_roots
 
@@ -51,7 +51,7 @@ def common_shingles(docs: DataFrame, text_col: str) -> np.ndarray:
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in then_trimmed(batches):
             found, n = np.unique(np.concatenate([shingle_set(t) for t in batch["text"]]), return_counts=True)
             often = n >= 4
             yield pd.DataFrame({"shingle": found[often].view(np.int64), "n": n[often]})
@@ -94,7 +94,7 @@ def count_points(docs: DataFrame, common: np.ndarray, id_col: str, text_col: str
     common, ranks = common[order], order + 1
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in then_trimmed(batches):
             rows = []
             for row, text in zip(batch["id"], batch["text"]):
                 shingles = shingle_set(text, SHINGLE_WORDS)
@@ -160,7 +160,7 @@ def verified(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> D
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingles = lru_cache(maxsize=64)(shingle_set)  # rows arrive sorted by b
-        for batch in batches:
+        for batch in then_trimmed(batches):
             keep = []
             for x, y in zip(batch["text_a"], batch["text_b"]):
                 x, y = shingles(x), shingles(y)
@@ -238,7 +238,7 @@ def _bounded(pairs: DataFrame) -> DataFrame:
     """Pairs whose summed coordinate minima could reach the threshold."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in then_trimmed(batches):
             if len(batch):
                 p, q = (unpack_counts(batch[c]) for c in ("point_a", "point_b"))
                 keep = linked(np.minimum(p, q).sum(axis=1, dtype=np.int64), (batch["n_a"] + batch["n_b"]).to_numpy())
