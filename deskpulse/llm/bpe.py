@@ -19,8 +19,10 @@ import pandas as pd
 import regex
 from pyspark.sql import DataFrame
 
+from deskpulse.llm.scratch import then_trimmed
+
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
-REMEMBERED = 500_000  # results a worker keeps of each kind and generation; only speed depends on it
+REMEMBERED = 300_000  # results a task keeps of each generation; only speed depends on it
 VOCABULARY = "word_bpe_49k.json"
 
 
@@ -78,32 +80,30 @@ class Remembered(dict):
         self[key] = value
         return value
 
+    def forget(self) -> None:
+        self.older = {}
+        self.clear()
+
 
 def words_of(run: str) -> list[str]:
     """The words, digits and symbol runs in a run of non-space characters."""
     return [run] if run.isalpha() or run[:1] == " " else PIECES.findall(run)
 
 
-class Encoder:
-    """Encodes texts to ids and ids to text, as the vocabulary's own library does."""
+class WordEncoder:
+    """Cuts texts into runs and encodes their words; how a word is merged is left to subclasses."""
 
-    def __init__(self, path: str):
-        with open(path, encoding="utf-8") as file:
-            spec = json.load(file)
-        vocab = spec["model"]["vocab"]
-        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.tokens = {i: t for t, i in (vocab | self.special).items()}
-        self.merges = {(vocab[a], vocab[b]): (rank, vocab[a + b]) for rank, (a, b) in enumerate(spec["model"]["merges"])}
-        self.inner = [vocab[c] for c in byte_letters()]
-        self.final = [vocab[c + "</w>"] for c in byte_letters()]
-        self.cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
+    def __init__(self, special: dict[str, int]):
+        self.special = special
+        self.cut = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
+
+    def merged(self, word: str) -> list[int]:
+        """Ids of a lower-cased word."""
+        raise NotImplementedError
 
     def encode_word(self, word: str) -> list[int]:
         """Ids of a special token, which follows a space, or of a lower-cased word."""
-        if word[0] == " ":
-            return [self.special[word[1:]]]
-        data = word.encode()
-        return merge_symbols([*(self.inner[b] for b in data[:-1]), self.final[data[-1]]], self.merges)
+        return [self.special[word[1:]]] if word[0] == " " else self.merged(word)
 
     def runs(self, text: str) -> list[str]:
         """The composed, lower-cased text cut at white space; special tokens follow a space."""
@@ -118,6 +118,24 @@ class Encoder:
             runs += part.replace("\n", " ").split(" ")
         return runs
 
+
+class Encoder(WordEncoder):
+    """Encodes texts to ids and ids to text, as the vocabulary's own library does."""
+
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as file:
+            spec = json.load(file)
+        vocab = spec["model"]["vocab"]
+        super().__init__({t["content"]: t["id"] for t in spec["added_tokens"]})
+        self.tokens = {i: t for t, i in (vocab | self.special).items()}
+        self.merges = {(vocab[a], vocab[b]): (rank, vocab[a + b]) for rank, (a, b) in enumerate(spec["model"]["merges"])}
+        self.inner = [vocab[c] for c in byte_letters()]
+        self.final = [vocab[c + "</w>"] for c in byte_letters()]
+
+    def merged(self, word: str) -> list[int]:
+        data = word.encode()
+        return merge_symbols([*(self.inner[b] for b in data[:-1]), self.final[data[-1]]], self.merges)
+
     def encode(self, text: str) -> list[int]:
         return [i for run in self.runs(text) for word in words_of(run) for i in self.encode_word(word)]
 
@@ -129,7 +147,7 @@ class Encoder:
 class Renderings(Remembered):
     """``render(ids)`` of each word, and ``join`` of its words for a longer run of non-space characters."""
 
-    def __init__(self, encoder: Encoder, render: Callable, join: Callable, most: int = REMEMBERED):
+    def __init__(self, encoder: WordEncoder, render: Callable, join: Callable, most: int = REMEMBERED):
         def spell(run: str):
             words = words_of(run)
             return render(encoder.encode_word(run)) if words == [run] else join([self[word] for word in words])
@@ -167,7 +185,7 @@ def encode_documents(docs: DataFrame, path: str, id_col: str = "doc_id", text_co
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         spellings = _spellings(path)
-        for batch in batches:
+        for batch in then_trimmed(batches, spellings.forget):
             for at in range(0, len(batch), 256):
                 part = batch.iloc[at : at + 256]
                 ids, decoded = [], []

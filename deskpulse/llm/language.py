@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from deskpulse.llm.scratch import then_trimmed
+
 TRAINING_DOCUMENTS = 500  # per language, chosen by a hash of their id
 UNDETERMINED = "und"
 HAS_LETTER = r"\p{L}"
@@ -86,18 +88,19 @@ class ContextTrees:
             known, leave = _bits(n, triple >> 8, 1 << 16)
             self.short[:, k], self.escape[:, k] = short, leave
             self.saved[np.searchsorted(self.triples, triple) + 1, k] = known - leave[triple >> 8] - short[triple & 0xFFFF]
-        self._row: np.ndarray | None = None
-
-    def __getstate__(self) -> dict:
-        return self.__dict__ | {"_row": None}
+        # place of a triple in ``saved``: by its context if that was seen, then by its last byte
+        seen, context = np.unique(self.triples >> 8, return_inverse=True)
+        self.context = np.zeros(1 << 16, np.int32)
+        self.context[seen] = np.arange(1, len(seen) + 1)
+        self.place = np.zeros((len(seen) + 1, 256), np.int32)
+        self.place[context + 1, self.triples & 0xFF] = np.arange(1, len(self.triples) + 1)
 
     def code_lengths(self, text: str) -> np.ndarray:
         """Bits that the text takes under each language, from its third byte on."""
-        if self._row is None:  # built once in each worker: place of every triple in ``saved``
-            self._row = np.zeros(1 << 24, np.int32)
-            self._row[self.triples] = np.arange(1, len(self.triples) + 1)
         triple = _byte_triples(text)
-        parts = (self.escape[triple >> 8], self.short[triple & 0xFFFF], self.saved[self._row[triple]])
+        context = triple >> 8
+        place = self.place[self.context[context], triple & 0xFF]
+        parts = (self.escape[context], self.short[triple & 0xFFFF], self.saved[place])
         return sum(p.sum(axis=0, dtype=np.float64) for p in parts)
 
 
@@ -118,7 +121,10 @@ def identify_language(docs: DataFrame, trees: ContextTrees, text_col: str = "tex
     columns are kept; existing columns of these two names are replaced.
     """
 
-    def judge(texts: pd.Series) -> pd.DataFrame:
+    def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        yield from map(predictions, then_trimmed(batches))
+
+    def predictions(texts: pd.Series) -> pd.DataFrame:
         langs, scores = [], []
         for text in texts:
             if text is None or not trees.languages:
@@ -132,6 +138,7 @@ def identify_language(docs: DataFrame, trees: ContextTrees, text_col: str = "tex
         return pd.DataFrame({"lang_pred": langs, "score": scores})
 
     lettered = F.when(F.col(text_col).rlike(HAS_LETTER), F.col(text_col))
-    judged = F.pandas_udf(judge, "lang_pred string, score double")(lettered)
+    # as if nondeterministic, so that a filter on the result does not judge every text again
+    judged = F.pandas_udf(judge, "lang_pred string, score double").asNondeterministic()(lettered)
     found = docs.withColumn("score", judged)
     return found.withColumn("lang_pred", F.col("score.lang_pred")).withColumn("score", F.col("score.score"))

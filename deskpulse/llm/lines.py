@@ -107,14 +107,15 @@ def _all_within_one_word(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([within_one_word(x, y) for x, y in zip(a, b)], dtype=bool)
 
 
-def _without_lines(text: pd.Series, lines: pd.Series) -> pd.Series:
+def _without_lines(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
     def rest(text, lines):
-        if text is None or lines is None or not len(lines):
-            return text
+        if text is None:
+            return None
         gone = set(lines)
         return "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone)
 
-    return pd.Series([rest(*x) for x in zip(text, lines)], dtype=object)
+    for text, lines in then_trimmed(batches):
+        yield pd.Series([rest(*x) for x in zip(text, lines)], dtype=object)
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -128,7 +129,8 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     as they are. Rows with the same id are taken for copies of one document.
     """
     near_equal = F.pandas_udf(_all_within_one_word, "boolean")
-    without_lines = F.pandas_udf(_without_lines, "string")
+    # as if nondeterministic, so that a filter on the result does not cut every text again
+    without_lines = F.pandas_udf(_without_lines, "string").asNondeterministic()
     scratch = Scratch(docs.sparkSession, "lines")
     lines = scratch.save(line_keys(docs, id_col, text_col), "lines")
     place = F.struct("id", "line")
@@ -158,7 +160,9 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     gone = scratch.save(repeats.unionByName(near).groupBy("id").agg(F.collect_set("line").alias("_gone")), "gone")
     scratch.drop("lines", "distinct", "chosen", "variants")
     gone = _sent_if_small(gone.withColumnRenamed("id", "_gone_id"), gone.agg(F.sum(F.size("_gone"))).first()[0] or 0)
+    hit = F.col("_gone").isNotNull()
+    rest = without_lines(F.when(hit, F.col(text_col)), F.col("_gone"))  # other texts stay out of Python
     return (docs.join(gone, docs[id_col] == gone["_gone_id"], "left")
-            .withColumn(text_col, without_lines(F.col(text_col), F.col("_gone")))
+            .withColumn(text_col, F.when(hit, rest).otherwise(F.col(text_col)))
             .withColumn(removed_col, F.coalesce(F.array_size("_gone"), F.lit(0)).cast("long"))
             .drop("_gone", "_gone_id"))

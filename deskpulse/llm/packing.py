@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from deskpulse.llm.bpe import Encoder, Renderings, byte_letters
+from deskpulse.llm.bpe import Renderings, WordEncoder, byte_letters
 from deskpulse.llm.scratch import then_trimmed
 
 SEQUENCE_TOKENS = 2048
@@ -72,17 +72,16 @@ def cut_lengths(tokens: int, capacity: int, filler: bool) -> list[int]:
     return [capacity] * full + tail
 
 
-class LibraryEncoder(Encoder):
-    """The same ids with the words merged by the vocabulary's own library."""
+class LibraryEncoder(WordEncoder):
+    """Words merged by the vocabulary's own library."""
 
     def __init__(self, path: str):
-        super().__init__(path)
-        self.model = Tokenizer.from_file(path).model
+        library = Tokenizer.from_file(path)
+        super().__init__({token.content: i for i, token in library.get_added_tokens_decoder().items()})
+        self.model = library.model
         self.letters = dict(enumerate(byte_letters()))
 
-    def encode_word(self, word: str) -> list[int]:
-        if word[0] == " ":
-            return super().encode_word(word)
+    def merged(self, word: str) -> list[int]:
         letters = word if word.isascii() and word.isprintable() else word.encode().decode("latin-1").translate(self.letters)
         return [token.id for token in self.model.tokenize(letters)]
 
@@ -102,7 +101,7 @@ def tokenised_pieces(docs: DataFrame, path: str, capacity: int = SEQUENCE_TOKENS
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids_of, end = _id_bytes(path), array("I", [END_ID]).tobytes()
-        for batch in then_trimmed(batches):
+        for batch in then_trimmed(batches, ids_of.forget):
             rows = []
             for doc, text, filler in zip(batch["id"], batch["text"], batch["filler"]):
                 data = memoryview(b"".join(ids_of.of(text or "")) + end)

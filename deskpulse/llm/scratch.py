@@ -3,21 +3,22 @@
 from __future__ import annotations
 
 import ctypes
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from deskpulse.session import new_work_dir
 
 
-def then_trimmed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pass the batches of a task on, then give freed memory back to the system.
+def then_trimmed(batches: Iterator, forget: Callable[[], None] | None = None) -> Iterator:
+    """Pass the batches of a task on, then ``forget`` and give freed memory back to the system.
 
     Workers outlive their tasks, and what they keep counts against the executor.
     """
     yield from batches
+    if forget:
+        forget()
     pa.default_memory_pool().release_unused()
     if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only some C libraries have it
         trim(0)
