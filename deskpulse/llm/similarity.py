@@ -21,7 +21,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.llm.scratch import Scratch, then_trimmed
@@ -38,7 +38,7 @@ BROADCAST_PAIRS = 500_000  # ids of at most so many pairs are sent to all tasks,
 _COMMON, _SIZES = 9, 4
 
 
-def linked(common: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def linked(common: np.ndarray | Column, sizes: np.ndarray | Column) -> np.ndarray | Column:
     """Whether ``common`` shingles reach the threshold for two sets of ``sizes`` in total."""
     return _COMMON * common >= _SIZES * sizes
 
@@ -188,21 +188,19 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     # Texts with equal sets are one node, named by their smallest id.
     nodes = scratch.save(sized.groupBy("set_id").agg(
-        F.min("id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("point").alias("point")), "nodes")
-    keys = sized.select("set_id", F.explode("prefix").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low <> high")
-    members = keys.join(shared.select("key"), "key").distinct()
-    members = scratch.save(members.join(nodes.select("set_id", "node"), "set_id").select("key", "node"), "members")
+        F.min("id").alias("node"), *[F.first(c).alias(c) for c in ("n_shingles", "point", "prefix")]), "nodes")
+    keys = nodes.select("node", "n_shingles", F.explode("prefix").alias("key"))
     # Leaves with the same members are searched once.
-    leaves = (members.groupBy("key").agg(F.count("*").alias("rows"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("who"))
+    leaves = (keys.groupBy("key").agg(F.count("*").alias("rows"), F.bit_xor(F.xxhash64("node")).alias("who")).where("rows > 1")
               .groupBy("rows", "who").agg(F.min("key").alias("key")).select("key", "rows"))
-    members = scratch.save(members.join(leaves, "key"), "leaf_members")
+    members = scratch.save(keys.join(leaves, "key"), "members")
 
     # First the most connected member of each leaf with all others ...
     degree = members.groupBy("node").agg(F.count("*").alias("degree"))
-    centre = members.join(degree, "node").groupBy("key").agg(F.max_by("node", F.struct("degree", "node")).alias("centre"))
-    stars = (members.join(centre, "key").where(F.col("node") != F.col("centre"))
-             .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct())
+    centre = members.join(degree, "node").groupBy("key").agg(F.max(F.struct("degree", "node", "n_shingles")).alias("centre"))
+    own, other = F.col("n_shingles"), F.col("centre.n_shingles")
+    stars = (members.join(centre, "key").where((F.col("node") != F.col("centre.node")) & linked(F.least(own, other), own + other))
+             .select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct())
     sides = [nodes.select(F.col("node").alias(s), F.col("n_shingles").alias(f"n_{s}"), F.col("point").alias(f"point_{s}")) for s in "ab"]
     stars = scratch.save(_bounded(stars.join(sides[0], "a").join(sides[1], "b")), "stars")
     links = scratch.save(verified(stars, docs, id_col, text_col), "star_links")
@@ -212,10 +210,11 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     labelled = members.join(roots, "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
     blocks = F.ceil(F.col("rows") / LEAF_ROWS).cast("int")
-    open_leaves = scratch.save(labelled.join(split.select("key"), "key").join(nodes.drop("set_id"), "node")
+    open_leaves = scratch.save(labelled.join(split.select("key"), "key").join(nodes.select("node", "point"), "node")
                    .withColumn("block", F.pmod(F.xxhash64("node"), blocks).cast("int"))
                    .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-                   .withColumn("first", F.least("block", "other")).withColumn("last", F.greatest("block", "other")), "open_leaves")
+                   .withColumn("first", F.least("block", "other")).withColumn("last", F.greatest("block", "other"))
+                   .drop("rows", "other"), "open_leaves")
     kind = docs.schema[id_col].dataType.simpleString()
     bundles = max(1, open_leaves.select("key").count() // BUNDLE_ROWS)
     bundle = F.pmod(F.xxhash64("key", "first", "last"), F.lit(bundles))
