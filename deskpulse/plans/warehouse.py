@@ -265,7 +265,7 @@ def load_quality_gate(spark: SparkSession, folder: str, target: str | None = Non
     raw = read_raw(spark, folder).as_dict()
     store = TableStore(spark, f"{root}/quarantine")
     build_id = store.new_build_id()
-    store.write_table(build_id, "checks", audits.quality_checks(raw).coalesce(1))
+    store.write_table(build_id, "checks", audits.quality_checks(raw).repartition(1))
     for table, rows in audits.quarantine_rows(raw).items():
         store.write_table(build_id, table, rows)
     store.publish("quarantine", build_id, ["checks", *audits.AUDITED_TABLES])

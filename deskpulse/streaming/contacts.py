@@ -21,6 +21,9 @@ from deskpulse.operators.staging import stage_contacts
 from deskpulse.sources.schemas import RAW_SCHEMAS
 from deskpulse.sources.tablestore import TableStore
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def read_landing(spark: SparkSession, landing: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the Parquet files landing in a folder, under the table's declared schema."""
@@ -87,7 +90,7 @@ def daily_channel_kpis_stream(spark: SparkSession, landing: str, store_root: str
     store = TableStore(spark, store_root)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        store.write_set("daily_kpis", {"daily_channel_kpis": with_average(batch).coalesce(1)})
+        store.write_set("daily_kpis", {"daily_channel_kpis": with_average(batch).repartition(1)})
 
     return run_available(
         totals.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
@@ -116,14 +119,18 @@ def survey_stream_match(spark: SparkSession, contact_landing: str, survey_landin
                         checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Match surveys to contacts as both land, in either order, appending matched pairs.
 
-    A stream-stream inner join keeps unmatched rows of each side in state until
-    their partner lands. With no time bound between a contact and its survey the
-    state grows with the unmatched rows; run it with the RocksDB state store so
-    that state lives on local disk rather than in executor memory.
+    With no time bound between a contact and its survey, the stream-stream join keeps
+    the rows of both sides, matched ones too, for partners still to land. That state is
+    held in RocksDB, on the executors' disks rather than in their memory.
     """
     contacts = read_landing(spark, contact_landing, "contact_log", max_files_per_trigger)
     surveys = read_landing(spark, survey_landing, "survey_responses", max_files_per_trigger)
-    return run_available(
-        matched_scores(contacts, surveys).writeStream.format("parquet").outputMode("append")
-        .option("path", output).option("checkpointLocation", checkpoint)
-    )
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return run_available(
+            matched_scores(contacts, surveys).writeStream.format("parquet").outputMode("append")
+            .option("path", output).option("checkpointLocation", checkpoint)
+        )
+    finally:
+        spark.conf.set(STATE_STORE, before)
