@@ -9,6 +9,9 @@ of any size stay linear. Hits are verified on the words.
 Most lines have no near line at all. One edit leaves the first or the second half
 of a line untouched, so only lines that share a half with a different line emit
 variants.
+
+Short lines, such as headings, differ in one word and still say different things, so
+an edit counts only where enough of the line stays equal. Exact copies go at any length.
 """
 
 from __future__ import annotations
@@ -23,48 +26,53 @@ from pyspark.sql import functions as F
 from deskpulse.llm.scratch import Scratch, then_trimmed
 from deskpulse.llm.words import LOWER, deletion_hashes, sequence_hashes, word_bounds, stretch_hashes
 
-LEAST_WORDS = 5  # shorter lines, such as headings and list marks, may repeat
+LEAST_WORDS = 5  # of both lines, for an edit to count ...
+LEAST_CHARACTERS = 20  # ... or of the words that stay equal, for long words and scripts without spaces
 BROADCAST_LINES = 1_000_000  # at most 20 MB of line numbers; longer lists are joined, which moves the texts
 
 
-def _hashed(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes of a text, A-Z lower-cased, and each line's first word and end."""
+def _hashed(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Word hashes of a text, A-Z lower-cased, each line's first word and end, and the
+    characters before each word and in all, white space left out."""
     data = LOWER[np.frombuffer(text.encode(), np.uint8)]
     starts, ends = word_bounds(data)
     breaks = np.searchsorted(starts, np.flatnonzero(data == 10))
-    return stretch_hashes(data, starts, ends), np.append(0, breaks), np.append(breaks, len(starts))
+    begun = np.append(0, np.cumsum((data & 0xC0) != 0x80))  # characters, by their first bytes
+    characters = np.append(0, np.cumsum(begun[ends] - begun[starts]))
+    return stretch_hashes(data, starts, ends), np.append(0, breaks), np.append(breaks, len(starts)), characters
 
 
 def line_keys(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(id, line, whole, halves) of every line with enough words.
+    """(id, line, whole, halves) of every line with a word.
 
     ``halves`` hashes the first and last half of the words, rounded down and up, so that
-    lines of n and n + 1 words can meet.
+    lines of n and n + 1 words can meet. It is null for lines too short for an edit.
     """
 
     def keys(text: str) -> tuple[np.ndarray, ...]:
-        hashes, first, last = _hashed(text)
-        line = np.flatnonzero(last - first >= LEAST_WORDS)
+        hashes, first, last, characters = _hashed(text)
+        line = np.flatnonzero(last > first)
         first, last = first[line], last[line]
-        found = [line, sequence_hashes(hashes, first, last)]
-        for half in ((last - first) // 2, (last - first + 1) // 2):
-            found += [sequence_hashes(hashes, first, first + half), ~sequence_hashes(hashes, last - half, last)]
-        return tuple(x.view(np.int64) for x in found)
+        long = (last - first >= LEAST_WORDS) | (characters[last] - characters[first] >= LEAST_CHARACTERS)
+        found = [line, long, sequence_hashes(hashes, first, last).view(np.int64)]
+        for half in (np.maximum((last - first) // 2, 1), (last - first + 1) // 2):
+            found += [sequence_hashes(hashes, first, first + half).view(np.int64), ~sequence_hashes(hashes, last - half, last).view(np.int64)]
+        return tuple(found)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in then_trimmed(batches):
             for at in range(0, len(batch), 500):
                 rows = batch.iloc[at : at + 500]
                 found = [keys(text) for text in rows["text"]]
-                line, whole, *halves = (np.concatenate(x) for x in zip(*found))
+                line, long, whole, *halves = (np.concatenate(x) for x in zip(*found))
                 yield pd.DataFrame({"id": np.repeat(rows["id"].to_numpy(), [len(x[0]) for x in found]), "line": line,
-                                    "whole": whole, **{f"half_{k}": x for k, x in enumerate(halves)}})
+                                    "long": long, "whole": whole, **{f"half_{k}": x for k, x in enumerate(halves)}})
 
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).dropna()
     halves = [f"half_{k}" for k in range(4)]
-    found = rows.mapInPandas(run, f"id {kind}, line int, whole long, " + ", ".join(f"{h} long" for h in halves))
-    return found.select("id", "line", "whole", F.array(*halves).alias("halves"))
+    found = rows.mapInPandas(run, f"id {kind}, line int, long boolean, whole long, " + ", ".join(f"{h} long" for h in halves))
+    return found.select("id", "line", "whole", F.when(F.col("long"), F.array(*halves)).alias("halves"))
 
 
 def _sent_if_small(lists: DataFrame, lines: int) -> DataFrame:
@@ -73,25 +81,32 @@ def _sent_if_small(lists: DataFrame, lines: int) -> DataFrame:
 
 
 def line_variants(docs: DataFrame, chosen: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(id, line, text, variants): the chosen lines, with the hash of the line itself and
-    then of the line without its first, second, ... word."""
+    """(id, line, text, slots, variants): the chosen lines, with the hash of the line itself at
+    slot 0 and of the line without its first, second, ... word at slots 1, 2, ...
+
+    Variants that leave too little for an edit to count are left out.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in then_trimmed(batches):
             rows = []
             for row, text, lines in zip(batch["id"], batch["text"], batch["lines"]):
-                hashes, first, last = _hashed(text)
+                hashes, first, last, characters = _hashed(text)
                 texts = text.split("\n")
                 for line in lines:
                     words = hashes[first[line] : last[line]]
                     whole = sequence_hashes(words, np.array([0]), np.array([len(words)]))
-                    rows.append((row, line, texts[line], np.append(whole, deletion_hashes(words)).view(np.int64)))
-            yield pd.DataFrame(rows, columns=["id", "line", "text", "variants"])
+                    variants = np.append(whole, deletion_hashes(words)).view(np.int64)
+                    sizes = np.append(0, np.diff(characters[first[line] : last[line] + 1]))  # the whole line loses nothing
+                    left = characters[last[line]] - characters[first[line]] - sizes
+                    slots = np.flatnonzero((len(words) >= LEAST_WORDS) | (left >= LEAST_CHARACTERS))
+                    rows.append((row, line, texts[line], slots, variants[slots]))
+            yield pd.DataFrame(rows, columns=["id", "line", "text", "slots", "variants"])
 
     lines = _sent_if_small(chosen.groupBy("id").agg(F.collect_set("line").alias("lines")), chosen.count())
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).dropna().join(lines, "id")
-    return rows.select("id", "text", "lines").mapInPandas(run, f"id {kind}, line int, text string, variants array<long>")
+    return rows.select("id", "text", "lines").mapInPandas(run, f"id {kind}, line int, text string, slots array<int>, variants array<long>")
 
 
 def within_one_word(a: str, b: str) -> bool:
@@ -120,11 +135,12 @@ def _without_lines(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[p
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           removed_col: str = "n_removed_lines") -> DataFrame:
-    """Drop every line that is within one word of an earlier one, and count them.
+    """Drop every line that equals an earlier one or is within one word of it, and count them.
 
     Earlier means a smaller id, or the same document further up; upper and lower case
-    of A-Z and the white space between words do not count. Lines of fewer than
-    LEAST_WORDS words always stay. All rows and columns are kept, an existing
+    of A-Z and the white space between words do not count. A line that differs in a word
+    goes only if both lines have LEAST_WORDS words or the words they share have
+    LEAST_CHARACTERS characters. Lines without a word stay. All rows and columns are kept, an existing
     ``removed_col`` is replaced, and null texts stay null. Rows with a null id are left
     as they are. Rows with the same id are taken for copies of one document.
     """
@@ -142,7 +158,8 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     chosen = scratch.save(distinct.join(chosen, "whole").select("first.*"), "chosen")
     variants = scratch.save(line_variants(docs, chosen, id_col, text_col), "variants")
 
-    each = variants.select(place.alias("place"), F.posexplode("variants").alias("slot", "variant"))
+    each = (variants.select(place.alias("place"), F.explode(F.arrays_zip("slots", "variants")).alias("each"))
+            .select("place", F.col("each.slots").alias("slot"), F.col("each.variants").alias("variant")))
     by_slot = each.groupBy("variant", "slot").agg(F.min("place").alias("slot_first"), F.max("place").alias("slot_last"))
     by_variant = by_slot.groupBy("variant").agg(
         F.min("slot_first").alias("any_first"), F.max("slot_last").alias("any_last"),

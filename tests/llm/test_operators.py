@@ -65,10 +65,18 @@ def test_similar_components(spark, texts):
 def test_near_lines_go(spark):
     rows = ["a b c d e f\nshort one", "a b c X e f\nshort one", "b c d e f\nnew line of six whole words", None, "", "A  b c d e f\nX Y c d e f"]
     got = {r["doc_id"]: (r["text"], r["n_removed_lines"]) for r in lines.remove_repeated_lines(documents(spark, rows)).collect()}
-    assert got == {0: (rows[0], 0), 1: ("short one", 1), 2: ("new line of six whole words", 1), 3: (None, 0), 4: ("", 0), 5: ("X Y c d e f", 1)}
+    assert got == {0: (rows[0], 0), 1: ("", 2), 2: ("new line of six whole words", 1), 3: (None, 0), 4: ("", 0), 5: ("X Y c d e f", 1)}
     assert lines.remove_repeated_lines(documents(spark, [])).count() == 0
 
 
+def test_short_and_unspaced_lines(spark):
+    long = "这家商店每天早上九点开门晚上十点关门周末也照常营业"
+    rows = ["Contents\nChapter 1\n" + long + "\n\n", "contents\nChapter 2\n" + long + "\n\n", long[::-1] + "\n" + long + " 欢迎",
+            "Donaudampfschifffahrtsgesellschaft Kapitän", "Donaudampfschifffahrtsgesellschaft Matrose", "Kapitän Rindfleischetikettierungsgesetz"]
+    got = {r["doc_id"]: (r["text"], r["n_removed_lines"]) for r in lines.remove_repeated_lines(documents(spark, rows)).collect()}
+    assert got == {0: (rows[0], 0), 1: ("Chapter 2\n\n", 2), 2: (long[::-1], 1), 3: (rows[3], 0), 4: ("", 1), 5: (rows[5], 0)}
+
+
 def test_fingerprint_sums(spark):
     row = documents(spark, ["first paragraph\nsecond one\n"]).select(
         fingerprints.fingerprint(F.col("text")).alias("a"),
