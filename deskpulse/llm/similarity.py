@@ -12,6 +12,9 @@ that have one such shingle. With common shingles last in that order, leaves stay
 small. In each leaf all texts are first compared with its most connected one,
 which joins groups of near copies in a number of steps linear in their size; the
 tree then searches only pairs that are still in different components.
+
+All links lie inside components. To count them, the tree searches every component
+once more, in pairs of blocks if it is large, and only counts per text leave a task.
 """
 
 from __future__ import annotations
@@ -33,6 +36,7 @@ GROUPS = 512
 FAN_OUT = 16
 LEAF_ROWS = 20_000  # a larger leaf is searched in pairs of blocks of about this size
 BUNDLE_ROWS = 5_000  # small leaves are searched together, about so many rows at a time
+COUNT_ROWS = 2_000  # a larger component is counted in pairs of blocks of about this size
 BROADCAST_PAIRS = 500_000  # ids of at most so many pairs are sent to all tasks, of more they are joined
 # Shares 4/5 of the union: 100 * common >= 80 * (a + b - common), so 9 * common >= 4 * (a + b)
 _COMMON, _SIZES = 9, 4
@@ -151,6 +155,73 @@ def _leaf_pairs(bundle: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["a", "b"]).drop_duplicates()
 
 
+def shingle_bits(sets: list[np.ndarray]) -> np.ndarray:
+    """A row of bits for each set, one for each shingle that stands in two sets or more."""
+    flat = np.concatenate(sets)
+    _, column, n = np.unique(flat, return_inverse=True, return_counts=True)
+    shared = n > 1
+    column = np.where(shared[column], (np.cumsum(shared) - 1)[column], -1)
+    bits = np.zeros((len(sets), int(shared.sum()) // 64 + 1), np.uint64)
+    ends = np.cumsum([len(x) for x in sets])
+    for row, start, end in zip(bits, np.append(0, ends), ends):
+        own = column[start:end][column[start:end] >= 0]
+        np.bitwise_or.at(row, own >> 6, np.uint64(1) << (own & 63).astype(np.uint64))
+    return bits
+
+
+def _link_counts(bundle: pd.DataFrame) -> pd.DataFrame:
+    """Links of each text within its component, or between two of the component's blocks."""
+    bundle = bundle.drop_duplicates(["first", "last", "node"]).sort_values(["component", "first", "last"], ignore_index=True)
+    part = bundle[["component", "first", "last"]].to_numpy()
+    cuts = np.flatnonzero(np.append(True, (part[1:] != part[:-1]).any(axis=1)))
+    n_links = np.zeros(len(bundle), np.int64)
+    for start, end in zip(cuts, np.append(cuts[1:], len(bundle))):
+        first, last = part[start, 1:]
+        sets = [x.view(np.uint64) for x in bundle["shingles"].iloc[start:end]]
+        sizes, block = np.array([len(x) for x in sets]), bundle["block"].to_numpy()[start:end]
+        points = np.stack([np.bincount((x % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS) for x in sets])
+        points = points.astype(np.uint8 if points.max() < 256 else np.uint32)
+        bits, inside = shingle_bits(sets), np.flatnonzero(block == last)
+        tree = CountTree(points[inside], sizes[inside])
+        for i in np.flatnonzero(block == first):
+            near = inside[tree.search(points[i], sizes[i])]
+            near = near[(near > i) | (first != last)]
+            common = np.bitwise_count(bits[near] & bits[i]).sum(axis=1, dtype=np.int64)
+            near = near[linked(common, sizes[near] + sizes[i])]
+            n_links[start + near] += 1
+            n_links[start + i] += len(near)
+    return pd.DataFrame({"node": bundle["node"], "n_links": n_links})
+
+
+def count_links(docs: DataFrame, roots: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(node, n_links) of every text in a component of several; ``roots`` is as from component_roots.
+
+    A component of n texts takes up to n * n / 2 comparisons, and its shingles are sent
+    once for each COUNT_ROWS texts in it.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in then_trimmed(batches):
+            yield pd.DataFrame({"node": batch["id"], "shingles": [shingle_set(t).view(np.int64) for t in batch["text"]]})
+
+    sizes = roots.groupBy("component").agg((F.count("*") + 1).alias("rows"))
+    members = roots.unionByName(sizes.select(F.col("component").alias("node"), "component")).join(sizes, "component")
+    blocks = F.ceil(F.col("rows") / COUNT_ROWS).cast("int")
+    ids = members.select(F.col("node").alias("id"))
+    if ids.count() <= BROADCAST_PAIRS:
+        ids = F.broadcast(ids)
+    kind = docs.schema[id_col].dataType.simpleString()
+    texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).join(ids, "id", "left_semi")
+    dealt = (members.withColumn("block", F.pmod(F.xxhash64("node"), blocks).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+             .withColumn("first", F.least("block", "other")).withColumn("last", F.greatest("block", "other")))
+    bundles = max(1, dealt.count() // COUNT_ROWS)
+    dealt = dealt.withColumn("bundle", F.pmod(F.xxhash64("component", "first", "last"), F.lit(bundles))).drop("rows", "other")
+    return (texts.mapInPandas(run, f"node {kind}, shingles array<long>").join(dealt, "node")
+            .groupBy("bundle").applyInPandas(_link_counts, f"node {kind}, n_links long")
+            .groupBy("node").agg(F.sum("n_links").alias("n_links")))
+
+
 def verified(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The (a, b) pairs of ids whose whole texts reach the threshold. ``pairs`` is a written table."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
@@ -177,9 +248,8 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """Join texts that share 80 % of their shingles, and follow the links.
 
     Returns id_col, n_shingles, component_id (smallest id reachable, itself included)
-    and n_links, the links found for the text's set of shingles. Not every link inside
-    a component is looked for once it is connected. Texts without words have no
-    shingles and no links. Repeated rows come out each; ids must be unique to a text.
+    and n_links, the number of other sets of shingles that the text's set links to.
+    Texts without words have no shingles and no links. Repeated rows come out each; ids must be unique to a text.
     """
     spark = docs.sparkSession
     scratch = Scratch(spark, "similarity")
@@ -223,7 +293,8 @@ def similar_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     links = links.unionByName(rest)
     roots = component_roots(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
-    n_links = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
+    roots = scratch.save(roots, "roots")
+    n_links = scratch.save(count_links(docs, roots, id_col, text_col), "n_links")
     found = nodes.select("set_id", "node").join(roots, "node", "left").join(n_links, "node", "left")
     out = points.select("id", "n_shingles", "set_id").join(found, "set_id", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "node", "id").alias("component_id"),

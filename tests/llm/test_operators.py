@@ -62,6 +62,16 @@ def test_similar_components(spark, texts):
     assert similarity.similar_components(documents(spark, [])).count() == 0
 
 
+def test_every_link_counts(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "COUNT_ROWS", 7)  # several blocks
+    words = [f"w{i}" for i in range(60)]
+    rows = [" ".join(words[:i] + ["new"] + words[i + 1 :]) for i in range(0, 60, 2)] + [" ".join(words), " ".join(words), "x y z"]
+    sets = [shingles(t) for t in rows]
+    links = lambda a: sum(100 * len(a & b) >= 80 * len(a | b) for b in {frozenset(s) for s in sets} - {frozenset(a)})
+    got = {r["doc_id"]: r["n_links"] for r in similarity.similar_components(documents(spark, rows)).collect()}
+    assert got == {i: links(s) for i, s in enumerate(sets)} and max(got.values()) == 30
+
+
 def test_near_lines_go(spark):
     rows = ["a b c d e f\nshort one", "a b c X e f\nshort one", "b c d e f\nnew line of six whole words", None, "", "A  b c d e f\nX Y c d e f"]
     got = {r["doc_id"]: (r["text"], r["n_removed_lines"]) for r in lines.remove_repeated_lines(documents(spark, rows)).collect()}
