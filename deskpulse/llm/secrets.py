@@ -1,7 +1,7 @@
 """Find secrets in texts: known shapes first, then strings too random to be words.
 
 Every step is a built-in Spark expression. A string of one character class
-(hexadecimal digits, or letters and digits) is scanned with a sliding window whose
+(hexadecimal digits, base64, or base64 with - and _ as in addresses) is scanned with a sliding window whose
 Shannon entropy is updated from the counts of the leaving and the entering
 character. Runs of high-entropy windows become spans unless the string is on the
 allow list.
@@ -23,10 +23,12 @@ KNOWN_SHAPES = {
 }
 WINDOW = 20
 _LONE = r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]*+[0-9])(?=[0-9+/]*+[A-Za-z])"
-#: pattern of a whole string with a digit and a letter, least entropy of a window in bits a character
+_URL_SAFE = r"(?<![A-Za-z0-9_-])(?=[A-Za-z0-9]*+[_-])(?=[A-Za-z_-]*+[0-9])(?=[a-z0-9_-]*+[A-Z])(?=[A-Z0-9_-]*+[a-z])"
+#: pattern of a whole string with a digit and a letter (with - or _, of both cases, as page names rarely have), least entropy of a window in bits a character
 CHARACTER_CLASSES = (
     (_LONE + r"[0-9a-fA-F]{20,}+(?![A-Za-z0-9+/])", 3.0),
     (_LONE + r"(?![0-9a-fA-F]++(?![A-Za-z0-9+/]))[A-Za-z0-9+/]{20,}+", 3.7),
+    (_URL_SAFE + r"[A-Za-z0-9_-]{20,}+", 3.8),
 )
 ALLOWED = r"(?i)example|sample|placeholder|dummy|(.)\1{5}|0123456|abcdefg"
 MASK = "[secret]"
@@ -99,6 +101,18 @@ def _random_run(least_bits: float):
     return locate
 
 
+def _merged(spans: Column) -> Column:
+    """Overlapping spans of one kind as one, as when a string and a part of it are both random."""
+
+    def step(done: Column, s: Column) -> Column:
+        last = F.try_element_at(done, F.lit(-1))
+        both = F.struct(last["start"].alias("start"), s["kind"].alias("kind"), F.greatest(last["end"], s["end"]).alias("end"))
+        return F.when(s["start"] < last["end"], F.concat(F.slice(done, F.lit(1), F.size(done) - 1), F.array(both))).otherwise(
+            F.concat(done, F.array(s)))
+
+    return F.when(F.size(spans) < 2, spans).otherwise(F.aggregate(F.array_sort(spans), F.array().cast(_NO_SPANS), step))
+
+
 def find_secrets(docs: DataFrame, text_col: str = "text", spans_col: str = "spans") -> DataFrame:
     """Add ``spans_col``: (start, kind, end) of every secret, in that order.
 
@@ -114,7 +128,7 @@ def find_secrets(docs: DataFrame, text_col: str = "text", spans_col: str = "span
     found = docs.withColumn(spans_col, F.struct(known.alias("known"), random.alias("random")))
     apart = F.filter(F.col(spans_col)["random"], lambda r: ~F.exists(
         F.col(spans_col)["known"], lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"])))
-    return found.withColumn(spans_col, F.array_sort(F.concat(F.col(spans_col)["known"], apart)))
+    return found.withColumn(spans_col, F.array_sort(F.concat(F.col(spans_col)["known"], _merged(apart))))
 
 
 def spell_spans(spans: Column) -> Column:

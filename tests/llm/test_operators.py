@@ -117,6 +117,13 @@ def test_secrets(spark):
                                        ("entropy:4:29", "key [secret] end", "s"), ("", None, "s"), ("", "", "s"), ("", rows[5], "s")]
 
 
+def test_url_safe_tokens(spark):
+    # invented credentials
+    rows = ["x 9fK2mQ8x-Z4vB7nL1_pR6tW3yD5 y", "x Ab3-9fK2mQ8xZ4vB7nL1pR6tW3yD5_q7 y", "how-to-install-python-3-on-windows-10"]
+    found = secrets.find_secrets(documents(spark, rows)).orderBy("doc_id")
+    assert [r[0] for r in found.select(secrets.masked(F.col("text"), F.col("spans"))).collect()] == ["x [secret] y", "x [secret] y", rows[2]]
+
+
 def test_languages(spark):
     rows = [(i, t, l) for i, (t, l) in enumerate([("the cat and the dog", "en"), ("der Hund und die Katze", "de"), (None, "en"), ("123 !", None)] * 3)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
