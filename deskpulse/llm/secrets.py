@@ -3,8 +3,8 @@
 Every step is a built-in Spark expression. A string of one character class
 (hexadecimal digits, base64, or base64 with - and _ as in addresses) is scanned with a sliding window whose
 Shannon entropy is updated from the counts of the leaving and the entering
-character. Runs of high-entropy windows become spans unless the string is on the
-allow list.
+character. Runs of high-entropy windows become spans unless each of them overlaps
+something on the allow list.
 """
 
 from __future__ import annotations
@@ -71,11 +71,13 @@ def _random_run(least_bits: float):
 
     With c the count of each character in a window of w, the entropy is
     log2(w) - sum(c log2 c) / w. Moving on by one character changes two counts.
+    An allowed part clears only a string that is not random enough beside it: a long
+    key may hold six equal characters by chance, and then counts in full.
     """
     most = WINDOW * (math.log2(WINDOW) - least_bits) + 1e-9
     weight = lambda c: F.when(c > 0, c * F.log2(c.cast("double"))).otherwise(0.0)
 
-    def locate(match: Column, _: Column) -> Column:
+    def run(match: Column) -> Column:
         count = lambda window, c: F.lit(WINDOW) - F.length(F.replace(window, c, F.lit("")))
         first = F.substring(match, 1, WINDOW)
         begin = F.aggregate(F.sequence(F.lit(1), F.lit(WINDOW)), F.lit(0.0),
@@ -93,10 +95,14 @@ def _random_run(least_bits: float):
                             F.when(high, i).otherwise(state["last"]).alias("last"))
 
         nothing = F.lit(None).cast("int")
-        run = F.aggregate(F.sequence(F.lit(WINDOW), F.length(match)),
-                          F.struct(begin.alias("total"), nothing.alias("first"), nothing.alias("last")), step,
-                          lambda state: F.when(state["first"].isNotNull(), F.struct(state["first"].alias("first"), state["last"].alias("last"))))
-        return F.when(match.isNotNull() & ~match.rlike(ALLOWED), run)
+        return F.aggregate(F.sequence(F.lit(WINDOW), F.length(match)),
+                           F.struct(begin.alias("total"), nothing.alias("first"), nothing.alias("last")), step,
+                           lambda state: F.when(state["first"].isNotNull(), F.struct(state["first"].alias("first"), state["last"].alias("last"))))
+
+    def locate(match: Column, _: Column) -> Column:
+        beside = F.exists(F.split(match, ALLOWED), lambda part: F.when(F.length(part) >= WINDOW, run(part)).isNotNull())
+        whole = F.struct(F.lit(0).alias("first"), F.length(match).alias("last"))
+        return F.when(match.isNotNull(), F.when(~match.rlike(ALLOWED), run(match)).when(beside, whole))
 
     return locate
 

@@ -124,6 +124,13 @@ def test_url_safe_tokens(spark):
     assert [r[0] for r in found.select(secrets.masked(F.col("text"), F.col("spans"))).collect()] == ["x [secret] y", "x [secret] y", rows[2]]
 
 
+def test_allowed_parts_do_not_clear_a_key(spark):
+    # invented credentials
+    rows = ["x 9fK2mQ8xZ4vB7nL1pR6tW3yD5AAAAAAAAAB7uJ y", "x exampleKey9fK2mQ8x7Z y"]
+    found = secrets.find_secrets(documents(spark, rows)).orderBy("doc_id")
+    assert [r[0] for r in found.select(secrets.masked(F.col("text"), F.col("spans"))).collect()] == ["x [secret] y", rows[1]]
+
+
 def test_languages(spark):
     rows = [(i, t, l) for i, (t, l) in enumerate([("the cat and the dog", "en"), ("der Hund und die Katze", "de"), (None, "en"), ("123 !", None)] * 3)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
