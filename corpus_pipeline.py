@@ -17,8 +17,14 @@ LEAST_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language; label those that had no label."""
-    judged = language.identify_language(docs, language.train(docs))
+    """Drop documents without a recognisable language; label those that had no label.
+
+    If no document has a label, there is nothing to learn from: all with a letter stay, unlabelled.
+    """
+    trees = language.train(docs)
+    if not trees.languages:
+        return docs.where(F.col("text").rlike(language.HAS_LETTER))
+    judged = language.identify_language(docs, trees)
     known = judged.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_SCORE))
     return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 

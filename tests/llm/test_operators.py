@@ -209,3 +209,8 @@ def test_pipeline_stages_keep_the_columns(spark, texts):
         docs = spark.createDataFrame(out.collect(), out.schema)
     assert 0 < docs.count() < len(texts)
     assert corpus_pipeline.STAGES[-1][1](spark, docs, "").count() >= docs.count()
+
+
+def test_unlabelled_documents_stay(spark):
+    docs = documents(spark, ["some text", "123 !", None]).withColumn("lang", F.lit(None).cast("string"))
+    assert [r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [0]
