@@ -36,9 +36,15 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of similar ones."""
-    first = similarity.similar_components(docs).where(F.col("component_id") == F.col("doc_id")).select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """Keep the document with the smallest id of each group of similar ones.
+
+    Rows with the same id are copies of one document, and one stays. Rows without an id
+    can't be told apart by it, so they are not compared and all stay.
+    """
+    named = docs.where(F.col("doc_id").isNotNull())
+    first = similarity.similar_components(named).where(F.col("component_id") == F.col("doc_id")).select("doc_id")
+    kept = named.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.unionByName(docs.where(F.col("doc_id").isNull())).select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -214,3 +214,9 @@ def test_pipeline_stages_keep_the_columns(spark, texts):
 def test_unlabelled_documents_stay(spark):
     docs = documents(spark, ["some text", "123 !", None]).withColumn("lang", F.lit(None).cast("string"))
     assert [r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [0]
+
+
+def test_missing_and_repeated_ids(spark):
+    rows = [(None, "one two three"), (None, "four five six"), (1, "seven eight"), (1, "seven eight"), (2, "seven eight"), (3, "nine")]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[0], rows[1], rows[2], rows[5]], key=str)
