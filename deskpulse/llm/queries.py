@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskpulse.llm import bpe, language, lines, packing, passages, quality, secrets, similarity, urls
+from deskpulse.llm import bpe, importance, language, lines, mixing, packing, passages, quality, secrets, similarity, urls
 
 URL_RULES = {
     "com/": "allow",
@@ -77,3 +77,16 @@ def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def unrepeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without 200-byte passages that stand elsewhere too."""
     return passages.remove_repeated_passages(read_documents(spark, folder)).drop("kept")
+
+
+def target_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the tenth that is drawn by it."""
+    target = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return importance.draw_like_target(read_documents(spark, folder), target).select(
+        "doc_id", "n_features", "weight", "score", "rank")
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix of all sources by weight takes of every document."""
+    sized = read_documents(spark, folder).select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
+    return mixing.mix_sources(sized).select("doc_id", "size", "source_size", "target", "taken", "source", "passes")
