@@ -11,26 +11,25 @@ first source is one number a range.
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskpulse.llm.scratch import Scratch
-from deskpulse.llm.words import SPACE
 from deskpulse.operators.sequence import with_dense_ids
 
 WEIGHTS = (1, 2, 3)  # of the sources in order of their names, repeating
 MOST_PASSES = 3
 
 
-def count_words(text: str | None) -> int:
-    blank = SPACE[np.frombuffer((text or "").encode(), np.uint8)]
-    return int(np.count_nonzero(blank[:-1] & ~blank[1:])) + int(len(blank) > 0 and not blank[0])
-
-
 def word_count(text: Column) -> Column:
-    """Words of a text; 0 for null."""
-    return F.pandas_udf(lambda texts: texts.map(count_words).astype("int64"), "long")(text)
+    """Words of a text; 0 for null.
+
+    Each word and the blanks around it become one letter, so no list of words is built. The word
+    added at the end takes up the blanks of a text that has no other.
+    """
+    blank = r"[\x20\x09-\x0D]"
+    marks = F.regexp_replace(F.concat(text, F.lit(" x")), rf"{blank}*+[^\x20\x09-\x0D]++{blank}*+", "x")
+    return F.coalesce(F.length(marks) - 1, F.lit(0)).cast("long")
 
 
 def source_targets(sized: DataFrame, percent: int = 100, weights: tuple[int, ...] = WEIGHTS,
