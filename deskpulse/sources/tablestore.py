@@ -83,6 +83,10 @@ class TableStore:
         names = sorted(s.getPath().getName() for s in self._fs.listStatus(d))
         return names[-1] if names else None
 
+    def folders(self, path: str) -> list[str]:
+        """Names of what lies directly in a folder."""
+        return sorted(s.getPath().getName() for s in self._fs.listStatus(self._Path(path)))
+
     def read(self, table_set: str, table: str) -> DataFrame:
         build_id = self.current_build(table_set)
         if build_id is None:
