@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from deskpulse.operators import star as dims
 from deskpulse.operators.sequence import with_dense_ids
 from deskpulse.operators.star import Star
-from deskpulse.sources.parts import PartedTables, id_part
+from deskpulse.sources.parts import PartedTables
 from deskpulse.sources.tables import RawTables
 
 TABLE_SET = "delivered_star"
@@ -38,6 +38,11 @@ SCHEMAS = {
     "deliveries": "digest string, delivery string",
 }
 BY_CONTACT = ("staged_contacts", "staged_surveys", "staged_reasons")
+IDS = dict.fromkeys((*BY_CONTACT, "fact_contact"), "contact_id") | {"dim_customer": "customer_id", "fact_shift": "shift_id"}
+
+
+def open_warehouse(spark: SparkSession, target: str) -> PartedTables:
+    return PartedTables(spark, target, TABLE_SET, SCHEMAS, IDS)
 
 
 def delivery_digest(raw: RawTables) -> str:
@@ -67,7 +72,7 @@ def load_delivery(spark: SparkSession, raw: RawTables, target: str) -> bool:
 
     Returns False, and changes nothing, if the delivery was loaded before.
     """
-    tables = PartedTables(spark, target, TABLE_SET, SCHEMAS)
+    tables = open_warehouse(spark, target)
     digest = delivery_digest(raw)
     if tables.read("deliveries").where(F.col("digest") == digest).count():
         return False
@@ -75,8 +80,8 @@ def load_delivery(spark: SparkSession, raw: RawTables, target: str) -> bool:
     by_contact = dict(zip(BY_CONTACT, (typed.stg_contacts, typed.stg_surveys, typed.stg_reasons)))
     touched = set()
     for name, rows in by_contact.items():
-        touched |= tables.append(name, rows, id_part("contact_id"))
-    contacts, _, reasons = (tables.read(name, build=tables.build) for name in BY_CONTACT)  # only what this delivery brought
+        touched |= tables.append(name, rows)
+    contacts, _, reasons = (tables.read(name, new=True) for name in BY_CONTACT)  # only what this delivery brought
 
     shifts = typed.stg_shift_log
     names = contacts.select("agent_name").unionByName(shifts.select("agent_name")).where("agent_name IS NOT NULL")
@@ -84,16 +89,16 @@ def load_delivery(spark: SparkSession, raw: RawTables, target: str) -> bool:
     pairs = _add_keys(tables, "dim_reason", "reason_key", reasons)
     tables.append("staged_roster", typed.stg_roster.withColumn("delivery", F.lit(tables.build)))
     customers = dims.dim_customer(contacts).join(tables.read("dim_customer"), "customer_id", "left_anti")
-    tables.append("dim_customer", customers, id_part("customer_id"))
+    tables.append("dim_customer", customers)
     tables.append("dim_calendar", dims.dim_calendar(contacts).join(tables.read("dim_calendar"), "cal_date", "left_anti"))
 
     last_shift = tables.read("fact_shift").agg(F.max("shift_id")).first()[0] or 0
     new_shifts = dims.fact_shift_ids(dims.fact_shift_rows(shifts, agents)).withColumn("shift_id", F.col("shift_id") + last_shift)
-    tables.append("fact_shift", new_shifts, id_part("shift_id"))
+    tables.append("fact_shift", new_shifts)
 
     rated = dims.rated_contacts(*(tables.read(name, parts=touched) for name in BY_CONTACT))
     fact = dims.fact_contact(rated, agents, dims.reason_key_lookup(pairs))
-    tables.replace("fact_contact", fact, id_part("contact_id"), touched)
+    tables.replace("fact_contact", fact, touched)
 
     tables.append("deliveries", spark.createDataFrame([(digest, tables.build)], SCHEMAS["deliveries"]))
     tables.publish()
@@ -105,7 +110,7 @@ def read_delivered_star(spark: SparkSession, target: str) -> Star:
 
     An agent whose roster row was delivered more than once has the newest one.
     """
-    tables = PartedTables(spark, target, TABLE_SET, SCHEMAS)
+    tables = open_warehouse(spark, target)
     newest = F.max(F.struct("delivery", "agent_channel", "scheduled_in_s"))
     roster = tables.read("staged_roster").groupBy("agent_name").agg(newest.alias("row")).select("agent_name", "row.*")
     stored = ("dim_reason", "dim_customer", "dim_calendar", "fact_contact", "fact_shift")

@@ -392,6 +392,40 @@ SELECT 'all', NULL, NULL, count(*), avg(handle_s) FROM c
 """
 
 
+CHANNEL_PERIOD_COMPARISON_SQL = _with_star("""
+, m AS (SELECT channel, CAST(date_trunc('month', contact_date) AS DATE) AS month, count(*) AS incoming
+        FROM fact_contact WHERE contact_date IS NOT NULL GROUP BY ALL)
+SELECT m.channel, m.month, m.incoming, p.incoming AS previous_month, y.incoming AS last_year,
+       count(*) AS year_to_date, avg(f.handle_s) AS handle_ytd_s, avg(f.csat) AS csat_ytd
+FROM m LEFT JOIN m p ON p.channel IS NOT DISTINCT FROM m.channel AND p.month = m.month - INTERVAL 1 MONTH
+       LEFT JOIN m y ON y.channel IS NOT DISTINCT FROM m.channel AND y.month = m.month - INTERVAL 1 YEAR
+       JOIN fact_contact f ON f.channel IS NOT DISTINCT FROM m.channel AND f.contact_date >= date_trunc('year', m.month)
+                          AND f.contact_date < m.month + INTERVAL 1 MONTH
+GROUP BY ALL
+""")
+
+FILTERED_DASHBOARD_SQL = _with_shifts(f"""
+, c AS (SELECT f.*, a.agent_name FROM fact_contact f JOIN dim_reason r ON r.reason_key = f.reason_key AND r.service = 'Plumbing'
+        LEFT JOIN dim_agent a ON a.agent_key = f.agent_key
+        WHERE contact_date BETWEEN DATE '2025-04-01' AND DATE '2025-06-30'),
+tabbed AS (SELECT 'overview' AS tab, * FROM c UNION ALL SELECT lower(channel), * FROM c WHERE lower(channel) IN ('chat', 'email', 'whatsapp')),
+n AS (SELECT tab, agent_name, count(*) AS n, count(DISTINCT contact_id) AS finished, CAST(floor(avg(handle_s)) AS BIGINT) AS handle,
+             CAST(floor(avg(wait_s)) AS BIGINT) AS wait, avg(csat) AS csat,
+             CAST((2000 * count(*) + sum(count(*)) OVER t) // (2 * sum(count(*)) OVER t) AS BIGINT) AS tenths
+      FROM tabbed GROUP BY tab, agent_name WINDOW t AS (PARTITION BY tab)),
+s AS (SELECT * FROM shift_flags WHERE shift_date BETWEEN DATE '2025-04-01' AND DATE '2025-06-30'
+      AND shift_date IN (SELECT contact_date FROM fact_contact))
+SELECT tab, agent_name, n AS incoming_contacts, finished AS finished_contacts, {_hms('handle')} AS avg_handle_time, {_hms('wait')} AS avg_wait_time,
+       csat AS agent_csat, n || ' (' || tenths // 10 || '.' || tenths % 10 || '%)' AS share_label,
+       NULL AS adherence_rate, NULL AS non_adherent_shifts, NULL AS team_adherence
+FROM n WHERE agent_name IS NOT NULL
+UNION ALL
+SELECT 'adherence', agent_name, NULL, NULL, NULL, NULL, NULL, NULL, avg(CAST(NOT broken AS INTEGER)), count(*) FILTER (WHERE broken),
+       (SELECT avg(CAST(NOT broken AS INTEGER)) FROM s)
+FROM s GROUP BY agent_name
+""")
+
+
 def reference_sql() -> dict[str, str]:
     """Job name to the SQL that states its result."""
     return {
@@ -441,4 +475,6 @@ def reference_sql() -> dict[str, str]:
         "hourly_arrival_profile": HOURLY_ARRIVAL_PROFILE_SQL,
         "agent_channel_rank": AGENT_CHANNEL_RANK_SQL,
         "monthly_kpi_rollup": MONTHLY_KPI_ROLLUP_SQL,
+        "channel_period_comparison": CHANNEL_PERIOD_COMPARISON_SQL,
+        "filtered_dashboard": FILTERED_DASHBOARD_SQL,
     }

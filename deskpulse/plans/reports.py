@@ -185,6 +185,44 @@ def cross_filtered_report(spark: SparkSession, folder: str, service: str = "Plum
     )
 
 
+CONTACT_TABS = ("chat", "email", "whatsapp")  # a channel's tab has its name in lower case
+
+
+def filtered_dashboard_of(star: Star, first_day: str, last_day: str, services: list[str] | None = None,
+                          agents: list[str] | None = None) -> DataFrame:
+    """The agent figures of every dashboard tab under one selection.
+
+    A contact belongs to the overview and to its channel's tab, so each selected row is repeated
+    for its tabs and all of them are computed in one aggregation. Shares and the team's
+    adherence are taken over all agents, whichever are selected. A date counts if the calendar
+    holds it; ``services`` select contacts only. Without ``services`` or ``agents``, all are selected.
+    """
+    by, first, last = ["tab", "agent_name"], F.to_date(F.lit(first_day)), F.to_date(F.lit(last_day))
+    contacts = m.contact_frame(star, ["agent_name", "service"], {"service": services} if services else None)
+    channel = F.lower("channel")
+    tabs = F.array_compact(F.array(F.lit("overview"), F.when(channel.isin(*CONTACT_TABS), channel)))
+    tabbed = contacts.where(F.col("contact_date").between(first, last)).withColumn("tab", F.explode(tabs))
+    figures = computed_once(m.contact_measures(tabbed, by))
+    figures = m.share_labels(figures, figures.groupBy("tab").agg(F.sum("incoming_contacts").alias("total")), ["tab"])
+
+    shifts = m.shift_frame(star, ["agent_name"], through_calendar=True).where(F.col("cal_date").between(first, last))
+    own = computed_once(m.shift_measures(shifts, ["agent_name"]))
+    kept = F.sum(F.col("shifts") - F.col("non_adherent_shifts")).cast("double")
+    team = own.agg(F.try_divide(kept, F.sum("shifts").cast("double")).alias("team_adherence"))
+    adherence = m.join_on_groups(own, team, []).select(
+        F.lit("adherence").alias("tab"), "agent_name", "adherence_rate", "non_adherent_shifts", "team_adherence")
+
+    out = figures.withColumnRenamed("team_csat", "agent_csat").unionByName(adherence, allowMissingColumns=True)
+    return out.where(F.col("agent_name").isin(*agents) if agents else F.col("agent_name").isNotNull()).select(
+        *by, "incoming_contacts", "finished_contacts", "avg_handle_time", "avg_wait_time", "agent_csat", "share_label",
+        "adherence_rate", "non_adherent_shifts", "team_adherence")
+
+
+def filtered_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Every tab's agent figures for plumbing in the second quarter of 2025."""
+    return filtered_dashboard_of(load_star(spark, folder), "2025-04-01", "2025-06-30", ["Plumbing"])
+
+
 # The unfiltered report tables a dashboard refresh writes, computed from a star.
 DASHBOARD_REPORTS = {
     "overview_report": overview_report_of,

@@ -231,3 +231,32 @@ def agent_name_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return activity.name_variants(sources, "agent_name", skip_prefix="Transferred:").select(
         "norm_name", "variants", "contact_rows", "shift_rows", "roster_rows"
     )
+
+
+# ----------------------------------------------------------- period comparison
+
+
+def channel_period_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Each channel's months beside the month before, the same month last year and the year to date.
+
+    Rows are first added up per channel and month. Sums and counts of these few rows, not
+    their means, make up the year to date, and months are found by their place in the calendar,
+    so a month without contacts leaves a gap instead of moving its neighbours together.
+    """
+    rows = load_star(spark, folder).named_contacts().where("contact_date IS NOT NULL")
+    months = rows.groupBy("channel", month_start("contact_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("incoming"), F.sum("handle_s").alias("_handle_s"), F.count("handle_s").alias("_handled"),
+        F.sum(F.col("csat").cast("decimal(20,1)")).alias("_csat"), F.count("csat").alias("_rated"))
+    in_calendar = Window.partitionBy("channel").orderBy(F.year("month") * 12 + F.month("month"))
+    year = Window.partitionBy("channel", F.year("month")).orderBy("month")
+
+    def so_far(part: str) -> F.Column:
+        return F.sum(part).over(year)
+
+    return months.select(
+        "channel", "month", "incoming",
+        F.sum("incoming").over(in_calendar.rangeBetween(-1, -1)).alias("previous_month"),
+        F.sum("incoming").over(in_calendar.rangeBetween(-12, -12)).alias("last_year"),
+        so_far("incoming").alias("year_to_date"),
+        F.try_divide(so_far("_handle_s").cast("double"), so_far("_handled").cast("double")).alias("handle_ytd_s"),
+        F.try_divide(so_far("_csat").cast("double"), so_far("_rated").cast("double")).alias("csat_ytd"))

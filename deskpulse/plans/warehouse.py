@@ -7,15 +7,19 @@ by default one under the session's shared folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.operators import analytic_checks, audits
 from deskpulse.operators import star as dims
 from deskpulse.operators.star import FACT_CONTACT_COLUMNS, FACT_SHIFT_ID_COLUMNS, Star
 from deskpulse.session import shared_dir
+from deskpulse.sources.schemas import RAW_SCHEMAS
+from deskpulse.sources.tables import RAW_TABLES, RawTables, read_raw, read_raw_csv
 from deskpulse.sources.tablestore import TableStore
-from deskpulse.sources.tables import read_raw, read_raw_csv
 
 STAR_TABLES = ("dim_agent", "dim_reason", "dim_customer", "dim_calendar", "fact_contact", "fact_shift")
 
@@ -177,14 +181,20 @@ def build_star(spark: SparkSession, folder: str, target: str, csv: bool = False)
     """
     store = TableStore(spark, target)
     build_id = store.new_build_id()
-    star = load_star(spark, folder, csv)
-    store.write_table(build_id, "fact_contact", star.fact_contact)
+    write_star(load_star(spark, folder, csv), store, build_id, partial(store.write_table, build_id))
+    return store, build_id
+
+
+def write_star(star: Star, store: TableStore, build_id: str, write: Callable[[str, DataFrame], object]) -> None:
+    """Write and publish the star and its audits as one build; ``write`` stores each star table under its name."""
+    spark = store.spark
+    write("fact_contact", star.fact_contact)
     # The fact keeps every contact, so customers and calendar come from it, not from the raw log.
     fact = spark.read.parquet(store.table_path("fact_contact", build_id))
     tables = star.tables() | {"dim_customer": dims.dim_customer(fact), "dim_calendar": dims.dim_calendar(fact)}
     for name in STAR_TABLES:
         if name != "fact_contact":
-            store.write_table(build_id, name, tables[name])
+            write(name, tables[name])
     # Audit what was written, reading it back rather than recomputing the joins.
     written = star.with_tables(
         **{n: spark.read.parquet(store.table_path(n, build_id)) for n in STAR_TABLES}
@@ -197,7 +207,6 @@ def build_star(spark: SparkSession, folder: str, target: str, csv: bool = False)
     )
     store.publish("star", build_id, [*STAR_TABLES, "audit_primary_keys", "audit_orphans",
                                      "audit_fact_cardinality"])
-    return store, build_id
 
 
 def warehouse_build(spark: SparkSession, folder: str, target: str | None = None, csv: bool = False) -> DataFrame:
@@ -206,6 +215,30 @@ def warehouse_build(spark: SparkSession, folder: str, target: str | None = None,
     return row_counts(store, build_id, list(STAR_TABLES), "table_name")
 
 
+def warehouse_from_csv(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    """Build the star from CSV exports and account for every row read and written.
+
+    Each export is parsed once, in full, and stored as Parquet, from which the star is built. That
+    also makes every malformed line fail the load, which a reader of single columns would miss. Rows are
+    counted while they are written. Returns layer (``raw`` or ``star``), table_name and row_count.
+    """
+    store = TableStore(spark, target)
+    build_id = store.new_build_id()
+    counts: dict[str, int] = {}
+
+    def write(name: str, rows: DataFrame) -> None:
+        seen = Observation(name)
+        store.write_table(build_id, name, rows.observe(seen, F.count(F.lit(1)).alias("rows")))
+        counts[name] = seen.get["rows"]
+
+    for name, rows in read_raw_csv(spark, folder).as_dict().items():
+        write(name, rows)
+    landed = RawTables(**{name: spark.read.schema(RAW_SCHEMAS[name]).parquet(store.table_path(name, build_id)) for name in RAW_TABLES})
+    write_star(Star(landed), store, build_id, write)
+    layers = [("raw" if name in RAW_TABLES else "star", name, n) for name, n in counts.items()]
+    return spark.createDataFrame(layers, "layer string, table_name string, row_count long")
+
+
 def read_published_star(spark: SparkSession, target: str, raw_folder: str) -> Star:
     """A ``Star`` whose six tables come from the newest published build."""
     store = TableStore(spark, target)

@@ -21,9 +21,9 @@ from deskpulse.sources.tablestore import TableStore
 PART_IDS = 1_000_000  # ids in a part; a table keeps the value it was started with
 
 
-def id_part(column: str, size: int | None = None) -> Column:
+def id_part(column: str) -> Column:
     """The part that an id belongs to; rows without an id are in part 0."""
-    return F.coalesce(F.expr(f"{column} div {size or PART_IDS}"), F.lit(0)).cast("long")
+    return F.coalesce(F.expr(f"`{column}` div {PART_IDS}"), F.lit(0)).cast("long")
 
 
 def _write_by_part(rows: DataFrame, path: str) -> None:
@@ -34,12 +34,12 @@ def _write_by_part(rows: DataFrame, path: str) -> None:
 class PartedTables:
     """The published tables of a set, and one load that changes them.
 
-    ``schemas`` declares the columns of every table. Reads see the changes that the same load
-    has made so far.
+    ``schemas`` declares the columns of every table and ``ids`` the column whose ranges split it; a
+    table without one is a single part. Reads see the changes that the same load has made so far.
     """
 
-    def __init__(self, spark: SparkSession, root: str, table_set: str, schemas: Mapping[str, str]):
-        self.spark, self.table_set, self.schemas = spark, table_set, schemas
+    def __init__(self, spark: SparkSession, root: str, table_set: str, schemas: Mapping[str, str], ids: Mapping[str, str]):
+        self.spark, self.table_set, self.schemas, self.ids = spark, table_set, schemas, ids
         self.store = TableStore(spark, root)
         self.build = self.store.new_build_id()
         self.pieces: dict[str, dict[int, list[str]]] = {}
@@ -47,33 +47,35 @@ class PartedTables:
             for row in self.store.read(table_set, "pieces").collect():  # one row a part and load
                 self.pieces.setdefault(row["table_name"], {}).setdefault(row["part"], []).append(row["build"])
 
-    def read(self, table: str, parts: Iterable[int] | None = None, build: str | None = None) -> DataFrame:
-        """Rows of a table: of all its parts or those named, of all loads or one."""
+    def read(self, table: str, parts: Iterable[int] | None = None, new: bool | None = None) -> DataFrame:
+        """Rows of a table: of all its parts or those named, and, if ``new`` is given, only those
+        that this load wrote or only those it found."""
         known, schema = self.pieces.get(table, {}), self.schemas[table]
         wanted = known if parts is None else known.keys() & set(parts)
-        paths = [f"{self.store.table_path(table, b)}/part={part}" for part in sorted(wanted) for b in known[part] if build in (None, b)]
+        paths = [f"{self.store.table_path(table, build)}/part={part}" for part in sorted(wanted) for build in known[part]
+                 if new is None or new == (build == self.build)]
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
-    def _write(self, table: str, rows: DataFrame, part: Column | None) -> set[int]:
+    def _write(self, table: str, rows: DataFrame) -> set[int]:
         columns = self.spark.createDataFrame([], self.schemas[table]).columns
-        rows = rows.select(*columns, (F.lit(0) if part is None else part).alias("part"))
-        path = self.store.write_table(self.build, table, rows, _write_by_part)
+        part = id_part(self.ids[table]) if table in self.ids else F.lit(0)
+        path = self.store.write_table(self.build, table, rows.select(*columns, part.alias("part")), _write_by_part)
         return {int(name.removeprefix("part=")) for name in self.store.folders(path) if name.startswith("part=")}
 
-    def append(self, table: str, rows: DataFrame, part: Column | None = None) -> set[int]:
+    def append(self, table: str, rows: DataFrame) -> set[int]:
         """Add rows to a table, once a load; returns the parts that got any."""
-        touched = self._write(table, rows, part)
-        for p in touched:
-            self.pieces.setdefault(table, {}).setdefault(p, []).append(self.build)
+        touched = self._write(table, rows)
+        for part in touched:
+            self.pieces.setdefault(table, {}).setdefault(part, []).append(self.build)
         return touched
 
-    def replace(self, table: str, rows: DataFrame, part: Column | None = None, parts: Iterable[int] = (0,)) -> None:
+    def replace(self, table: str, rows: DataFrame, parts: Iterable[int]) -> None:
         """Write ``parts`` of a table anew; those without rows become empty."""
-        written = self._write(table, rows, part)
+        written = self._write(table, rows)
         known = self.pieces.setdefault(table, {})
-        for p in parts:
-            known.pop(p, None)
-        known.update({p: [self.build] for p in written})
+        for part in parts:
+            known.pop(part, None)
+        known.update({part: [self.build] for part in written})
 
     def publish(self) -> None:
         """Make all changes of this load visible at once."""
@@ -81,3 +83,12 @@ class PartedTables:
         listed = self.spark.createDataFrame(rows, "table_name string, part long, build string")
         self.store.write_table(self.build, "pieces", listed)
         self.store.publish(self.table_set, self.build, ["pieces"])
+
+    def compact(self, most_pieces: int = 32) -> None:
+        """As a load of its own, write every part that has more than ``most_pieces`` as one piece."""
+        crowded = {table: [part for part, builds in parts.items() if len(builds) > most_pieces] for table, parts in self.pieces.items()}
+        for table, parts in crowded.items():
+            if parts:
+                self.replace(table, self.read(table, parts), parts)
+        if any(crowded.values()):
+            self.publish()

@@ -20,6 +20,11 @@ import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+class BrokenKey(ValueError):
+    """A table's declared key is repeated or missing in some row."""
+
 
 TableWriter = Callable[[DataFrame, str], None]
 
@@ -56,11 +61,19 @@ class TableStore:
         writer(df, path)
         return path
 
-    def publish(self, table_set: str, build_id: str, tables: list[str]) -> None:
-        """Make a fully written build visible to readers in one atomic step."""
+    def publish(self, table_set: str, build_id: str, tables: list[str], keys: Mapping[str, str] | None = None) -> None:
+        """Make a fully written build visible to readers in one atomic step.
+
+        ``keys`` names the key column of tables that must hold each key once and no NULL. If one
+        doesn't, :class:`BrokenKey` is raised and the build stays invisible.
+        """
         for t in tables:
             if not self._fs.exists(self._Path(f"{self.table_path(t, build_id)}/_SUCCESS")):
                 raise RuntimeError(f"table {t} of build {build_id} is not completely written")
+        for table, key in (keys or {}).items():
+            rows = self.spark.read.parquet(self.table_path(table, build_id)).groupBy(key).count()
+            if bad := rows.where((F.col("count") > 1) | F.col(key).isNull()).first():
+                raise BrokenKey(f"{table}: {bad['count']} rows with {key} {bad[key]}")
         marker = self._Path(f"{self._commit_dir(table_set)}/{build_id}")
         self._fs.mkdirs(marker.getParent())
         self._fs.create(marker, False).close()

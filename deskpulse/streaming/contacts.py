@@ -12,18 +12,19 @@ a long-lived query with any other trigger.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from deskpulse.functions.clock import parse_day
 from deskpulse.operators.staging import stage_contacts
+from deskpulse.sources.parts import PartedTables
 from deskpulse.sources.schemas import RAW_SCHEMAS
 from deskpulse.sources.tablestore import TableStore
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def read_landing(spark: SparkSession, landing: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the Parquet files landing in a folder, under the table's declared schema."""
@@ -40,6 +41,20 @@ def run_available(writer: DataStreamWriter) -> StreamingQuery:
     return q
 
 
+@contextmanager
+def unseen_rows(tables: PartedTables, batch: DataFrame) -> Iterator[DataFrame]:
+    """The rows of a batch whose ``source`` file is not in the tables' ledger yet.
+
+    They are kept while they are used, so the batch is read and compared once. A batch that is replayed
+    after a failure, or a feed that is read again, has none.
+    """
+    fresh = batch.join(tables.read("ledger"), "source", "left_anti").persist()
+    try:
+        yield fresh
+    finally:
+        fresh.unpersist()
+
+
 # ------------------------------------------------------------ staged contacts
 
 
@@ -103,34 +118,59 @@ def read_daily_channel_kpis(spark: SparkSession, store_root: str) -> DataFrame:
 
 # --------------------------------------------------------------- survey match
 
+MATCH_SCHEMAS = {
+    "contacts": "contact_id long, contact_date date, channel string",
+    "surveys": "contact_id long, csat decimal(3,1)",
+    "matched": "contact_id long, contact_date date, channel string, csat decimal(3,1)",
+    "ledger": "source string",
+}
 
-def matched_scores(contacts: DataFrame, surveys: DataFrame) -> DataFrame:
-    """Inner join of contact rows and survey rows on contact id, with typed date and score."""
-    c = contacts.select(
-        F.col("contact_id").alias("c_id"), parse_day("contact_date").alias("contact_date"), "channel"
-    )
-    s = surveys.select(F.col("contact_id").alias("s_id"), F.col("csat").cast("decimal(3,1)").alias("csat"))
-    return c.join(s, F.col("c_id") == F.col("s_id"), "inner").select(
-        F.col("c_id").alias("contact_id"), "contact_date", "channel", "csat"
-    )
 
+def open_matches(spark: SparkSession, store_root: str) -> PartedTables:
+    return PartedTables(spark, store_root, "matched_scores", MATCH_SCHEMAS, dict.fromkeys(("contacts", "surveys", "matched"), "contact_id"))
 
-def survey_stream_match(spark: SparkSession, contact_landing: str, survey_landing: str, output: str,
+
+def match_batch(spark: SparkSession, store_root: str, batch: DataFrame) -> bool:
+    """Store a batch of contact and survey rows and add the pairs that it completes.
+
+    New contacts meet all surveys so far, and new surveys the contacts of earlier batches. Only
+    the parts that hold the batch's contact ids are read. Returns False for a batch seen before.
+    """
+    tables = open_matches(spark, store_root)
+    with unseen_rows(tables, batch) as fresh:
+        of_contacts = tables.append("contacts", fresh.where("is_contact"))
+        of_surveys = tables.append("surveys", fresh.where("NOT is_contact"))
+        if not of_contacts and not of_surveys:
+            return False
+        late_surveys = tables.read("surveys", of_contacts)
+        pairs = tables.read("contacts", new=True).join(late_surveys, "contact_id").unionByName(
+            tables.read("contacts", of_surveys, new=False).join(tables.read("surveys", new=True), "contact_id"))
+        tables.append("matched", pairs)
+        tables.append("ledger", fresh.select("source").distinct())
+        tables.publish()
+    return True
+
+
+def survey_stream_match(spark: SparkSession, contact_landing: str, survey_landing: str, store_root: str,
                         checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Match surveys to contacts as both land, in either order, appending matched pairs.
+    """Match surveys to contacts as both land, whichever comes first.
 
-    With no time bound between a contact and its survey, the stream-stream join keeps
-    the rows of both sides, matched ones too, for partners still to land. That state is
-    held in RocksDB, on the executors' disks rather than in their memory.
+    Rows wait for their partner in stored tables split by contact id, not in the stream's state, which
+    would have to keep every row for good: a survey may come any time after its contact.
     """
-    contacts = read_landing(spark, contact_landing, "contact_log", max_files_per_trigger)
-    surveys = read_landing(spark, survey_landing, "survey_responses", max_files_per_trigger)
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
-    try:
-        return run_available(
-            matched_scores(contacts, surveys).writeStream.format("parquet").outputMode("append")
-            .option("path", output).option("checkpointLocation", checkpoint)
-        )
-    finally:
-        spark.conf.set(STATE_STORE, before)
+    source = F.col("_metadata.file_path").alias("source")
+    contacts = read_landing(spark, contact_landing, "contact_log", max_files_per_trigger).select(
+        "contact_id", parse_day("contact_date").alias("contact_date"), "channel",
+        F.lit(None).cast("decimal(3,1)").alias("csat"), F.lit(True).alias("is_contact"), source)
+    surveys = read_landing(spark, survey_landing, "survey_responses", max_files_per_trigger).select(
+        "contact_id", F.lit(None).cast("date").alias("contact_date"), F.lit(None).cast("string").alias("channel"),
+        F.col("csat").cast("decimal(3,1)").alias("csat"), F.lit(False).alias("is_contact"), source)
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        match_batch(spark, store_root, batch)
+
+    return run_available(contacts.unionByName(surveys).writeStream.foreachBatch(match).option("checkpointLocation", checkpoint))
+
+
+def read_matched_scores(spark: SparkSession, store_root: str) -> DataFrame:
+    return open_matches(spark, store_root).read("matched")

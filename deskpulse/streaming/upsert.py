@@ -4,92 +4,56 @@ The table is split by ranges of contact ids. Ids rise with time, so a batch of n
 contacts touches the last parts and those of a few corrections. Each merge reads the
 parts that it touches, folds the new rows in with one aggregation on ``contact_id``
 and publishes new versions of these parts together with the ledger of merged source
-files. Rows from a file already in
-the ledger are skipped, so replaying a batch (after a failure, or a rerun of
-the whole feed) changes nothing, while repeated rows inside the feed still
-count as versions.
+files. Rows from a file already in the ledger are skipped, so replaying a batch (after
+a failure, or a rerun of the whole feed) changes nothing, while repeated rows inside
+the feed still count as versions.
 
-The winning row of an id is the greatest under one fixed order (end time in
-seconds, NULL smallest, then every column in table order), so the result does
+Which row of an id wins is set by :mod:`deskpulse.operators.versions`, so the result does
 not depend on how the feed is split into batches or in which order they come.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from deskpulse.functions.clock import try_clock_seconds
-from deskpulse.sources.schemas import CONTACT_LOG
-from deskpulse.sources.tablestore import TableStore
-from deskpulse.streaming.contacts import read_landing, run_available
+from deskpulse.operators.versions import VALUE_COLUMNS, best_of, candidates
+from deskpulse.sources.parts import PartedTables, id_part
+from deskpulse.streaming.contacts import read_landing, run_available, unseen_rows
 
 TABLE_SET = "contacts_current"
-PART_IDS = 1_000_000  # contact ids in a part; a table keeps the value it was started with
-VALUE_COLUMNS = [f.name for f in CONTACT_LOG.fields]
-LEDGER_SCHEMA = StructType([StructField("source", StringType(), False)])
-CURRENT_SCHEMA = StructType(list(CONTACT_LOG.fields) + [StructField("versions", LongType(), False)])
+SCHEMAS = {
+    "contacts": "contact_id long, customer_id long, contact_date string, queued_at string, started_at string, "
+                "ended_at string, channel string, agent_name string, versions long",
+    "ledger": "source string",
+}
 
 
-def _candidates(rows: DataFrame, versions: Column) -> DataFrame:
-    order = F.struct(try_clock_seconds("ended_at").alias("_end_s"), *[F.col(c) for c in VALUE_COLUMNS])
-    return rows.select("contact_id", order.alias("_best"), versions.cast("long").alias("_v"))
+def open_current(spark: SparkSession, store_root: str) -> PartedTables:
+    return PartedTables(spark, store_root, TABLE_SET, SCHEMAS, {"contacts": "contact_id"})
 
 
 def fold(current: DataFrame, batch: DataFrame) -> DataFrame:
     """Current rows plus a batch of raw rows, reduced to one row per contact id."""
-    both = _candidates(current, F.col("versions")).unionByName(_candidates(batch, F.lit(1)))
-    best = both.groupBy("contact_id").agg(F.max("_best").alias("_best"), F.sum("_v").alias("versions"))
-    return best.select(*[F.col(f"_best.{c}").alias(c) for c in VALUE_COLUMNS], "versions")
-
-
-def _part() -> Column:
-    return F.coalesce(F.expr(f"contact_id div {PART_IDS}"), F.lit(0)).alias("part")
-
-
-def _write_by_part(rows: DataFrame, path: str) -> None:
-    # one task a part, which holds at most one row for each of its ids
-    rows.select("*", _part()).repartition("part").write.partitionBy("part").parquet(path)
-
-
-def published_parts(store: TableStore) -> dict[int, str]:
-    """The build that holds the newest version of each part."""
-    if store.current_build(TABLE_SET) is None:
-        return {}
-    return {r["part"]: r["build"] for r in store.read(TABLE_SET, "parts").collect()}
-
-
-def _read_parts(store: TableStore, parts: dict[int, str]) -> DataFrame:
-    paths = [f"{store.table_path('contacts', build)}/part={part}" for part, build in sorted(parts.items())]
-    return store.spark.read.schema(CURRENT_SCHEMA).parquet(*paths) if paths else store.spark.createDataFrame([], CURRENT_SCHEMA)
+    return best_of(candidates(current, F.col("versions")).unionByName(candidates(batch, F.lit(1))))
 
 
 def merge_batch(spark: SparkSession, store_root: str, batch: DataFrame, source_col: str = "source_file") -> bool:
     """Merge contact_log rows tagged with their source file; returns False when every
     file of the batch was merged before."""
-    store = TableStore(spark, store_root)
-    parts = published_parts(store)
-    ledger = store.read(TABLE_SET, "ledger") if parts else spark.createDataFrame([], LEDGER_SCHEMA)
-    fresh = batch.join(ledger, batch[source_col] == ledger["source"], "left_anti")
-    touched = [r["part"] for r in fresh.select(_part()).distinct().collect()]
-    if not touched:
-        return False
-    current = _read_parts(store, {part: parts[part] for part in touched if part in parts})
-    build_id = store.new_build_id()
-    store.write_table(build_id, "contacts", fold(current, fresh.select(*VALUE_COLUMNS)), _write_by_part)
-    parts |= dict.fromkeys(touched, build_id)
-    store.write_table(build_id, "parts", spark.createDataFrame(list(parts.items()), "part long, build string"))
-    new_sources = fresh.select(F.col(source_col).alias("source")).distinct()
-    store.write_table(build_id, "ledger", ledger.unionByName(new_sources).repartition(1))
-    store.publish(TABLE_SET, build_id, ["contacts", "parts", "ledger"])
-    return True
+    tables = open_current(spark, store_root)
+    with unseen_rows(tables, batch.withColumnRenamed(source_col, "source")) as fresh:
+        touched = {r[0] for r in fresh.select(id_part("contact_id")).distinct().collect()}  # one row a part
+        if touched:
+            tables.replace("contacts", fold(tables.read("contacts", touched), fresh), touched)
+            tables.append("ledger", fresh.select("source").distinct())
+            tables.publish()
+    return bool(touched)
 
 
 def read_current(spark: SparkSession, store_root: str) -> DataFrame:
-    store = TableStore(spark, store_root)
-    return _read_parts(store, published_parts(store))
+    return open_current(spark, store_root).read("contacts")
 
 
 def contact_upsert_stream(spark: SparkSession, landing: str, store_root: str, checkpoint: str,

@@ -45,7 +45,7 @@ def test_deliveries_add_up_to_a_full_build(spark, monkeypatch, order):
     assert deliveries.load_delivery(spark, raw(spark, order[0]), target)
     before = deliveries.read_delivered_star(spark, target)
     first_keys = [keys(before, "dim_agent", "agent_key"), keys(before, "dim_reason", "reason_key")]
-    held = parts.PartedTables(spark, target, deliveries.TABLE_SET, deliveries.SCHEMAS).pieces["fact_contact"]
+    held = deliveries.open_warehouse(spark, target).pieces["fact_contact"]
     assert deliveries.load_delivery(spark, raw(spark, order[1]), target)
 
     star, full = deliveries.read_delivered_star(spark, target), Star(raw(spark, OLD, NEW))
@@ -62,12 +62,17 @@ def test_deliveries_add_up_to_a_full_build(spark, monkeypatch, order):
     assert rows(star.fact_shift.select("shift_id")) == ["(1,)", "(2,)"]
     assert rows(reports.overview_by_agent_of(star)) == rows(reports.overview_by_agent_of(full))
 
-    now = parts.PartedTables(spark, target, deliveries.TABLE_SET, deliveries.SCHEMAS)
+    now = deliveries.open_warehouse(spark, target)
     if order[0] is OLD:  # nothing new came for contacts 10 to 19
         assert now.pieces["fact_contact"][1] == held[1] and now.pieces["fact_contact"][0] != held[0]
     for again in order:
         assert not deliveries.load_delivery(spark, raw(spark, again), target)
-    assert parts.PartedTables(spark, target, deliveries.TABLE_SET, deliveries.SCHEMAS).pieces == now.pieces
+    assert deliveries.open_warehouse(spark, target).pieces == now.pieces
+
+    now.compact(most_pieces=1)
+    packed = deliveries.open_warehouse(spark, target)
+    assert all(len(builds) == 1 for table in packed.pieces.values() for builds in table.values())
+    assert rows(deliveries.named_fact(deliveries.read_delivered_star(spark, target))) == rows(deliveries.named_fact(full))
 
 
 def test_a_load_that_stops_leaves_no_trace(spark, monkeypatch):

@@ -5,10 +5,12 @@ import os
 import pytest
 
 from compare import data_root, diff_rows, duck_rows
-from deskpulse.plans import measures, profiling, reports, trends, warehouse
+from deskpulse.plans import measures, profiling, reports, trends, warehouse, workforce
 from deskpulse.plans.reference_sql import reference_sql
+from deskpulse.plans.workforce_sql import workforce_sql
 
-MODULES = (warehouse, profiling, measures, reports, trends)
+MODULES = (warehouse, profiling, measures, reports, trends, workforce)
+STATEMENTS = reference_sql() | workforce_sql()
 
 
 def job(name):
@@ -23,13 +25,13 @@ FOLDERS = ["sf0.001", "odd"]
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-@pytest.mark.parametrize("name", sorted(reference_sql()))
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
 def test_job_matches_reference_sql(spark, name, folder):
     path = os.path.join(data_root(), folder)
     if not os.path.isdir(path):
         path = os.path.join(os.path.dirname(data_root().rstrip("/")), folder)
     if not os.path.isdir(path):
         pytest.skip(f"no {folder} tables")
-    cols, want = duck_rows(path, reference_sql()[name])
+    cols, want = duck_rows(path, STATEMENTS[name])
     got = [tuple(r) for r in job(name)(spark, path).select(*cols).collect()]
     assert diff_rows(got, want) == []

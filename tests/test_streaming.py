@@ -4,10 +4,10 @@ from datetime import date
 from decimal import Decimal
 
 from deskpulse.session import new_work_dir
+from deskpulse.sources import parts
 from deskpulse.sources.schemas import RAW_SCHEMAS
-from deskpulse.sources.tablestore import TableStore
 from deskpulse.streaming import upsert
-from deskpulse.streaming.contacts import survey_stream_match
+from deskpulse.streaming.contacts import read_matched_scores, survey_stream_match
 
 
 def contact(i, ended="10:00:00"):
@@ -15,7 +15,7 @@ def contact(i, ended="10:00:00"):
 
 
 def test_merge_rewrites_touched_parts_only(spark, monkeypatch):
-    monkeypatch.setattr(upsert, "PART_IDS", 10)
+    monkeypatch.setattr(parts, "PART_IDS", 10)
     files = {"a": [contact(1), contact(12)], "b": [contact(12, "11:00"), contact(12, None), contact(25)]}
     results = []
     for order in ("ab", "ba"):
@@ -25,7 +25,7 @@ def test_merge_rewrites_touched_parts_only(spark, monkeypatch):
             rows = spark.createDataFrame(files[name], RAW_SCHEMAS["contact_log"]).selectExpr("*", f"'{name}' AS source_file")
             merged = upsert.merge_batch(spark, root, rows)
             assert merged == (len(builds) < 2)
-            builds.append(upsert.published_parts(TableStore(spark, root)))
+            builds.append(upsert.open_current(spark, root).pieces["contacts"])
         untouched = {"ab": 0, "ba": 2}[order]
         assert builds[0][untouched] == builds[1][untouched] and builds[0][1] != builds[1][1]
         results.append(sorted((r["contact_id"], r["ended_at"], r["versions"]) for r in upsert.read_current(spark, root).collect()))
@@ -40,7 +40,7 @@ def test_surveys_match_whichever_side_lands_first(spark):
 
     def match():
         survey_stream_match(spark, f"{work}/contacts", f"{work}/surveys", f"{work}/out", f"{work}/checkpoint")
-        return sorted(map(tuple, spark.read.parquet(f"{work}/out").collect()), key=str)
+        return sorted(map(tuple, read_matched_scores(spark, f"{work}/out").collect()), key=str)
 
     land("survey_responses", "surveys", [(1, "4.0"), (9, "1.0")])
     land("contact_log", "contacts", [contact(2)])
@@ -49,3 +49,6 @@ def test_surveys_match_whichever_side_lands_first(spark):
     land("survey_responses", "surveys", [(2, None), (2, "5")])
     day = date(2024, 2, 1)
     assert match() == [(1, day, "Chat", Decimal("4.0")), (2, day, "Chat", Decimal("5.0")), (2, day, "Chat", None)]
+    # the same files read again, as after a lost checkpoint, add no pair
+    survey_stream_match(spark, f"{work}/contacts", f"{work}/surveys", f"{work}/out", f"{work}/checkpoint-2")
+    assert len(match()) == 3
