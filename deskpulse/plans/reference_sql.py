@@ -426,6 +426,63 @@ FROM s GROUP BY agent_name
 """)
 
 
+SERVICE_TIME_LENGTH_PROFILE_SQL = """
+SELECT CAST(length(started_at) AS INTEGER) AS start_length, CAST(length(ended_at) AS INTEGER) AS end_length,
+       count(*) AS n, min(ended_at) AS example
+FROM contact_log GROUP BY ALL
+"""
+
+DATE_LENGTH_PROFILE_SQL = """
+SELECT CAST(length(contact_date) AS INTEGER) AS text_length, count(*) AS n, min(contact_date) AS example FROM contact_log GROUP BY ALL
+"""
+
+END_BEFORE_START_SQL = """
+SELECT contact_id, started_at, ended_at FROM contact_log WHERE ended_at < started_at ORDER BY ALL LIMIT 5
+"""
+
+START_BEFORE_QUEUE_SQL = """
+SELECT contact_id, queued_at, started_at FROM contact_log WHERE started_at < queued_at ORDER BY ALL LIMIT 5
+"""
+
+PREVIEW_CONTACTS_SQL = _with_star("SELECT * FROM stg_contacts_d ORDER BY ALL NULLS LAST LIMIT 5")
+
+PREVIEW_SURVEYS_SQL = _with_star("SELECT * FROM stg_surveys ORDER BY ALL NULLS LAST LIMIT 5")
+
+PREVIEW_REASONS_SQL = "SELECT contact_id, service, reason FROM contact_reasons ORDER BY ALL NULLS LAST LIMIT 5"
+
+CLUSTERED_FACT_WRITE_SQL = _with_star("""
+SELECT * FROM fact_contact WHERE contact_date BETWEEN DATE '2025-03-01' AND DATE '2025-03-31'
+""")
+
+REASON_SHARE_LABEL_SQL = _with_star("""
+SELECT service, reason, n || ' (' || tenths // 10 || '.' || tenths % 10 || '%)' AS label
+FROM (SELECT reason_key, count(*) AS n, CAST((2000 * count(*) + sum(count(*)) OVER ()) // (2 * sum(count(*)) OVER ()) AS BIGINT) AS tenths
+      FROM fact_contact GROUP BY reason_key)
+LEFT JOIN dim_reason USING (reason_key)
+""")
+
+CHANNEL_MONTH_KPIS_SQL = _with_star("""
+SELECT channel, CAST(date_trunc('month', contact_date) AS DATE) AS month, count(*) AS incoming, count(DISTINCT contact_id) AS finished,
+       avg(handle_s) AS avg_handle_s, avg(wait_s) AS avg_wait_s, avg(csat) AS csat, count(csat) / count(*) AS response_rate
+FROM fact_contact WHERE contact_date IS NOT NULL GROUP BY ALL
+""")
+
+AGENT_MONTH_SCORECARD_SQL = _with_shifts("""
+, c AS (SELECT agent_key, date_trunc('month', contact_date) AS month, count(*) AS contacts, avg(handle_s) AS avg_handle_s, avg(csat) AS csat
+        FROM fact_contact WHERE contact_date IS NOT NULL AND agent_key IS NOT NULL GROUP BY ALL),
+s AS (SELECT agent_key, date_trunc('month', shift_date) AS month, count(*) AS shifts, avg(CAST(NOT broken AS INTEGER)) AS adherence_rate
+      FROM shift_flags WHERE shift_date IS NOT NULL GROUP BY ALL)
+SELECT agent_name, CAST(month AS DATE) AS month, coalesce(contacts, 0) AS contacts, avg_handle_s, csat, coalesce(shifts, 0) AS shifts, adherence_rate
+FROM c FULL JOIN s USING (agent_key, month) JOIN dim_agent USING (agent_key)
+""")
+
+WEEKLY_ADHERENCE_TREND_SQL = _with_shifts("""
+SELECT CAST(date_trunc('week', shift_date) AS DATE) AS week, agent_channel, count(*) AS shifts, count(*) FILTER (WHERE broken) AS failed,
+       count(*) FILTER (WHERE NOT broken) / count(*) AS rate
+FROM shift_flags WHERE shift_date IS NOT NULL GROUP BY ALL
+""")
+
+
 def reference_sql() -> dict[str, str]:
     """Job name to the SQL that states its result."""
     return {
@@ -475,6 +532,18 @@ def reference_sql() -> dict[str, str]:
         "hourly_arrival_profile": HOURLY_ARRIVAL_PROFILE_SQL,
         "agent_channel_rank": AGENT_CHANNEL_RANK_SQL,
         "monthly_kpi_rollup": MONTHLY_KPI_ROLLUP_SQL,
+        "service_time_length_profile": SERVICE_TIME_LENGTH_PROFILE_SQL,
+        "date_length_profile": DATE_LENGTH_PROFILE_SQL,
+        "end_before_start": END_BEFORE_START_SQL,
+        "start_before_queue": START_BEFORE_QUEUE_SQL,
+        "preview_table": PREVIEW_CONTACTS_SQL,
+        "preview_surveys": PREVIEW_SURVEYS_SQL,
+        "preview_reasons": PREVIEW_REASONS_SQL,
+        "clustered_fact_write": CLUSTERED_FACT_WRITE_SQL,
+        "reason_share_label": REASON_SHARE_LABEL_SQL,
+        "channel_month_kpis": CHANNEL_MONTH_KPIS_SQL,
+        "agent_month_scorecard": AGENT_MONTH_SCORECARD_SQL,
+        "weekly_adherence_trend": WEEKLY_ADHERENCE_TREND_SQL,
         "channel_period_comparison": CHANNEL_PERIOD_COMPARISON_SQL,
         "filtered_dashboard": FILTERED_DASHBOARD_SQL,
     }

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskpulse.functions.channels import tidy_channel
-from deskpulse.functions.clock import week_start
+from deskpulse.functions.clock import month_start, week_start
 from deskpulse.functions.rules import DEFAULT_POLICY
 from deskpulse.operators.intervals import HOUR, by_hour, open_spans
 from deskpulse.operators.staging import stage_contacts, stage_roster, stage_shift_log
@@ -102,3 +102,27 @@ def late_start_minutes(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if((F.col("late_s") > 0) & (F.col("late_s") <= grace)).alias("in_grace"),
         F.count_if(F.col("late_s") > grace).alias("late"),
         (F.avg("late_s") / 60).alias("mean_min"), (F.median("late_s") / 60).alias("median_min"), (F.max("late_s") / 60).alias("max_min"))
+
+
+def service_level_by_month(spark: SparkSession, folder: str, target_s: int = 300) -> DataFrame:
+    """Per channel and month: contacts, those with a known wait, and those picked up within ``target_s``.
+
+    A pick-up before the contact was queued means a wrong clock or a passed midnight: no known wait.
+    """
+    contacts = stage_contacts(newest_contacts(read_raw_table(spark, folder, "contact_log"))).where("contact_date IS NOT NULL")
+    levels = contacts.groupBy(tidy_channel("channel").alias("channel"), month_start("contact_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("contacts"), F.count_if(F.col("wait_s") >= 0).alias("measured"),
+        F.count_if(F.col("wait_s").between(0, target_s)).alias("within_target"))
+    return levels.withColumn("service_level", F.try_divide("within_target", "measured"))
+
+
+def survey_response_by_agent(spark: SparkSession, folder: str) -> DataFrame:
+    """Per agent and channel: contacts, those that were asked for a score, and those that gave one."""
+    log = read_raw_table(spark, folder, "contact_log")
+    handled = log.select("agent_name", tidy_channel("channel").alias("channel"), "contact_id").distinct()
+    asked = read_raw_table(spark, folder, "survey_responses").groupBy("contact_id").agg((F.count("csat") > 0).alias("gave"))
+    counts = handled.join(asked, "contact_id", "left").groupBy("agent_name", "channel").agg(
+        F.count(F.lit(1)).alias("contacts"), F.count("gave").alias("surveyed"), F.count_if("gave").alias("answered"))
+    return counts.withColumns({
+        "response_rate": F.col("answered") / F.col("contacts"),
+        "non_response_share": F.try_divide(F.col("surveyed") - F.col("answered"), F.col("surveyed"))})

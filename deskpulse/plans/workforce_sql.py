@@ -97,11 +97,33 @@ GROUP BY agent_name, week
 """
 
 
+SERVICE_LEVEL_BY_MONTH_SQL = f"""
+WITH {NEWEST_CONTACTS},
+waits AS (SELECT {_channel('channel')} AS channel, CAST(date_trunc('month', work_date) AS DATE) AS month, started_at_s - queued_at_s AS wait_s
+          FROM newest WHERE work_date IS NOT NULL)
+SELECT channel, month, count(*) AS contacts, count(*) FILTER (WHERE wait_s >= 0) AS measured,
+       count(*) FILTER (WHERE wait_s BETWEEN 0 AND 300) AS within_target,
+       count(*) FILTER (WHERE wait_s BETWEEN 0 AND 300) / nullif(count(*) FILTER (WHERE wait_s >= 0), 0) AS service_level
+FROM waits GROUP BY channel, month
+"""
+
+SURVEY_RESPONSE_BY_AGENT_SQL = f"""
+WITH handled AS (SELECT DISTINCT agent_name, {_channel('channel')} AS channel, contact_id FROM contact_log),
+asked AS (SELECT contact_id, count(csat) > 0 AS answered FROM survey_responses GROUP BY contact_id)
+SELECT agent_name, channel, count(*) AS contacts, count(answered) AS surveyed, count(*) FILTER (WHERE answered) AS answered,
+       count(*) FILTER (WHERE answered) / count(*) AS response_rate,
+       count(*) FILTER (WHERE NOT answered) / nullif(count(answered), 0) AS non_response_share
+FROM handled LEFT JOIN asked USING (contact_id) GROUP BY agent_name, channel
+"""
+
+
 def workforce_sql() -> dict[str, str]:
     """Job name to the SQL that states its result."""
     return {
         "agent_utilisation": AGENT_UTILISATION_SQL,
         "staffing_balance": STAFFING_BALANCE_SQL,
         "agent_absence": AGENT_ABSENCE_SQL,
+        "service_level_by_month": SERVICE_LEVEL_BY_MONTH_SQL,
+        "survey_response_by_agent": SURVEY_RESPONSE_BY_AGENT_SQL,
         "late_start_minutes": LATE_START_MINUTES_SQL,
     }

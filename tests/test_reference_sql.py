@@ -12,8 +12,13 @@ from deskpulse.plans.workforce_sql import workforce_sql
 MODULES = (warehouse, profiling, measures, reports, trends, workforce)
 STATEMENTS = reference_sql() | workforce_sql()
 
+PREVIEWS = {"preview_table": warehouse.preview_staged_contacts, "preview_surveys": warehouse.preview_staged_surveys,
+            "preview_reasons": warehouse.preview_staged_reasons}
+
 
 def job(name):
+    if name in PREVIEWS:
+        return PREVIEWS[name]
     for module in MODULES:
         fn = getattr(module, name, None)
         if callable(fn):
