@@ -3,8 +3,9 @@
 Every step is a built-in Spark expression. A string of one character class
 (hexadecimal digits, base64, or base64 with - and _ as in addresses) is scanned with a sliding window whose
 Shannon entropy is updated from the counts of the leaving and the entering
-character. Runs of high-entropy windows become spans unless each of them overlaps
-something on the allow list.
+character. Runs of high-entropy windows become spans, unless they stand beside nothing
+but parts on the allow list, or read like names: words and numbers of some length, where
+random strings change between letters, capitals and digits at every other character.
 """
 
 from __future__ import annotations
@@ -31,6 +32,9 @@ CHARACTER_CLASSES = (
     (_URL_SAFE + r"[A-Za-z0-9_-]{20,}+", 3.8),
 )
 ALLOWED = r"(?i)example|sample|placeholder|dummy|(.)\1{5}|0123456|abcdefg"
+#: stretches of a name: a word, capitals or a number
+STRETCH = r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+"
+NAME_STRETCH = 2.8  # least mean length of the stretches of a name or path
 MASK = "[secret]"
 _NO_SPANS = "array<struct<start:int,kind:int,end:int>>"
 
@@ -43,19 +47,16 @@ def _spans(text: Column, pattern: str, group: int, kind: str, locate) -> Column:
     matches and of the gaps between them, so a text is read once per pattern.
     """
     none = F.array().cast(_NO_SPANS)
-    matches = F.arrays_zip(
-        F.split(text, pattern, -1).alias("gap"),
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("part"),
-    )
+    groups = {"match": 0} | ({"part": group} if group else {})
+    matches = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
+                           *[F.regexp_extract_all(text, F.lit(pattern), F.lit(g)).alias(name) for name, g in groups.items()])
 
     def step(done: Column, x: Column) -> Column:
         begin = done["at"] + F.length(x["gap"])
-        span = locate(x["match"], x["part"])
-        found = F.array(F.struct((begin + span["first"]).alias("start"), F.lit(KINDS.index(kind)).alias("kind"),
-                                 (begin + span["last"]).alias("end")))
-        return F.struct((begin + F.coalesce(F.length(x["match"]), F.lit(0))).alias("at"),
-                        F.when(span.isNotNull(), F.concat(done["spans"], found)).otherwise(done["spans"]).alias("spans"))
+        spans = F.filter(F.array(locate(x["match"], x["part" if group else "match"])), lambda span: span.isNotNull())
+        found = F.transform(spans, lambda span: F.struct(
+            (begin + span["first"]).alias("start"), F.lit(KINDS.index(kind)).alias("kind"), (begin + span["last"]).alias("end")))
+        return F.struct((begin + F.coalesce(F.length(x["match"]), F.lit(0))).alias("at"), F.concat(done["spans"], found).alias("spans"))
 
     spans = F.aggregate(matches, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda done: done["spans"])
     return F.when(text.rlike(pattern), spans).otherwise(none)
@@ -66,43 +67,50 @@ def _long_enough(least: int):
     return lambda match, part: F.when(F.length(part) >= least, F.struct(F.lit(0).alias("first"), F.length(match).alias("last")))
 
 
+def _reads_like_a_name(string: Column) -> Column:
+    """Whether the letters and digits of a string come in stretches as long as those of words and numbers."""
+    return F.length(F.regexp_replace(string, "[^A-Za-z0-9]", "")) >= NAME_STRETCH * F.regexp_count(string, F.lit(STRETCH))
+
+
 def _random_run(least_bits: float):
     """From the first to the last window of a string whose entropy reaches the least.
 
     With c the count of each character in a window of w, the entropy is
-    log2(w) - sum(c log2 c) / w. Moving on by one character changes two counts.
+    log2(w) - sum(c log2 c) / w. Moving on by one character changes two counts, and the window
+    is carried along, so the time grows with the length of the string.
     An allowed part clears only a string that is not random enough beside it: a long
-    key may hold six equal characters by chance, and then counts in full.
+    key may hold six equal characters by chance, and then counts in full. A path counts if it or
+    one of its parts doesn't read like a name.
     """
     most = WINDOW * (math.log2(WINDOW) - least_bits) + 1e-9
-    weight = lambda c: F.when(c > 0, c * F.log2(c.cast("double"))).otherwise(0.0)
-
-    def run(match: Column) -> Column:
-        count = lambda window, c: F.lit(WINDOW) - F.length(F.replace(window, c, F.lit("")))
-        first = F.substring(match, 1, WINDOW)
-        begin = F.aggregate(F.sequence(F.lit(1), F.lit(WINDOW)), F.lit(0.0),
-                            lambda s, i: s + F.log2(count(first, F.substr(match, i, F.lit(1))).cast("double")))
-
-        def step(state: Column, i: Column) -> Column:
-            before = F.substr(match, i - WINDOW, F.lit(WINDOW))
-            gone, new = F.substr(match, i - WINDOW, F.lit(1)), F.substr(match, i, F.lit(1))
-            had, has = count(before, gone), count(before, new) - (gone == new).cast("int")
-            total = F.when(i == WINDOW, state["total"]).otherwise(
-                state["total"] - weight(had) + weight(had - 1) - weight(has) + weight(has + 1))
-            high = total <= most
-            return F.struct(total.alias("total"),
-                            F.coalesce(state["first"], F.when(high, i - WINDOW)).alias("first"),
-                            F.when(high, i).otherwise(state["last"]).alias("last"))
-
+    weights = [0.0] + [c * math.log2(c) for c in range(1, WINDOW + 1)]
+    gained = F.lit([after - before for before, after in zip(weights, weights[1:])])  # by one more of c equal characters
+
+    def seen(state: Column) -> dict[str, Column]:
+        """First and last position of random windows, the state's own included."""
+        high = (state["at"] >= WINDOW) & (state["total"] <= most)
+        return {"first": F.coalesce(state["first"], F.when(high, state["at"] - WINDOW)), "last": F.when(high, state["at"]).otherwise(state["last"])}
+
+    def step(state: Column, new: Column) -> Column:
+        window = state["window"]
+        count = lambda text, c: F.length(text) - F.length(F.replace(text, c, F.lit("")))
+        rest = F.substring(window, 2, WINDOW)  # a window that isn't full yet begins with blanks
+        gone = F.substring(window, 1, 1)
+        left = F.when(gone == " ", 0.0).otherwise(F.get(gained, count(window, gone) - 1))
+        return F.struct(F.concat(rest, new).alias("window"), (state["total"] - left + F.get(gained, count(rest, new))).alias("total"),
+                        (state["at"] + 1).alias("at"), *[c.alias(name) for name, c in seen(state).items()])
+
+    def run(string: Column) -> Column:
         nothing = F.lit(None).cast("int")
-        return F.aggregate(F.sequence(F.lit(WINDOW), F.length(match)),
-                           F.struct(begin.alias("total"), nothing.alias("first"), nothing.alias("last")), step,
-                           lambda state: F.when(state["first"].isNotNull(), F.struct(state["first"].alias("first"), state["last"].alias("last"))))
+        start = F.struct(F.lit(" " * WINDOW).alias("window"), F.lit(0.0).alias("total"), F.lit(0).alias("at"), nothing.alias("first"), nothing.alias("last"))
+        return F.aggregate(F.split(string, "", -1), start, step, lambda state: F.struct(*[c.alias(name) for name, c in seen(state).items()]))
 
     def locate(match: Column, _: Column) -> Column:
-        beside = F.exists(F.split(match, ALLOWED), lambda part: F.when(F.length(part) >= WINDOW, run(part)).isNotNull())
+        judged = F.filter(F.concat(F.array(match), F.split(match, "/")), lambda part: F.length(part) >= WINDOW)
+        random = F.exists(judged, lambda part: ~_reads_like_a_name(part))
+        runs = F.filter(F.transform(F.split(match, ALLOWED), run), lambda found: found["first"].isNotNull())
         whole = F.struct(F.lit(0).alias("first"), F.length(match).alias("last"))
-        return F.when(match.isNotNull(), F.when(~match.rlike(ALLOWED), run(match)).when(beside, whole))
+        return F.when(random, F.when(match.rlike(ALLOWED), F.when(F.size(runs) > 0, whole)).otherwise(F.get(runs, F.lit(0))))
 
     return locate
 
