@@ -4,7 +4,7 @@ A text is cut into pieces: its paragraphs, and within them stretches of over 40
 characters that end with a sentence, or after 120 characters. Each piece is hashed to a wide vector of bits, and the
 fingerprint is the sum of these vectors, kept in 32-bit lanes that are packed two
 to a 64-bit word and wrap around. Equal multisets of pieces have equal sums,
-adding or deleting a piece adds or subtracts its vector, and the distance of two
+adding or deleting a piece adds or subtracts its vector, blank lines count for nothing, and the distance of two
 sums estimates how many pieces differ. Built-in Spark expressions do all the work.
 """
 
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PIECE = r"[^\n]{1,40}[^\n.!?]{0,80}[.!?]*+\n?|\n"
+PIECE = r"[^\n]{1,40}[^\n.!?]{0,80}[.!?]*+"  # without the line break, so that a last line is like any other
 SEEDS = (1, 2)  # 64 lanes from each
 _BIT = 0x0000000100000001  # lowest bit of both lanes of a word
 

@@ -23,12 +23,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskpulse.llm.hits import split_by_ids
 from deskpulse.llm.scratch import Scratch, then_trimmed
 from deskpulse.llm.words import LOWER, deletion_hashes, sequence_hashes, word_bounds, stretch_hashes
 
 LEAST_WORDS = 5  # of both lines, for an edit to count ...
 LEAST_CHARACTERS = 20  # ... or of the words that stay equal, for long words and scripts without spaces
-BROADCAST_LINES = 1_000_000  # at most 20 MB of line numbers; longer lists are joined, which moves the texts
 
 
 def _hashed(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -75,11 +75,6 @@ def line_keys(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return found.select("id", "line", "whole", F.when(F.col("long"), F.array(*halves)).alias("halves"))
 
 
-def _sent_if_small(lists: DataFrame, lines: int) -> DataFrame:
-    """Lists of lines by document, sent to all tasks if they hold few enough lines."""
-    return F.broadcast(lists) if lines <= BROADCAST_LINES else lists
-
-
 def line_variants(docs: DataFrame, chosen: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(id, line, text, slots, variants): the chosen lines, with the hash of the line itself at
     slot 0 and of the line without its first, second, ... word at slots 1, 2, ...
@@ -103,9 +98,10 @@ def line_variants(docs: DataFrame, chosen: DataFrame, id_col: str, text_col: str
                     rows.append((row, line, texts[line], slots, variants[slots]))
             yield pd.DataFrame(rows, columns=["id", "line", "text", "slots", "variants"])
 
-    lines = _sent_if_small(chosen.groupBy("id").agg(F.collect_set("line").alias("lines")), chosen.count())
+    lines = chosen.groupBy("id").agg(F.collect_set("line").alias("lines"))
     kind = docs.schema[id_col].dataType.simpleString()
-    rows = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).dropna().join(lines, "id")
+    texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).dropna()
+    rows = split_by_ids(texts, chosen, "id")[0].join(lines.hint("merge"), "id")
     return rows.select("id", "text", "lines").mapInPandas(run, f"id {kind}, line int, text string, slots array<int>, variants array<long>")
 
 
@@ -174,12 +170,12 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
             .where(near_equal("text", "earlier")).select("place.*"))
 
     repeats = lines.join(distinct.select("whole", "first"), "whole").where(place != F.col("first")).select("id", "line")
-    gone = scratch.save(repeats.unionByName(near).groupBy("id").agg(F.collect_set("line").alias("_gone")), "gone")
+    gone = scratch.save(repeats.unionByName(near).groupBy("id").agg(F.collect_set("line").alias("lines")), "gone")
     scratch.drop("lines", "distinct", "chosen", "variants")
-    gone = _sent_if_small(gone.withColumnRenamed("id", "_gone_id"), gone.agg(F.sum(F.size("_gone"))).first()[0] or 0)
-    hit = F.col("_gone").isNotNull()
-    rest = without_lines(F.when(hit, F.col(text_col)), F.col("_gone"))  # other texts stay out of Python
-    return (docs.join(gone, docs[id_col] == gone["_gone_id"], "left")
-            .withColumn(text_col, F.when(hit, rest).otherwise(F.col(text_col)))
-            .withColumn(removed_col, F.coalesce(F.array_size("_gone"), F.lit(0)).cast("long"))
-            .drop("_gone", "_gone_id"))
+    hit, untouched = split_by_ids(docs, gone, id_col)
+    joined = hit.alias("doc").join(gone.alias("gone").hint("merge"), F.col(f"doc.`{id_col}`") == F.col("gone.id"), "left")
+    numbers, text = F.col("gone.lines"), F.col(f"doc.`{text_col}`")
+    cut = {text_col: F.when(numbers.isNull(), text).otherwise(without_lines(F.when(numbers.isNotNull(), text), numbers))}  # others stay out of Python
+    kept = [cut.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns if c != removed_col]
+    cut = joined.select(*kept, F.coalesce(F.array_size(numbers), F.lit(0)).cast("long").alias(removed_col))
+    return cut.unionByName(untouched.withColumn(removed_col, F.lit(0).cast("long")).select(cut.columns))

@@ -27,6 +27,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deskpulse.llm.hits import split_by_ids
 from deskpulse.llm.scratch import Scratch, then_trimmed
 from deskpulse.llm.words import mix, shingle_set
 from deskpulse.operators.graph import component_roots
@@ -37,7 +38,6 @@ FAN_OUT = 16
 LEAF_ROWS = 20_000  # a larger leaf is searched in pairs of blocks of about this size
 BUNDLE_ROWS = 5_000  # small leaves are searched together, about so many rows at a time
 COUNT_ROWS = 2_000  # a larger component is counted in pairs of blocks of about this size
-BROADCAST_PAIRS = 500_000  # ids of at most so many pairs are sent to all tasks, of more they are joined
 # Shares 4/5 of the union: 100 * common >= 80 * (a + b - common), so 9 * common >= 4 * (a + b)
 _COMMON, _SIZES = 9, 4
 
@@ -208,10 +208,8 @@ def count_links(docs: DataFrame, roots: DataFrame, id_col: str, text_col: str) -
     members = roots.unionByName(sizes.select(F.col("component").alias("node"), "component")).join(sizes, "component")
     blocks = F.ceil(F.col("rows") / COUNT_ROWS).cast("int")
     ids = members.select(F.col("node").alias("id"))
-    if ids.count() <= BROADCAST_PAIRS:
-        ids = F.broadcast(ids)
     kind = docs.schema[id_col].dataType.simpleString()
-    texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).join(ids, "id", "left_semi")
+    texts = split_by_ids(docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")), ids, "id")[0]
     dealt = (members.withColumn("block", F.pmod(F.xxhash64("node"), blocks).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
              .withColumn("first", F.least("block", "other")).withColumn("last", F.greatest("block", "other")))
@@ -224,10 +222,8 @@ def count_links(docs: DataFrame, roots: DataFrame, id_col: str, text_col: str) -
 
 def verified(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The (a, b) pairs of ids whose whole texts reach the threshold. ``pairs`` is a written table."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    if pairs.count() <= BROADCAST_PAIRS:
-        ids = F.broadcast(ids)
-    texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).join(ids, "id", "left_semi")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+    texts = split_by_ids(docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")), ids, "id")[0].hint("merge")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingles = lru_cache(maxsize=64)(shingle_set)  # rows arrive sorted by b

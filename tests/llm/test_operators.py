@@ -98,6 +98,13 @@ def test_fingerprint_sums(spark):
     assert row["a"] == row["b"] == row["d"] and row["c"] == row["e"] and row["same"] == 1.0 and not any(row["none"])
 
 
+@pytest.mark.parametrize("first, second", [("one", "two"), ("one\n", "two"), ("one\n", "two\n"), ("one. And a long sentence, that goes on. End", "é\n\nz")])
+def test_fingerprints_ignore_the_order_of_paragraphs(spark, first, second):
+    texts = [first, first.rstrip("\n") + "\n" + second, second.rstrip("\n") + "\n" + first, second]
+    one, both, turned, other = (r[0] for r in documents(spark, texts).orderBy("doc_id").select(fingerprints.fingerprint(F.col("text"))).collect())
+    assert both == turned == [x + y for x, y in zip(one, other)] and one != other
+
+
 def test_urls(spark):
     pages = spark.createDataFrame([(1, "https://WWW.shop.example.com/en/x?q"), (2, None), (3, "no scheme"), (4, "http://a.org"),
                                    (5, "http://free-casino-slots.org/en/")], "page_id long, url string")

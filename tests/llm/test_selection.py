@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from deskpulse.llm import importance, mixing, negatives
+from deskpulse.llm import hits, importance, mixing, negatives
 
 DOCS = "doc_id long, text string, source string, size long, key string, rank int"
 
@@ -139,3 +139,13 @@ def test_packed_scores_are_exact(scale, shift):
     exact = [[sum(int(x) * int(y) for x, y in zip(a, r)) for r in rows] for a in anchors]
     held = [[max(-negatives.LONG, min(negatives.LONG, s)) for s in line] for line in exact]
     assert negatives.packed_scores(anchors, rows).tolist() == held
+
+
+def test_ids_split_documents(spark, monkeypatch):
+    monkeypatch.setattr(hits, "WORDS", 8)
+    rows = [(i, "t", "s") for i in [*range(2000), 5, None]]
+    ids = spark.createDataFrame([(i,) for i in [*range(0, 60, 2), None]], "other long")
+    named, rest = (part.collect() for part in hits.split_by_ids(docs(spark, rows), ids, "doc_id"))
+    assert sorted(map(str, named + rest)) == sorted(map(str, docs(spark, rows).collect()))
+    assert {r["doc_id"] for r in named} >= set(range(0, 60, 2)) and len(named) < 400
+    assert None in {r["doc_id"] for r in rest}
