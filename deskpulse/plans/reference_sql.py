@@ -450,6 +450,11 @@ PREVIEW_SURVEYS_SQL = _with_star("SELECT * FROM stg_surveys ORDER BY ALL NULLS L
 
 PREVIEW_REASONS_SQL = "SELECT contact_id, service, reason FROM contact_reasons ORDER BY ALL NULLS LAST LIMIT 5"
 
+STAGING_PREVIEW_SQL = _with_star("""
+(SELECT 'stage_surveys' AS table_name, contact_id, csat, NULL AS service, NULL AS reason FROM stg_surveys ORDER BY ALL NULLS LAST LIMIT 5)
+UNION ALL (SELECT 'stage_reasons', contact_id, NULL, service, reason FROM contact_reasons ORDER BY ALL NULLS LAST LIMIT 5)
+""")
+
 CLUSTERED_FACT_WRITE_SQL = _with_star("""
 SELECT * FROM fact_contact WHERE contact_date BETWEEN DATE '2025-03-01' AND DATE '2025-03-31'
 """)
@@ -539,6 +544,7 @@ def reference_sql() -> dict[str, str]:
         "preview_table": PREVIEW_CONTACTS_SQL,
         "preview_surveys": PREVIEW_SURVEYS_SQL,
         "preview_reasons": PREVIEW_REASONS_SQL,
+        "staging_preview": STAGING_PREVIEW_SQL,
         "clustered_fact_write": CLUSTERED_FACT_WRITE_SQL,
         "reason_share_label": REASON_SHARE_LABEL_SQL,
         "channel_month_kpis": CHANNEL_MONTH_KPIS_SQL,

@@ -68,6 +68,13 @@ def preview_staged_reasons(spark: SparkSession, folder: str) -> DataFrame:
     return analytic_checks.preview_table(load_star(spark, folder).stg_reasons, 5)
 
 
+def staging_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The first five staged surveys and the first five staged reasons, side by side."""
+    previews = {"stage_surveys": preview_staged_surveys(spark, folder), "stage_reasons": preview_staged_reasons(spark, folder)}
+    surveys, reasons = (rows.withColumn("table_name", F.lit(name)) for name, rows in previews.items())
+    return surveys.unionByName(reasons, allowMissingColumns=True).select("table_name", "contact_id", "csat", "service", "reason")
+
+
 # ----------------------------------------------------------------- the star
 
 

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import math
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskpulse.functions.channels import tidy_channel
-from deskpulse.functions.clock import month_start, week_start
+from deskpulse.functions.clock import month_start, week_start, weekday_sunday0
 from deskpulse.functions.rules import DEFAULT_POLICY
 from deskpulse.operators.intervals import HOUR, by_hour, open_spans
+from deskpulse.operators.measures import join_on_groups
 from deskpulse.operators.staging import stage_contacts, stage_roster, stage_shift_log
 from deskpulse.operators.versions import newest_contacts
+from deskpulse.plans.warehouse import load_star
+from deskpulse.session import computed_once
 from deskpulse.sources.tables import read_raw_table
 
 AGENT_DAY = ["agent_name", "work_date"]
@@ -126,3 +132,64 @@ def survey_response_by_agent(spark: SparkSession, folder: str) -> DataFrame:
     return counts.withColumns({
         "response_rate": F.col("answered") / F.col("contacts"),
         "non_response_share": F.try_divide(F.col("surveyed") - F.col("answered"), F.col("surveyed"))})
+
+
+def agents_for(load: float, handle_s: float, target_s: float, share: float) -> int:
+    """Fewest agents of whom a ``share`` of contacts waits at most ``target_s`` (Erlang C).
+
+    ``load`` is the mean number of contacts in work. The share of busy lines without a queue grows with each
+    agent from that of one agent less, which keeps large loads within range.
+    """
+    agents, blocked = 0, 1.0
+    while True:
+        agents += 1
+        blocked = load * blocked / (agents + load * blocked)
+        if agents > load:
+            waiting = blocked / (1 - load / agents * (1 - blocked))
+            if 1 - waiting * math.exp(-(agents - load) * target_s / handle_s) >= share:
+                return agents
+
+
+def staffing_requirement(spark: SparkSession, folder: str, target_s: int = 300, share: float = 0.8) -> DataFrame:
+    """Agents needed per weekday, hour and channel so that ``share`` of contacts is picked up within ``target_s``.
+
+    Arrivals are a mean over all dates of the weekday in the log's span, those without contacts included.
+    """
+    contacts = stage_contacts(newest_contacts(read_raw_table(spark, folder, "contact_log"))).where("contact_date IS NOT NULL AND queued_at_s IS NOT NULL")
+    slot = [weekday_sunday0("contact_date").alias("weekday"), F.floor(F.col("queued_at_s") / HOUR).cast("int").alias("hour"), tidy_channel("channel").alias("channel")]
+    slots = computed_once(contacts.groupBy(*slot).agg(
+        F.count(F.lit(1)).alias("contacts"), F.avg(F.when(F.col("handle_s") > 0, F.col("handle_s"))).alias("handle_s"),
+        F.min("contact_date").alias("first"), F.max("contact_date").alias("last")))
+    span = slots.agg(F.min("first").alias("from"), F.max("last").alias("to"))
+    weeks = lambda day: F.floor((F.datediff(day, F.lit("1970-01-04").cast("date")) - F.col("weekday")) / 7)  # since a Sunday
+    dates = weeks(F.col("to")) - weeks(F.date_sub("from", 1))
+    load = F.col("arrivals") * F.col("handle_s") / HOUR
+
+    def needed(load: pd.Series, handle_s: pd.Series) -> pd.Series:
+        return pd.Series([None if pd.isna(x) else agents_for(x, h, target_s, share) for x, h in zip(load, handle_s)], dtype="Int64")
+
+    loaded = join_on_groups(slots.drop("first", "last"), span, []).withColumn("arrivals", F.col("contacts") / dates).withColumn("load", load)
+    return loaded.select("weekday", "hour", "channel", "arrivals", "handle_s", "load", F.pandas_udf(needed, "long")("load", "handle_s").alias("agents_needed"))
+
+
+def fair_agent_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Each agent's handle time and satisfaction beside the team's on the same mix of channels and reasons.
+
+    Sums and counts per agent and kind of contact are all that is compared, so neither a busy agent nor a
+    common kind gathers its contacts in one task.
+    """
+    kind = ["channel", "service", "reason"]
+    rows = load_star(spark, folder).named_contacts(["agent_name", "service", "reason"]).withColumn("channel", tidy_channel("channel"))
+    sums = rows.groupBy("agent_name", *kind).agg(
+        F.sum("handle_s").cast("double").alias("handle_sum"), F.count("handle_s").alias("timed"),
+        F.sum(F.col("csat").cast("decimal(20,1)")).cast("double").alias("csat_sum"), F.count("csat").alias("rated"))
+    team = Window.partitionBy(*kind)
+
+    def expected(total: str, n: str) -> Column:
+        return F.col(n) * F.try_divide(F.sum(total).over(team), F.sum(n).over(team))
+
+    sums = sums.withColumns({"handle_expected": expected("handle_sum", "timed"), "csat_expected": expected("csat_sum", "rated")})
+    mean = lambda total, n: F.try_divide(F.sum(total), F.sum(n))
+    return sums.groupBy("agent_name").agg(
+        F.sum("timed").alias("timed"), mean("handle_sum", "timed").alias("avg_handle_s"), mean("handle_expected", "timed").alias("expected_handle_s"),
+        F.sum("rated").alias("rated"), mean("csat_sum", "rated").alias("avg_csat"), mean("csat_expected", "rated").alias("expected_csat"))

@@ -6,7 +6,7 @@ with each other or with the hours of a day.
 
 from __future__ import annotations
 
-from deskpulse.plans.reference_sql import _day, _seconds, _shift_seconds
+from deskpulse.plans.reference_sql import STAR_CTES, _day, _seconds, _shift_seconds
 
 NEWEST_CONTACTS = f"""
 newest AS (
@@ -117,6 +117,35 @@ FROM handled LEFT JOIN asked USING (contact_id) GROUP BY agent_name, channel
 """
 
 
+STAFFING_REQUIREMENT_SQL = f"""
+WITH {NEWEST_CONTACTS},
+taken AS (SELECT *, dayofweek(work_date) AS weekday, {_channel('channel')} AS tidy FROM newest WHERE work_date IS NOT NULL AND queued_at_s IS NOT NULL),
+days AS (SELECT dayofweek(day) AS weekday, count(*) AS n
+         FROM (SELECT unnest(generate_series(min(work_date), max(work_date), INTERVAL 1 DAY)) AS day FROM taken) GROUP BY ALL),
+slots AS (SELECT weekday, queued_at_s // 3600 AS hour, tidy AS channel, count(*) / any_value(n) AS arrivals,
+                 avg(ended_at_s - started_at_s) FILTER (WHERE ended_at_s > started_at_s) AS handle_s
+          FROM taken JOIN days USING (weekday) GROUP BY ALL),
+loads AS (SELECT *, arrivals * handle_s / 3600 AS load FROM slots),
+terms AS (SELECT *, exp(k * ln(load) - lgamma(k + 1) - load) AS p
+          FROM (SELECT *, unnest(range(CAST(floor(load) AS BIGINT) + 60)) AS k FROM loads WHERE load IS NOT NULL)),
+sums AS (SELECT *, sum(p) OVER (PARTITION BY weekday, hour, channel ORDER BY k ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS below FROM terms),
+needed AS (SELECT weekday, hour, channel, min(k) AS agents_needed
+           FROM (SELECT *, p * k / (k - load) AS queue FROM sums WHERE k > load)
+           WHERE 1 - queue / (below + queue) * exp(-(k - load) * 300 / handle_s) >= 0.8 GROUP BY ALL)
+SELECT CAST(l.weekday AS INTEGER) AS weekday, CAST(l.hour AS INTEGER) AS hour, l.channel, arrivals, handle_s, load, agents_needed
+FROM loads l LEFT JOIN needed n ON n.weekday = l.weekday AND n.hour = l.hour AND n.channel IS NOT DISTINCT FROM l.channel
+"""
+
+FAIR_AGENT_COMPARISON_SQL = f"""
+WITH {STAR_CTES.strip()},
+kinds AS (SELECT agent_key, handle_s, csat, avg(handle_s) OVER kind AS team_handle_s, avg(csat) OVER kind AS team_csat
+          FROM fact_contact WINDOW kind AS (PARTITION BY {_channel('channel')}, reason_key))
+SELECT agent_name, count(handle_s) AS timed, avg(handle_s) AS avg_handle_s, avg(team_handle_s) FILTER (WHERE handle_s IS NOT NULL) AS expected_handle_s,
+       count(csat) AS rated, avg(csat) AS avg_csat, avg(team_csat) FILTER (WHERE csat IS NOT NULL) AS expected_csat
+FROM kinds LEFT JOIN dim_agent USING (agent_key) GROUP BY agent_name
+"""
+
+
 def workforce_sql() -> dict[str, str]:
     """Job name to the SQL that states its result."""
     return {
@@ -125,5 +154,7 @@ def workforce_sql() -> dict[str, str]:
         "agent_absence": AGENT_ABSENCE_SQL,
         "service_level_by_month": SERVICE_LEVEL_BY_MONTH_SQL,
         "survey_response_by_agent": SURVEY_RESPONSE_BY_AGENT_SQL,
+        "staffing_requirement": STAFFING_REQUIREMENT_SQL,
+        "fair_agent_comparison": FAIR_AGENT_COMPARISON_SQL,
         "late_start_minutes": LATE_START_MINUTES_SQL,
     }
