@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from deskpulse.operators import star as dims
 from deskpulse.operators.sequence import with_dense_ids
 from deskpulse.operators.star import Star
-from deskpulse.sources.parts import PartedTables
+from deskpulse.session import computed_once
+from deskpulse.sources.parts import PartedTables, id_part
 from deskpulse.sources.tables import RawTables
 
 TABLE_SET = "delivered_star"
@@ -55,18 +56,34 @@ def delivery_digest(raw: RawTables) -> str:
     return " ".join(parts)
 
 
+def _missing(rows: DataFrame, known: DataFrame, on: list[str] | None = None) -> DataFrame:
+    """Distinct ``rows`` that ``known`` does not have, compared in all columns or those named; NULL equals NULL."""
+    same = [F.col(f"row.{c}").eqNullSafe(F.col(f"known.{c}")) for c in on or rows.columns]
+    return rows.distinct().alias("row").join(known.alias("known"), same, "left_anti")
+
+
 def _add_keys(tables: PartedTables, table: str, key: str, rows: DataFrame) -> DataFrame:
     """Give keys to those rows that have none yet; returns the whole table of keys."""
     known = tables.read(table)
     names = [c for c in known.columns if c != key]
-    same = [F.col(f"new.{c}").eqNullSafe(F.col(f"known.{c}")) for c in names]
-    new = rows.select(names).distinct().alias("new").join(known.alias("known"), same, "left_anti")
     last = known.agg(F.max(key)).first()[0] or 0
-    numbered = with_dense_ids(new, names, key).withColumn(key, F.col(key) + last)
+    numbered = with_dense_ids(_missing(rows.select(names), known), names, key).withColumn(key, F.col(key) + last)
     tables.append(table, numbered)
     return tables.read(table)
 
 
+def _add_shifts(tables: PartedTables, shifts: DataFrame, agents: DataFrame) -> None:
+    last = tables.read("fact_shift").agg(F.max("shift_id")).first()[0] or 0
+    numbered = dims.fact_shift_ids(dims.fact_shift_rows(shifts, agents))
+    tables.append("fact_shift", numbered.withColumn("shift_id", F.col("shift_id") + last))
+
+
+def _renew_fact(tables: PartedTables, touched: set[int], agents: DataFrame, pairs: DataFrame) -> None:
+    """Compute the touched parts of the contact fact anew from the typed rows."""
+    rated = dims.rated_contacts(*(tables.read(name, parts=touched) for name in BY_CONTACT))
+    tables.replace("fact_contact", dims.fact_contact(rated, agents, dims.reason_key_lookup(pairs)), touched)
+
+
 def load_delivery(spark: SparkSession, raw: RawTables, target: str) -> bool:
     """Add one delivery of exports to the warehouse in ``target``, which the first one starts.
 
@@ -92,13 +109,61 @@ def load_delivery(spark: SparkSession, raw: RawTables, target: str) -> bool:
     tables.append("dim_customer", customers)
     tables.append("dim_calendar", dims.dim_calendar(contacts).join(tables.read("dim_calendar"), "cal_date", "left_anti"))
 
-    last_shift = tables.read("fact_shift").agg(F.max("shift_id")).first()[0] or 0
-    new_shifts = dims.fact_shift_ids(dims.fact_shift_rows(shifts, agents)).withColumn("shift_id", F.col("shift_id") + last_shift)
-    tables.append("fact_shift", new_shifts)
+    _add_shifts(tables, shifts, agents)
+    _renew_fact(tables, touched, agents, pairs)
 
-    rated = dims.rated_contacts(*(tables.read(name, parts=touched) for name in BY_CONTACT))
-    fact = dims.fact_contact(rated, agents, dims.reason_key_lookup(pairs))
-    tables.replace("fact_contact", fact, touched)
+    tables.append("deliveries", spark.createDataFrame([(digest, tables.build)], SCHEMAS["deliveries"]))
+    tables.publish()
+    return True
+
+
+def correct_month(spark: SparkSession, export: RawTables, target: str, month: str) -> bool:
+    """Replace one month of the warehouse by a corrected export of it; ``month`` is its first day.
+
+    The export holds the month's contacts with all their reasons and surveys, and the month's shifts. Only
+    parts with these contacts are written anew. Agents, reasons and customers that nothing but the
+    replaced rows named are dropped; all others keep their keys. Returns False, and changes nothing,
+    if this is the month's newest correction already.
+    """
+    tables = open_warehouse(spark, target)
+    digest = f"{month} {delivery_digest(export)}"
+    earlier = tables.read("deliveries").where(F.col("digest").startswith(f"{month} "))
+    if earlier.agg(F.max_by("digest", "delivery")).first()[0] == digest:
+        return False
+    in_month = lambda day: F.coalesce(F.trunc(day, "month") == F.lit(month).cast("date"), F.lit(False))
+    typed = Star(export)
+
+    wrong = tables.read("staged_contacts").where(in_month("contact_date"))
+    ids = computed_once(wrong.select("contact_id").unionByName(typed.stg_contacts.select("contact_id")).distinct())
+    touched = {r[0] for r in ids.select(id_part("contact_id")).distinct().collect()}
+    wrong_reasons = tables.read("staged_reasons", touched).join(ids, "contact_id", "left_semi")
+    tables.replace("staged_contacts", tables.read("staged_contacts", touched).where(~in_month("contact_date")).unionByName(
+        typed.stg_contacts), touched)
+    for name, rows in (("staged_surveys", typed.stg_surveys), ("staged_reasons", typed.stg_reasons)):
+        tables.replace(name, tables.read(name, touched).join(ids, "contact_id", "left_anti").unionByName(rows), touched)
+
+    named = typed.stg_contacts.select("agent_name").unionByName(typed.stg_shift_log.select("agent_name")).where("agent_name IS NOT NULL")
+    agents = _add_keys(tables, "agent_keys", "agent_key", named)
+    pairs = _add_keys(tables, "dim_reason", "reason_key", typed.stg_reasons)
+    wrong_shifts = tables.read("fact_shift").where(in_month("shift_date"))
+    _add_shifts(tables, typed.stg_shift_log, agents)
+    hit = {r[0] for r in wrong_shifts.select(id_part("shift_id")).distinct().collect()}
+    right = tables.read("fact_shift", hit, new=False).where(~in_month("shift_date")).unionByName(tables.read("fact_shift", hit, new=True))
+    tables.replace("fact_shift", right, hit)
+    _renew_fact(tables, touched, agents, pairs)
+
+    # What only the replaced rows named is found among their few names, not by building the dimensions anew.
+    contacts, shifts = tables.read("staged_contacts"), tables.read("fact_shift")
+    of_shifts = lambda rows: rows.join(agents, "agent_key").select("agent_name")
+    lost = _missing(wrong.select("agent_name").unionByName(of_shifts(wrong_shifts)), contacts.select("agent_name").unionByName(of_shifts(shifts)))
+    tables.replace("agent_keys", _missing(agents, lost, ["agent_name"]), (0,))
+    lost = _missing(wrong_reasons.select("service", "reason"), tables.read("staged_reasons"))
+    tables.replace("dim_reason", _missing(pairs, lost, ["service", "reason"]), (0,))
+    lost, right = _missing(dims.dim_customer(wrong), contacts), dims.dim_customer(typed.stg_contacts)
+    hit = {r[0] for r in lost.unionByName(right).select(id_part("customer_id")).distinct().collect()}
+    tables.replace("dim_customer", _missing(tables.read("dim_customer", hit).unionByName(right), lost), hit)
+    days = tables.read("dim_calendar").where(~in_month("cal_date")).unionByName(dims.dim_calendar(typed.stg_contacts))
+    tables.replace("dim_calendar", days, (0,))
 
     tables.append("deliveries", spark.createDataFrame([(digest, tables.build)], SCHEMAS["deliveries"]))
     tables.publish()

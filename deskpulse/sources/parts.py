@@ -42,6 +42,7 @@ class PartedTables:
         self.spark, self.table_set, self.schemas, self.ids = spark, table_set, schemas, ids
         self.store = TableStore(spark, root)
         self.build = self.store.new_build_id()
+        self._written = 0
         self.pieces: dict[str, dict[int, list[str]]] = {}
         if self.store.current_build(table_set) is not None:
             for row in self.store.read(table_set, "pieces").collect():  # one row a part and load
@@ -53,29 +54,32 @@ class PartedTables:
         known, schema = self.pieces.get(table, {}), self.schemas[table]
         wanted = known if parts is None else known.keys() & set(parts)
         paths = [f"{self.store.table_path(table, build)}/part={part}" for part in sorted(wanted) for build in known[part]
-                 if new is None or new == (build == self.build)]
+                 if new is None or new == build.startswith(self.build)]
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
-    def _write(self, table: str, rows: DataFrame) -> set[int]:
+    def _write(self, table: str, rows: DataFrame) -> tuple[str, set[int]]:
+        """Write rows as a new piece: its name and the parts it has."""
+        self._written += 1
+        piece = f"{self.build}-{self._written}"
         columns = self.spark.createDataFrame([], self.schemas[table]).columns
         part = id_part(self.ids[table]) if table in self.ids else F.lit(0)
-        path = self.store.write_table(self.build, table, rows.select(*columns, part.alias("part")), _write_by_part)
-        return {int(name.removeprefix("part=")) for name in self.store.folders(path) if name.startswith("part=")}
+        path = self.store.write_table(piece, table, rows.select(*columns, part.alias("part")), _write_by_part)
+        return piece, {int(name.removeprefix("part=")) for name in self.store.folders(path) if name.startswith("part=")}
 
     def append(self, table: str, rows: DataFrame) -> set[int]:
-        """Add rows to a table, once a load; returns the parts that got any."""
-        touched = self._write(table, rows)
+        """Add rows to a table; returns the parts that got any."""
+        piece, touched = self._write(table, rows)
         for part in touched:
-            self.pieces.setdefault(table, {}).setdefault(part, []).append(self.build)
+            self.pieces.setdefault(table, {}).setdefault(part, []).append(piece)
         return touched
 
     def replace(self, table: str, rows: DataFrame, parts: Iterable[int]) -> None:
         """Write ``parts`` of a table anew; those without rows become empty."""
-        written = self._write(table, rows)
+        piece, written = self._write(table, rows)
         known = self.pieces.setdefault(table, {})
         for part in parts:
             known.pop(part, None)
-        known.update({part: [self.build] for part in written})
+        known.update({part: [piece] for part in written})
 
     def publish(self) -> None:
         """Make all changes of this load visible at once."""

@@ -94,3 +94,33 @@ def test_an_empty_delivery(spark):
     assert deliveries.read_delivered_star(spark, target).fact_contact.count() == 0
     assert deliveries.load_delivery(spark, raw(spark, OLD), target)
     assert deliveries.read_delivered_star(spark, target).fact_contact.count() == 4
+
+
+# March as it was delivered first, with made-up faults, and as it should be.
+FEBRUARY = {"contact_log": [(1, 7, "1/2/2024", "9:00", "9:10", "9:30", "Chat", "Zoe")], "contact_reasons": [(1, "Plumbing", "Leak")],
+            "survey_responses": [(1, "4.0")], "shift_log": [("Zoe", "1/2/2024", "9:00", "17:00", *["0:00"] * 5)], "team_roster": [("Zoe", "Chat", "9:00")]}
+FAULTY = {"contact_log": [(2, 666, "1/3/2024", "9:00", None, None, "Phone", "Ghost"), (3, 7, "2/3/2024", "9:00", "9:10", "9:30", "Chat", "Zoe")] * 2,
+          "contact_reasons": [(2, "Ghost", None), (3, "Plumbing", "Leak")], "survey_responses": [(2, "1"), (2, "1")],
+          "shift_log": [("Specter", "1/3/2024", "9:00", "17:00", *["0:00"] * 5)] * 2, "team_roster": []}
+TRUE = {"contact_log": [(2, 8, "1/3/2024", "9:00", "9:05", "9:30", "Chat", "Bea"), (3, 7, "2/3/2024", "9:00", "9:10", "9:30", "Chat", "Zoe"),
+                        (44, 9, "3/3/2024", "9:00", "9:10", "9:30", "Email", None)],
+        "contact_reasons": [(2, "Garden", "Hedge"), (3, "Plumbing", "Leak")], "survey_responses": [(2, "5"), (44, None)],
+        "shift_log": [("Bea", "1/3/2024", "9:00", "17:00", *["0:00"] * 5)], "team_roster": []}
+
+
+def test_a_corrected_month_replaces_the_faulty_one(spark, monkeypatch):
+    monkeypatch.setattr(parts, "PART_IDS", 10)
+    target = new_work_dir(spark, "deliveries")
+    assert deliveries.load_delivery(spark, raw(spark, FEBRUARY, FAULTY), target)
+    before = keys(deliveries.read_delivered_star(spark, target), "dim_agent", "agent_key")
+    assert deliveries.correct_month(spark, raw(spark, TRUE), target, "2024-03-01")
+    star, full = deliveries.read_delivered_star(spark, target), Star(raw(spark, FEBRUARY, TRUE))
+    assert rows(deliveries.named_fact(star)) == rows(deliveries.named_fact(full))
+    for table in ("dim_customer", "dim_calendar"):
+        assert rows(getattr(star, table)) == rows(getattr(full, table))
+    for table, about in (("dim_agent", ["agent_name", "agent_channel"]), ("dim_reason", ["service", "reason"])):
+        assert rows(getattr(star, table).select(about)) == rows(getattr(full, table).select(about))
+    shifts = ["agent_name", "shift_date", "clock_in_s"]
+    assert rows(star.named_shifts().select(shifts)) == rows(full.named_shifts().select(shifts))
+    assert keys(star, "dim_agent", "agent_key")["Zoe",] == before["Zoe",]
+    assert not deliveries.correct_month(spark, raw(spark, TRUE), target, "2024-03-01")
