@@ -44,6 +44,23 @@ def test_quality_ledger(spark, texts):
     assert quality.rule_ledger(documents(spark, [])).count() == 0
 
 
+def test_quality_measures_match_plain_counts(spark, texts):
+    odd = ["a b c a b c x", "same line\nother\nsame line\n \nsame line ", "# $ % & | < > * #!", "word " * 60, " ".join(map(str, range(49))), "\x0b a\xa0b \x1c é"]
+    rows = texts + odd
+    got = {r["doc_id"]: r for r in quality.rule_ledger(documents(spark, rows)).collect()}
+    base = quality.rule_bits(quality.POLICIES["base"])
+    for i, text in enumerate(rows):
+        text = text or ""
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        seen = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        triples = [tuple(words[k : k + 3]) for k in range(len(words) - 2)]
+        repeated = {k + j for k, t in enumerate(triples) if triples.count(t) > 1 for j in range(3)} if len(words) < 2000 else None
+        assert got[i]["n_symbols"] == len(re.findall(r"[#*$%&|<>]", text)) and got[i]["n_dup_lines"] == len(seen) - len(set(seen))
+        if repeated is not None:
+            assert got[i]["n_repeat_words"] == len(repeated)
+        assert bool(got[i]["fail_bits"] & base) == (len(words) < 50 or 100 * got[i]["n_repeat_words"] > 50 * len(words))
+
+
 def shingles(text):
     words = (text or "").encode().lower().split()
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
