@@ -133,7 +133,8 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
                           removed_col: str = "n_removed_lines") -> DataFrame:
     """Drop every line that equals an earlier one or is within one word of it, and count them.
 
-    Earlier means a smaller id, or the same document further up; upper and lower case
+    An earlier line counts even if it goes itself, so of a chain of lines, each within a word of
+    the one before, only the first stays. Earlier means a smaller id, or the same document further up; upper and lower case
     of A-Z and the white space between words do not count. A line that differs in a word
     goes only if both lines have LEAST_WORDS words or the words they share have
     LEAST_CHARACTERS characters. Lines without a word stay. All rows and columns are kept, an existing
