@@ -12,6 +12,8 @@ it again, under whatever name, changes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +39,8 @@ SCHEMAS = {
     "fact_contact": f"{CONTACTS}, agent_key long, reason_key long, csat decimal(3,1), wait_s long, handle_s long",
     "fact_shift": f"agent_key long, shift_date date, {SHIFT_TIMES}, shift_id long",
     "deliveries": "digest string, delivery string",
+    "set_aside": "night string, table_name string, broken_rules array<string>, row string",
+    "run_log": "night string, table_name string, rows_read long, set_aside long, loaded long",
 }
 BY_CONTACT = ("staged_contacts", "staged_surveys", "staged_reasons")
 IDS = dict.fromkeys((*BY_CONTACT, "fact_contact"), "contact_id") | {"dim_customer": "customer_id", "fact_shift": "shift_id"}
@@ -84,13 +88,16 @@ def _renew_fact(tables: PartedTables, touched: set[int], agents: DataFrame, pair
     tables.replace("fact_contact", dims.fact_contact(rated, agents, dims.reason_key_lookup(pairs)), touched)
 
 
-def load_delivery(spark: SparkSession, raw: RawTables, target: str) -> bool:
+def load_delivery(spark: SparkSession, raw: RawTables, target: str, name: str | None = None,
+                  records: Mapping[str, DataFrame] | None = None) -> bool:
     """Add one delivery of exports to the warehouse in ``target``, which the first one starts.
 
-    Returns False, and changes nothing, if the delivery was loaded before.
+    Returns False, and changes nothing, if the delivery was loaded before. A delivery with a ``name``
+    is known by that instead of its rows. ``records`` are rows about the delivery for
+    other tables of the warehouse, published with it.
     """
     tables = open_warehouse(spark, target)
-    digest = delivery_digest(raw)
+    digest = f"name {name}" if name is not None else delivery_digest(raw)
     if tables.read("deliveries").where(F.col("digest") == digest).count():
         return False
     typed = Star(raw)
@@ -112,6 +119,8 @@ def load_delivery(spark: SparkSession, raw: RawTables, target: str) -> bool:
     _add_shifts(tables, shifts, agents)
     _renew_fact(tables, touched, agents, pairs)
 
+    for table, rows in (records or {}).items():
+        tables.append(table, rows)
     tables.append("deliveries", spark.createDataFrame([(digest, tables.build)], SCHEMAS["deliveries"]))
     tables.publish()
     return True

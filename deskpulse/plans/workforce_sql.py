@@ -10,7 +10,7 @@ from deskpulse.plans.reference_sql import STAR_CTES, _day, _seconds, _shift_seco
 
 NEWEST_CONTACTS = f"""
 newest AS (
-  SELECT contact_id, {_day('contact_date')} AS work_date, channel, {_seconds('queued_at')} AS queued_at_s,
+  SELECT contact_id, customer_id, {_day('contact_date')} AS work_date, channel, {_seconds('queued_at')} AS queued_at_s,
          {_seconds('started_at')} AS started_at_s, {_seconds('ended_at')} AS ended_at_s
   FROM contact_log
   QUALIFY row_number() OVER (PARTITION BY contact_id ORDER BY {_seconds('ended_at')} DESC NULLS LAST,

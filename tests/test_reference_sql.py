@@ -5,12 +5,13 @@ import os
 import pytest
 
 from compare import data_root, diff_rows, duck_rows
-from deskpulse.plans import measures, profiling, reports, trends, warehouse, workforce
+from deskpulse.plans import demand, measures, profiling, reports, trends, warehouse, workforce
+from deskpulse.plans.demand_sql import demand_sql
 from deskpulse.plans.reference_sql import reference_sql
 from deskpulse.plans.workforce_sql import workforce_sql
 
-MODULES = (warehouse, profiling, measures, reports, trends, workforce)
-STATEMENTS = reference_sql() | workforce_sql()
+MODULES = (warehouse, profiling, measures, reports, trends, workforce, demand)
+STATEMENTS = reference_sql() | workforce_sql() | demand_sql()
 
 PREVIEWS = {"preview_table": warehouse.preview_staged_contacts, "preview_surveys": warehouse.preview_staged_surveys,
             "preview_reasons": warehouse.preview_staged_reasons}
