@@ -19,16 +19,23 @@ from pyspark.sql import functions as F
 from deskpulse.llm.scratch import then_trimmed
 
 TRAINING_DOCUMENTS = 500  # per language, chosen by a hash of their id
+SAMPLE_PARTS = 64
 UNDETERMINED = "und"
 HAS_LETTER = r"\p{L}"
 
 
 def training_sample(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
                     per_language: int = TRAINING_DOCUMENTS) -> DataFrame:
-    """(lang, text) of at most ``per_language`` documents of each non-null language."""
+    """(lang, text) of at most ``per_language`` documents of each non-null language.
+
+    A common language is ranked in SAMPLE_PARTS parts first, so that the task that makes the final choice gets
+    a bounded number of ids, however many tasks read the documents.
+    """
     ids = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(id_col, lang_col)
-    order = Window.partitionBy(lang_col).orderBy(F.xxhash64(id_col), id_col)
-    chosen = ids.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= per_language)
+    chosen = ids.withColumn("_part", F.pmod(F.xxhash64(id_col), F.lit(SAMPLE_PARTS)))
+    for group in ([lang_col, "_part"], [lang_col]):
+        order = Window.partitionBy(*group).orderBy(F.xxhash64(id_col), id_col)
+        chosen = chosen.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= per_language)
     # broadcast: at most per_language ids for each language
     return (labelled.join(F.broadcast(chosen.select(id_col).distinct()), id_col, "left_semi")
             .where(F.col(lang_col).isNotNull()).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")))
