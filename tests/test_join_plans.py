@@ -2,7 +2,8 @@
 
 import pytest
 
-from deskpulse.plans import measures
+from deskpulse.operators.measures import contact_frame
+from deskpulse.plans import measures, trends, warehouse
 from deskpulse.sources.schemas import RAW_SCHEMAS
 
 
@@ -16,6 +17,7 @@ def folder(spark, tmp_path_factory):
 
 PLANS = {
     "agent_csat_card": measures.agent_csat_card,
+    "channel_period_comparison": trends.channel_period_comparison,
 }
 
 
