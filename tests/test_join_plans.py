@@ -20,6 +20,7 @@ PLANS = {
     "channel_period_comparison": trends.channel_period_comparison,
     "fact_cardinality_check": warehouse.fact_cardinality_check,
     "fact_fill_check": warehouse.fact_fill_check,
+    "overview_by_agent": lambda spark, folder: contact_frame(warehouse.load_star(spark, folder), ["agent_name"]),
 }
 
 
