@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.functions.clock import try_clock_seconds
+from deskpulse.operators.keyed import by_key
 from deskpulse.sources.schemas import CONTACT_LOG
 
 VALUE_COLUMNS = [f.name for f in CONTACT_LOG.fields]
@@ -22,11 +23,14 @@ def candidates(rows: DataFrame, versions: Column) -> DataFrame:
 
 
 def best_of(rows: DataFrame) -> DataFrame:
-    """The winning candidate of each id, and the number of its versions."""
+    """The winning candidate of each id, and the number of its versions.
+
+    Few ids repeat, so nothing is gained by comparing rows before they are dealt by id; see :func:`by_key`.
+    """
     best = rows.groupBy("contact_id").agg(F.max("_best").alias("_best"), F.sum("_v").alias("versions"))
     return best.select(*[F.col(f"_best.{c}").alias(c) for c in VALUE_COLUMNS], "versions")
 
 
 def newest_contacts(contact_log: DataFrame) -> DataFrame:
     """The raw log reduced to the winning row of each contact."""
-    return best_of(candidates(contact_log, F.lit(1)))
+    return best_of(candidates(by_key(contact_log, "contact_id"), F.lit(1)))
