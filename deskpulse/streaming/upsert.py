@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from deskpulse.operators.keyed import by_key
 from deskpulse.operators.versions import VALUE_COLUMNS, best_of, candidates
 from deskpulse.sources.parts import PartedTables, id_part
 from deskpulse.streaming.contacts import read_landing, run_available, unseen_rows
@@ -36,7 +37,8 @@ def open_current(spark: SparkSession, store_root: str) -> PartedTables:
 
 def fold(current: DataFrame, batch: DataFrame) -> DataFrame:
     """Current rows plus a batch of raw rows, reduced to one row per contact id."""
-    return best_of(candidates(current, F.col("versions")).unionByName(candidates(batch, F.lit(1))))
+    rows = current.unionByName(batch.select(*VALUE_COLUMNS, F.lit(1).cast("long").alias("versions")))
+    return best_of(candidates(by_key(rows, "contact_id"), F.col("versions")))
 
 
 def merge_batch(spark: SparkSession, store_root: str, batch: DataFrame, source_col: str = "source_file") -> bool:
