@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from deskpulse.functions.clock import parse_day
+from deskpulse.operators.keyed import by_key, join_by_key
 from deskpulse.operators.staging import stage_contacts
 from deskpulse.sources.parts import PartedTables
 from deskpulse.sources.schemas import RAW_SCHEMAS
@@ -143,8 +144,9 @@ def match_batch(spark: SparkSession, store_root: str, batch: DataFrame) -> bool:
         if not of_contacts and not of_surveys:
             return False
         late_surveys = tables.read("surveys", of_contacts)
-        pairs = tables.read("contacts", new=True).join(late_surveys, "contact_id").unionByName(
-            tables.read("contacts", of_surveys, new=False).join(tables.read("surveys", new=True), "contact_id"))
+        new, earlier = tables.read("contacts", new=True), tables.read("contacts", of_surveys, new=False)
+        pairs = join_by_key(by_key(new, "contact_id"), late_surveys, "contact_id", "inner").unionByName(
+            join_by_key(by_key(earlier, "contact_id"), tables.read("surveys", new=True), "contact_id", "inner"))
         tables.append("matched", pairs)
         tables.append("ledger", fresh.select("source").distinct())
         tables.publish()
