@@ -62,8 +62,10 @@ def delivery_digest(raw: RawTables) -> str:
 
 def _missing(rows: DataFrame, known: DataFrame, on: list[str] | None = None) -> DataFrame:
     """Distinct ``rows`` that ``known`` does not have, compared in all columns or those named; NULL equals NULL."""
-    same = [F.col(f"row.{c}").eqNullSafe(F.col(f"known.{c}")) for c in on or rows.columns]
-    return rows.distinct().alias("row").join(known.alias("known"), same, "left_anti")
+    on = on or rows.columns
+    same = [F.col(f"row.{c}").eqNullSafe(F.col(f"known.{c}")) for c in on]
+    # Each known value once: a few names stand in a great many rows.
+    return rows.distinct().alias("row").join(known.select(on).distinct().alias("known"), same, "left_anti")
 
 
 def _add_keys(tables: PartedTables, table: str, key: str, rows: DataFrame) -> DataFrame:
