@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.functions.channels import tidy_channel
 from deskpulse.operators.activity import normalise_name
+from deskpulse.operators.keyed import by_key
 from deskpulse.operators.staging import stage_contacts, stage_surveys
 from deskpulse.operators.versions import newest_contacts
 from deskpulse.plans.warehouse import default_target
@@ -17,14 +18,14 @@ from deskpulse.sources.tablestore import TableStore
 def one_score(surveys: DataFrame) -> DataFrame:
     """Each contact's lowest valid score, so that a second answer doesn't hide a complaint."""
     valid = F.col("csat").cast("decimal(5,2)").between(1, 5)  # as answered, before rounding
-    return stage_surveys(surveys.where(valid)).groupBy("contact_id").agg(F.min("csat").alias("csat"))
+    return by_key(stage_surveys(surveys.where(valid)), "contact_id").groupBy("contact_id").agg(F.min("csat").alias("csat"))
 
 
 def one_reason(reasons: DataFrame) -> DataFrame:
     """One reason row of each contact: the first by service and reason, complete pairs first."""
     gaps = F.col("service").isNull().cast("int") + F.col("reason").isNull().cast("int")
     first = F.min(F.struct(gaps.alias("gaps"), "service", "reason"))
-    return reasons.groupBy("contact_id").agg(first.alias("_r")).select("contact_id", "_r.service", "_r.reason")
+    return by_key(reasons, "contact_id").groupBy("contact_id").agg(first.alias("_r")).select("contact_id", "_r.service", "_r.reason")
 
 
 def clean_contacts(raw: RawTables) -> DataFrame:
@@ -37,8 +38,8 @@ def clean_contacts(raw: RawTables) -> DataFrame:
     contacts = stage_contacts(newest_contacts(raw.contact_log))
     spellings = raw.contact_log.select("agent_name").where("agent_name IS NOT NULL").distinct()
     agents = spellings.withColumn("agent", normalise_name(F.col("agent_name")))
-    joined = (contacts.join(one_score(raw.survey_responses), "contact_id", "left")
-              .join(one_reason(raw.contact_reasons), "contact_id", "left").join(agents, "agent_name", "left"))
+    joined = (contacts.join(one_score(raw.survey_responses).hint("merge"), "contact_id", "left")
+              .join(one_reason(raw.contact_reasons).hint("merge"), "contact_id", "left").join(agents, "agent_name", "left"))
     return joined.select("contact_id", "customer_id", "contact_date", tidy_channel("channel").alias("channel"), "agent",
                          "service", "reason", "csat", "wait_s", "handle_s")
 
