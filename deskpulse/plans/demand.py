@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskpulse.functions.channels import tidy_channel
+from deskpulse.operators.keyed import by_key
 from deskpulse.operators.measures import join_on_groups
 from deskpulse.operators.staging import stage_contacts, stage_surveys
 from deskpulse.operators.versions import newest_contacts
@@ -25,11 +26,14 @@ def customer_cases(spark: SparkSession, folder: str, gap_days: int = CASE_GAP_DA
     house account with a tenth of all contacts has no more rows to sort in one task than the log has days.
     """
     contacts = stage_contacts(newest_contacts(read_raw_table(spark, folder, "contact_log")))
-    scores = stage_surveys(read_raw_table(spark, folder, "survey_responses")).groupBy("contact_id").agg(
+    surveys = by_key(stage_surveys(read_raw_table(spark, folder, "survey_responses")), "contact_id")
+    scores = surveys.groupBy("contact_id").agg(
         F.sum(F.col("csat").cast("decimal(20,1)")).alias("csat_sum"), F.count("csat").alias("rated"))
-    rows = contacts.where("customer_id IS NOT NULL AND contact_date IS NOT NULL").join(scores, "contact_id", "left").select(
+    rows = contacts.where("customer_id IS NOT NULL AND contact_date IS NOT NULL").join(scores.hint("merge"), "contact_id", "left").select(
         "customer_id", F.col("contact_date").alias("day"), "queued_at_s", "contact_id", F.struct(tidy_channel("channel").alias("name")).alias("channel"), "csat_sum", "rated")
 
+    rows = by_key(rows, "customer_id", "day")
+
     # Channels are compared inside a struct, which tells an unnamed channel from a missing neighbour.
     moved = lambda before, now: F.coalesce((before != now).cast("int"), F.lit(0))
     in_day = Window.partitionBy("customer_id", "day").orderBy("queued_at_s", "contact_id")
@@ -38,6 +42,7 @@ def customer_cases(spark: SparkSession, folder: str, gap_days: int = CASE_GAP_DA
         F.count(F.lit(1)).alias("contacts"), F.min_by("channel", place).alias("first"), F.max_by("channel", place).alias("last"),
         F.sum("moved").alias("moved"), F.sum("csat_sum").alias("csat_sum"), F.sum("rated").alias("rated"))
 
+    days = by_key(days, "customer_id")
     by_day = Window.partitionBy("customer_id").orderBy("day")
     gap = F.datediff("day", F.lag("day").over(by_day))
     days = days.withColumn("opens", F.coalesce(gap > gap_days, F.lit(True))).withColumn("before", F.lag("last").over(by_day))
