@@ -20,11 +20,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskpulse.functions.formats import floor_mean, share_label, signed_hms
 from deskpulse.functions.rules import DEFAULT_POLICY, AdherencePolicy, non_adherent, shift_seconds
+from deskpulse.operators.keyed import by_key
 from deskpulse.operators.star import Star, calendar_parts
 
 AGENT_COLUMNS = {"agent_name", "agent_channel", "scheduled_in_s"}
@@ -159,6 +160,18 @@ def team_adherence(star: Star, by: list[str] = (), filters: Filters | None = Non
 # ------------------------------------------------------------------------- contacts
 
 
+def with_repeats(contacts: DataFrame) -> DataFrame:
+    """Mark the rows whose contact has further rows; only these need a distinct count."""
+    rows = F.count(F.lit(1)).over(Window.partitionBy("contact_id"))
+    return contacts.withColumn("_repeated", (rows > 1) | F.col("contact_id").isNull())
+
+
+def distinct_contacts() -> Column:
+    """Number of distinct contacts among marked rows. Rows of unrepeated contacts are added up where they
+    are read, so that they are not shuffled once more for every grouping."""
+    return F.count_if(~F.col("_repeated")) + F.count_distinct(F.when(F.col("_repeated"), F.col("contact_id")))
+
+
 def contact_frame(star: Star, by: list[str] = (), filters: Filters | None = None, rated: bool = True) -> DataFrame:
     """Contact fact rows with the dimension attributes the selection needs.
 
@@ -166,6 +179,8 @@ def contact_frame(star: Star, by: list[str] = (), filters: Filters | None = None
     ``rated`` see :meth:`Star.named_contacts`.
     """
     df = star.named_contacts({*by, *(filters or {})}, rated)
+    if "_repeated" not in df.columns:  # rated rows are dealt by contact already
+        df = with_repeats(df if rated and not star.stored else by_key(df, "contact_id"))
     if _needs(CALENDAR_COLUMNS, list(by), filters):
         df = df.withColumns({"cal_date": F.col("contact_date"), **calendar_parts("contact_date")})
     return df.where(selected(filters))
@@ -174,7 +189,7 @@ def contact_frame(star: Star, by: list[str] = (), filters: Filters | None = None
 def _contact_aggs() -> list[Column]:
     return [
         F.count(F.lit(1)).alias("incoming_contacts"),
-        F.count_distinct("contact_id").alias("finished_contacts"),
+        distinct_contacts().alias("finished_contacts"),
         F.sum("handle_s").alias("_handle_sum"),
         F.count("handle_s").alias("_handle_n"),
         F.sum("wait_s").alias("_wait_sum"),
@@ -205,7 +220,7 @@ def contact_measures(frame: DataFrame, by: list[str] = ()) -> DataFrame:
 def daily_contacts(frame: DataFrame, by: list[str] = ()) -> DataFrame:
     """Mean distinct contacts per active day in each group; a NULL date is one day."""
     by = list(by)
-    per_day = frame.groupBy(*by, "contact_date").agg(F.count_distinct("contact_id").alias("_n"))
+    per_day = frame.groupBy(*by, "contact_date").agg(distinct_contacts().alias("_n"))
     out = per_day.groupBy(*by).agg(F.avg("_n").alias("daily_contacts")) if by else per_day.agg(
         F.avg("_n").alias("daily_contacts")
     )
