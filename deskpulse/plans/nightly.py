@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.operators.audits import AUDITED_TABLES, column_rules
 from deskpulse.plans.deliveries import TABLE_SET, load_delivery, open_warehouse, read_delivered_star
-from deskpulse.plans.reports import DASHBOARD_REPORTS
+from deskpulse.plans.reports import write_dashboard
 from deskpulse.sources.tables import RawTables
 from deskpulse.sources.tablestore import TableStore
 
@@ -51,8 +51,7 @@ def renew_reports(spark: SparkSession, root: str) -> None:
     reports = TableStore(spark, f"{root}/reports")
     changed = TableStore(spark, f"{root}/warehouse").current_build(TABLE_SET)
     if (reports.current_build("reports") or "") < changed:  # builds are named by their time
-        star = read_delivered_star(spark, f"{root}/warehouse")
-        reports.write_set("reports", {name: report(star) for name, report in DASHBOARD_REPORTS.items()})
+        write_dashboard(reports, read_delivered_star(spark, f"{root}/warehouse"))
 
 
 def read_report(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -9,10 +9,12 @@ the selection lift that part only.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.operators import measures as m
+from deskpulse.operators.keyed import by_key
 from deskpulse.operators.star import Star
 from deskpulse.plans.warehouse import build_star, default_target, load_star, read_published_star, row_counts
 from deskpulse.session import computed_once
@@ -235,6 +237,19 @@ DASHBOARD_REPORTS = {
 }
 
 
+def write_dashboard(store: TableStore, star: Star) -> str:
+    """Write all unfiltered reports of a stored star as one build; returns its id.
+
+    Contacts with several rows are found once for all reports, and the marked fact is kept on disk meanwhile.
+    """
+    marked = m.with_repeats(by_key(star.fact_contact, "contact_id")).persist(StorageLevel.DISK_ONLY)
+    try:
+        marked_star = star.with_tables(**star.tables() | {"fact_contact": marked})
+        return store.write_set("reports", {name: report(marked_star) for name, report in DASHBOARD_REPORTS.items()})
+    finally:
+        marked.unpersist()
+
+
 def dashboard_refresh(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Rebuild the star, then write every unfiltered report table from the published star.
 
@@ -244,5 +259,5 @@ def dashboard_refresh(spark: SparkSession, folder: str, target: str | None = Non
     build_star(spark, folder, f"{root}/warehouse")
     star = read_published_star(spark, f"{root}/warehouse", folder)
     store = TableStore(spark, f"{root}/reports")
-    build_id = store.write_set("reports", {name: fn(star) for name, fn in DASHBOARD_REPORTS.items()})
+    build_id = write_dashboard(store, star)
     return row_counts(store, build_id, list(DASHBOARD_REPORTS), "report_name")
