@@ -32,6 +32,11 @@ def test_contacts_are_joined_by_merging(spark, folder, name):
     assert plan.count("SortMergeJoin") >= 2 and "Broadcast" not in plan
 
 
+def test_shifts_are_joined_by_merging(spark, folder):
+    plan = warehouse.load_star(spark, folder).shift_rows._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 DEALT = {
     "foreign_key_audit": warehouse.foreign_key_audit,
     "service_level_by_month": workforce.service_level_by_month,
