@@ -18,7 +18,7 @@ which count per day first, need a second one.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -160,9 +160,12 @@ def team_adherence(star: Star, by: list[str] = (), filters: Filters | None = Non
 # ------------------------------------------------------------------------- contacts
 
 
-def with_repeats(contacts: DataFrame) -> DataFrame:
-    """Mark the rows whose contact has further rows; only these need a distinct count."""
-    rows = F.count(F.lit(1)).over(Window.partitionBy("contact_id"))
+def with_repeats(contacts: DataFrame, same_contact: Collection[str] = ("contact_id",)) -> DataFrame:
+    """Mark the rows whose contact has further rows; only these need a distinct count.
+
+    ``same_contact`` names the columns that rows of one contact share, if the rows are dealt by another one than the id.
+    """
+    rows = F.count(F.lit(1)).over(Window.partitionBy(*same_contact))
     return contacts.withColumn("_repeated", (rows > 1) | F.col("contact_id").isNull())
 
 

@@ -18,17 +18,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.operators import star as dims
+from deskpulse.operators.measures import with_repeats
 from deskpulse.operators.sequence import with_dense_ids
+from deskpulse.operators.staging import with_durations
 from deskpulse.operators.star import Star
 from deskpulse.session import computed_once
-from deskpulse.sources.parts import PartedTables, id_part
+from deskpulse.sources.parts import PartedTables, by_slice, id_part
 from deskpulse.sources.tables import RawTables
 
 TABLE_SET = "delivered_star"
 CONTACTS = "contact_id long, customer_id long, contact_date date, queued_at_s long, started_at_s long, ended_at_s long, channel string"
 SHIFT_TIMES = ", ".join(f"{c} long" for c in dims.SHIFT_SECONDS_COLUMNS)
 SCHEMAS = {
-    "staged_contacts": f"{CONTACTS}, agent_name string, wait_s long, handle_s long",
+    "staged_contacts": f"{CONTACTS}, agent_name string",
     "staged_surveys": "contact_id long, csat decimal(3,1)",
     "staged_reasons": "contact_id long, service string, reason string",
     "staged_roster": "agent_name string, agent_channel string, scheduled_in_s long, delivery string",
@@ -36,7 +38,7 @@ SCHEMAS = {
     "dim_reason": "reason_key long, service string, reason string",
     "dim_customer": "customer_id long",
     "dim_calendar": "cal_date date, year int, month int, month_name string, quarter int, dow int",
-    "fact_contact": f"{CONTACTS}, agent_key long, reason_key long, csat decimal(3,1), wait_s long, handle_s long",
+    "fact_contact": f"{CONTACTS}, agent_key long, reason_key long, csat decimal(3,1), wait_s long, handle_s long, _repeated boolean",
     "fact_shift": f"agent_key long, shift_date date, {SHIFT_TIMES}, shift_id long",
     "deliveries": "digest string, delivery string",
     "set_aside": "night string, table_name string, broken_rules array<string>, row string",
@@ -85,9 +87,17 @@ def _add_shifts(tables: PartedTables, shifts: DataFrame, agents: DataFrame) -> N
 
 
 def _renew_fact(tables: PartedTables, touched: set[int], agents: DataFrame, pairs: DataFrame) -> None:
-    """Compute the touched parts of the contact fact anew from the typed rows."""
-    rated = dims.rated_contacts(*(tables.read(name, parts=touched) for name in BY_CONTACT))
-    tables.replace("fact_contact", dims.fact_contact(rated, agents, dims.reason_key_lookup(pairs)), touched)
+    """Compute the touched parts of the contact fact anew from the typed rows.
+
+    Names give way to keys before rows are dealt, so that no text but the channel travels. Rows are dealt once, for
+    the joins, for marking contacts with several rows (which every report needs), and for writing.
+    """
+    contacts, surveys, reasons = (tables.read(name, parts=touched) for name in BY_CONTACT)
+    reason_keys = reasons.join(dims.reason_key_lookup(pairs), ["service", "reason"], "left").select("contact_id", "reason_key")
+    fact, same_contact = by_slice(contacts.join(agents, "agent_name", "left").drop("agent_name"), "contact_id"), ["_task", "contact_id"]
+    for further in (surveys, reason_keys):
+        fact = fact.join(by_slice(further, "contact_id").hint("merge"), same_contact, "left")
+    tables.replace("fact_contact", with_repeats(with_durations(fact), same_contact), touched, True)
 
 
 def load_delivery(spark: SparkSession, raw: RawTables, target: str, name: str | None = None,
@@ -147,9 +157,9 @@ def correct_month(spark: SparkSession, export: RawTables, target: str, month: st
     wrong = tables.read("staged_contacts").where(in_month("contact_date"))
     ids = computed_once(wrong.select("contact_id").unionByName(typed.stg_contacts.select("contact_id")).distinct())
     touched = {r[0] for r in ids.select(id_part("contact_id")).distinct().collect()}
+    right = typed.stg_contacts.drop("wait_s", "handle_s")
     wrong_reasons = tables.read("staged_reasons", touched).join(ids, "contact_id", "left_semi")
-    tables.replace("staged_contacts", tables.read("staged_contacts", touched).where(~in_month("contact_date")).unionByName(
-        typed.stg_contacts), touched)
+    tables.replace("staged_contacts", tables.read("staged_contacts", touched).where(~in_month("contact_date")).unionByName(right), touched)
     for name, rows in (("staged_surveys", typed.stg_surveys), ("staged_reasons", typed.stg_reasons)):
         tables.replace(name, tables.read(name, touched).join(ids, "contact_id", "left_anti").unionByName(rows), touched)
 
@@ -189,9 +199,11 @@ def read_delivered_star(spark: SparkSession, target: str) -> Star:
     tables = open_warehouse(spark, target)
     newest = F.max(F.struct("delivery", "agent_channel", "scheduled_in_s"))
     roster = tables.read("staged_roster").groupBy("agent_name").agg(newest.alias("row")).select("agent_name", "row.*")
-    stored = ("dim_reason", "dim_customer", "dim_calendar", "fact_contact", "fact_shift")
+    agents, stored = tables.read("agent_keys"), ("dim_reason", "dim_customer", "dim_calendar", "fact_shift")
+    # Parts that were written without the mark count as repeated, which is right for any contact.
+    fact = tables.read("fact_contact").withColumn("_repeated", F.coalesce("_repeated", F.lit(True)))
     return Star(None, stored=True).with_tables(
-        dim_agent=dims.dim_agent_roster(tables.read("agent_keys"), roster), **{name: tables.read(name) for name in stored})
+        dim_agent=dims.dim_agent_roster(agents, roster), dim_agent_base=agents, fact_contact=fact, **{name: tables.read(name) for name in stored})
 
 
 def named_fact(star: Star) -> DataFrame:

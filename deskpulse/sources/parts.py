@@ -16,9 +16,10 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskpulse.sources.tablestore import TableStore
+from deskpulse.sources.tablestore import TableStore, TableWriter
 
 PART_IDS = 1_000_000  # ids in a part; a table keeps the value it was started with
+SLICES = 4  # of a part, each of which one task joins and writes
 
 
 def id_part(column: str) -> Column:
@@ -26,9 +27,24 @@ def id_part(column: str) -> Column:
     return F.coalesce(F.expr(f"`{column}` div {PART_IDS}"), F.lit(0)).cast("long")
 
 
+def by_slice(rows: DataFrame, column: str) -> DataFrame:
+    """Rows dealt over all shuffle partitions by slices of the parts of an id; ``_task`` is their place.
+
+    Tables dealt like this are joined on ``_task`` and the id without another shuffle. As each part lies in a
+    few tasks, the result needs none to be written either.
+    """
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    place = F.expr(f"pmod(`{column}` div {max(1, PART_IDS // SLICES)}, {n})")
+    return rows.withColumn("_task", F.coalesce(place, F.lit(0)).cast("int")).repartitionById(n, "_task")
+
+
+def _write_as_dealt(rows: DataFrame, path: str) -> None:
+    rows.write.partitionBy("part").parquet(path)
+
+
 def _write_by_part(rows: DataFrame, path: str) -> None:
     # Rebalancing gathers each part in few files, and splits a part that is too large for one task.
-    rows.hint("rebalance", "part").write.partitionBy("part").parquet(path)
+    _write_as_dealt(rows.hint("rebalance", "part"), path)
 
 
 class PartedTables:
@@ -57,13 +73,13 @@ class PartedTables:
                  if new is None or new == build.startswith(self.build)]
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
-    def _write(self, table: str, rows: DataFrame) -> tuple[str, set[int]]:
+    def _write(self, table: str, rows: DataFrame, writer: TableWriter = _write_by_part) -> tuple[str, set[int]]:
         """Write rows as a new piece: its name and the parts it has."""
         self._written += 1
         piece = f"{self.build}-{self._written}"
         columns = self.spark.createDataFrame([], self.schemas[table]).columns
         part = id_part(self.ids[table]) if table in self.ids else F.lit(0)
-        path = self.store.write_table(piece, table, rows.select(*columns, part.alias("part")), _write_by_part)
+        path = self.store.write_table(piece, table, rows.select(*columns, part.alias("part")), writer)
         return piece, {int(name.removeprefix("part=")) for name in self.store.folders(path) if name.startswith("part=")}
 
     def append(self, table: str, rows: DataFrame) -> set[int]:
@@ -73,9 +89,9 @@ class PartedTables:
             self.pieces.setdefault(table, {}).setdefault(part, []).append(piece)
         return touched
 
-    def replace(self, table: str, rows: DataFrame, parts: Iterable[int]) -> None:
-        """Write ``parts`` of a table anew; those without rows become empty."""
-        piece, written = self._write(table, rows)
+    def replace(self, table: str, rows: DataFrame, parts: Iterable[int], dealt: bool = False) -> None:
+        """Write ``parts`` of a table anew; those without rows become empty. ``dealt`` rows come from :func:`by_slice`."""
+        piece, written = self._write(table, rows, _write_as_dealt if dealt else _write_by_part)
         known = self.pieces.setdefault(table, {})
         for part in parts:
             known.pop(part, None)

@@ -2,6 +2,7 @@
 
 import pytest
 
+from deskpulse.operators.measures import contact_frame
 from deskpulse.operators.star import Star
 from deskpulse.plans import deliveries, reports
 from deskpulse.session import new_work_dir
@@ -75,6 +76,26 @@ def test_deliveries_add_up_to_a_full_build(spark, monkeypatch, order):
     assert rows(deliveries.named_fact(deliveries.read_delivered_star(spark, target))) == rows(deliveries.named_fact(full))
 
 
+def test_tables_dealt_by_slices_are_joined_as_they_lie(spark, monkeypatch):
+    monkeypatch.setattr(parts, "PART_IDS", 10)
+    ids = [(0,), (9,), (9,), (10,), (25,), (-3,), (None,)]
+    left, right = (parts.by_slice(spark.createDataFrame(ids, "contact_id long"), "contact_id") for _ in range(2))
+    both = left.join(right.hint("merge"), ["_task", "contact_id"], "left")
+    assert both._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+    assert sorted(str(r["contact_id"]) for r in both.collect()) == sorted(["0", *["9"] * 4, "10", "25", "-3", "None"])
+
+
+def test_the_fact_is_stored_as_it_was_joined_and_marked(spark, monkeypatch):
+    dealt_again, write = [], parts._write_by_part
+    monkeypatch.setattr(parts, "_write_by_part", lambda rows, path: (dealt_again.append(path), write(rows, path)))
+    target = new_work_dir(spark, "deliveries")
+    assert deliveries.load_delivery(spark, raw(spark, OLD), target)
+    assert not [path for path in dealt_again if "/fact_contact/" in path]
+    frame = contact_frame(deliveries.read_delivered_star(spark, target), ["channel"])
+    assert "Window" not in frame._jdf.queryExecution().executedPlan().toString()
+    assert rows(frame.select("contact_id", "_repeated")) == ["(1, False)", "(15, True)", "(15, True)", "(2, False)"]
+
+
 def test_a_load_that_stops_leaves_no_trace(spark, monkeypatch):
     target = new_work_dir(spark, "deliveries")
     assert deliveries.load_delivery(spark, raw(spark, OLD), target)
