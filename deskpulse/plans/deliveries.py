@@ -12,7 +12,7 @@ it again, under whatever name, changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,12 +101,12 @@ def _renew_fact(tables: PartedTables, touched: set[int], agents: DataFrame, pair
 
 
 def load_delivery(spark: SparkSession, raw: RawTables, target: str, name: str | None = None,
-                  records: Mapping[str, DataFrame] | None = None) -> bool:
+                  record: Callable[[PartedTables], None] | None = None) -> bool:
     """Add one delivery of exports to the warehouse in ``target``, which the first one starts.
 
     Returns False, and changes nothing, if the delivery was loaded before. A delivery with a ``name``
-    is known by that instead of its rows. ``records`` are rows about the delivery for
-    other tables of the warehouse, published with it.
+    is known by that instead of its rows. ``record`` can add rows about the delivery to
+    other tables of the warehouse, which are published with it.
     """
     tables = open_warehouse(spark, target)
     digest = f"name {name}" if name is not None else delivery_digest(raw)
@@ -131,8 +131,8 @@ def load_delivery(spark: SparkSession, raw: RawTables, target: str, name: str |
     _add_shifts(tables, shifts, agents)
     _renew_fact(tables, touched, agents, pairs)
 
-    for table, rows in (records or {}).items():
-        tables.append(table, rows)
+    if record:
+        record(tables)
     tables.append("deliveries", spark.createDataFrame([(digest, tables.build)], SCHEMAS["deliveries"]))
     tables.publish()
     return True

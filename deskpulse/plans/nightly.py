@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from deskpulse.operators.audits import AUDITED_TABLES, column_rules
 from deskpulse.plans.deliveries import TABLE_SET, load_delivery, open_warehouse, read_delivered_star
 from deskpulse.plans.reports import write_dashboard
+from deskpulse.sources.parts import PartedTables
 from deskpulse.sources.tables import RawTables
 from deskpulse.sources.tablestore import TableStore
 
@@ -35,13 +36,20 @@ def run_night(spark: SparkSession, export: RawTables, root: str, night: str) ->
     judged = {name: rows.withColumn("_broken", broken_rules(name)) for name, rows in export.as_dict().items()}
     bad = F.size("_broken") > 0
     good = RawTables(**{name: rows.where(~bad).drop("_broken") for name, rows in judged.items()})
-    aside = [rows.where(bad).select(
-        F.lit(night).alias("night"), F.lit(name).alias("table_name"), F.col("_broken").alias("broken_rules"),
-        F.to_json(F.struct(*[c for c in rows.columns if c != "_broken"])).alias("row")) for name, rows in judged.items()]
-    counts = [rows.agg(F.count(F.lit(1)).alias("rows_read"), F.count_if(bad).alias("set_aside"), F.count_if(~bad).alias("loaded")).select(
-        F.lit(night).alias("night"), F.lit(name).alias("table_name"), "*") for name, rows in judged.items()]
-    records = {"set_aside": reduce(DataFrame.unionByName, aside), "run_log": reduce(DataFrame.unionByName, counts)}
-    loaded = load_delivery(spark, good, f"{root}/warehouse", name=night, records=records)
+
+    def record(tables: PartedTables) -> None:
+        tables.append("set_aside", reduce(DataFrame.unionByName, [rows.where(bad).select(
+            F.lit(night).alias("night"), F.lit(name).alias("table_name"), F.col("_broken").alias("broken_rules"),
+            F.to_json(F.struct(*[c for c in rows.columns if c != "_broken"])).alias("row")) for name, rows in judged.items()]))
+        # Bad rows are counted where they were written, since judging all rows once more takes long.
+        broken = tables.read("set_aside", new=True).groupBy("table_name").agg(F.count(F.lit(1)).alias("broken"))
+        read = reduce(DataFrame.unionByName, [rows.agg(F.count(F.lit(1)).alias("rows_read")).withColumn("table_name", F.lit(name))
+                                              for name, rows in export.as_dict().items()])
+        aside = F.coalesce("broken", F.lit(0))
+        tables.append("run_log", read.join(broken, "table_name", "left").select(
+            F.lit(night).alias("night"), "table_name", "rows_read", aside.alias("set_aside"), (F.col("rows_read") - aside).alias("loaded")))
+
+    loaded = load_delivery(spark, good, f"{root}/warehouse", name=night, record=record)
     renew_reports(spark, root)
     return loaded
 

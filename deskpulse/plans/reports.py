@@ -240,8 +240,11 @@ DASHBOARD_REPORTS = {
 def write_dashboard(store: TableStore, star: Star) -> str:
     """Write all unfiltered reports of a stored star as one build; returns its id.
 
-    Contacts with several rows are found once for all reports, and the marked fact is kept on disk meanwhile.
+    Contacts with several rows are found once for all reports, unless the stored fact marks them already; the
+    marked fact is kept on disk meanwhile.
     """
+    if "_repeated" in star.fact_contact.columns:
+        return store.write_set("reports", {name: report(star) for name, report in DASHBOARD_REPORTS.items()})
     marked = m.with_repeats(by_key(star.fact_contact, "contact_id")).persist(StorageLevel.DISK_ONLY)
     try:
         marked_star = star.with_tables(**star.tables() | {"fact_contact": marked})
